@@ -46,12 +46,16 @@ def _close(a, b):
     return a == b
 
 
-def assert_matches(df, data_dir: str, sql: str, ordered: bool = False):
-    """Rows of ``df`` equal the rows of ``sql`` (as a multiset unless ``ordered``), floats approx."""
+def assert_matches(df, data_dir: str, sql: str, ordered: bool = False, fix=None):
+    """Rows of ``df`` equal the rows of ``sql`` (as a multiset unless ``ordered``), floats approx.
+
+    ``fix`` may rewrite each value of both sides before comparing (for spellings left open).
+    """
     expected, cols = duck(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = [tuple(_norm(v) for v in r) for r in df.collect()]
-    exp = [tuple(_norm(v) for v in r) for r in expected]
+    fix = fix or (lambda v: v)
+    got = [tuple(fix(_norm(v)) for v in r) for r in df.collect()]
+    exp = [tuple(fix(_norm(v)) for v in r) for r in expected]
     assert len(got) == len(exp), (len(got), len(exp))
     if not ordered:
         got.sort(key=_key)

@@ -17,26 +17,40 @@ from zonecache.sources.storage import freeze
 
 
 def global_positions(df: DataFrame, order: list[Column], partitions: int | None = None,
-                     name: str = "_pos") -> DataFrame:
+                     name: str = "_pos", weight: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in the order ``order``.
 
-    ``order`` should be a total order (ties get distinct but arbitrary positions). The
-    numbered rows are checkpointed so every reader sees the same numbering.
+    With ``weight`` (a numeric column) also add ``_before``: the sum of ``weight`` over all
+    rows strictly before the row in that order. ``order`` should be a total order (ties get
+    distinct but arbitrary positions). The numbered rows are checkpointed so every reader
+    sees the same numbering.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1)
+    in_part = Window.partitionBy("_part").orderBy(*order)
+    local = ranged.withColumn("_local", F.row_number().over(in_part) - 1)
+    if weight is not None:
+        earlier = in_part.rowsBetween(Window.unboundedPreceding, -1)
+        local = local.withColumn("_wlocal", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
     local = freeze(local)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    sums = [F.count(F.lit(1)).alias("_size")]
+    if weight is not None:
+        sums.append(F.sum(weight).alias("_wsize"))
+    sizes = local.groupBy("_part").agg(*sums)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(
+        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        *([F.coalesce(F.sum("_wsize").over(before), F.lit(0)).alias("_woffset")] if weight is not None else []),
+    )
     # One row per range partition: a size bounded by the partition count, safe to broadcast.
-    return (
+    out = (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
     )
+    if weight is not None:
+        out = out.withColumn("_before", (F.col("_woffset") + F.col("_wlocal")).cast("long")).drop("_woffset", "_wlocal")
+    return out.drop("_part", "_local", "_offset")
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
