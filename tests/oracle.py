@@ -3,6 +3,7 @@
 import glob
 import math
 import os
+import re
 
 import duckdb
 
@@ -62,3 +63,14 @@ def assert_matches(df, data_dir: str, sql: str, ordered: bool = False, fix=None)
         exp.sort(key=_key)
     bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
     assert not bad, bad[:5]
+
+
+def tiny_threshold_spelling(v):
+    """Keys spell thresholds below 0.001 in any way that reads back to the same double."""
+    if isinstance(v, str):
+        m = re.search(r"conf=([-+0-9.eE]+)$", v)
+        if m:
+            x = float(m.group(1))
+            if x != 0 and abs(x) < 0.001:
+                return v[: m.start(1)] + repr(x)
+    return v

@@ -1,11 +1,10 @@
 import datetime as dt
-import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_matches, duck
+from tests.oracle import assert_matches, duck, tiny_threshold_spelling
 from zonecache.operators.expiry import label_expiry
 from zonecache.plans import request_jobs as rj
 
@@ -18,17 +17,6 @@ CASES = [
 ]
 
 
-def tiny_threshold_spelling(v):
-    """Keys spell thresholds below 0.001 in any way that reads back to the same double."""
-    if isinstance(v, str):
-        m = re.search(r"conf=([-+0-9.eE]+)$", v)
-        if m:
-            x = float(m.group(1))
-            if x != 0 and abs(x) < 0.001:
-                return v[: m.start(1)] + repr(x)
-    return v
-
-
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_request_job_matches_sql(spark, mid_dir, name, job, sql):
     assert_matches(job(spark, mid_dir), mid_dir, sql, fix=tiny_threshold_spelling)

@@ -17,39 +17,42 @@ from zonecache.sources.storage import freeze
 
 
 def global_positions(df: DataFrame, order: list[Column], partitions: int | None = None,
-                     name: str = "_pos", weight: str | None = None) -> DataFrame:
+                     name: str = "_pos", weight: str | None = None,
+                     weights: list[str] | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in the order ``order``.
 
     With ``weight`` (a numeric column) also add ``_before``: the sum of ``weight`` over all
-    rows strictly before the row in that order. ``order`` should be a total order (ties get
-    distinct but arbitrary positions). The numbered rows are checkpointed so every reader
-    sees the same numbering.
+    rows strictly before the row in that order; each column of ``weights`` likewise gives
+    ``_before_<column>``. ``order`` should be a total order (ties get distinct but
+    arbitrary positions). The numbered rows are checkpointed so every reader sees the same
+    numbering.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    outputs = {w: f"_before_{w}" for w in (weights or [])}
+    if weight is not None:
+        outputs[weight] = "_before"
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     in_part = Window.partitionBy("_part").orderBy(*order)
+    earlier = in_part.rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.row_number().over(in_part) - 1)
-    if weight is not None:
-        earlier = in_part.rowsBetween(Window.unboundedPreceding, -1)
-        local = local.withColumn("_wlocal", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+    for i, w in enumerate(outputs):
+        local = local.withColumn(f"_wl{i}", F.coalesce(F.sum(w).over(earlier), F.lit(0)))
     local = freeze(local)
-    sums = [F.count(F.lit(1)).alias("_size")]
-    if weight is not None:
-        sums.append(F.sum(weight).alias("_wsize"))
-    sizes = local.groupBy("_part").agg(*sums)
+    sizes = local.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_size"), *[F.sum(w).alias(f"_ws{i}") for i, w in enumerate(outputs)])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        *([F.coalesce(F.sum("_wsize").over(before), F.lit(0)).alias("_woffset")] if weight is not None else []),
+        *[F.coalesce(F.sum(f"_ws{i}").over(before), F.lit(0)).alias(f"_wo{i}") for i in range(len(outputs))],
     )
     # One row per range partition: a size bounded by the partition count, safe to broadcast.
     out = (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
     )
-    if weight is not None:
-        out = out.withColumn("_before", (F.col("_woffset") + F.col("_wlocal")).cast("long")).drop("_woffset", "_wlocal")
+    for i, target in enumerate(outputs.values()):
+        out = out.withColumn(target, (F.col(f"_wo{i}") + F.col(f"_wl{i}")).cast("long")).drop(f"_wo{i}", f"_wl{i}")
     return out.drop("_part", "_local", "_offset")
 
 
