@@ -20,6 +20,9 @@ from zonecache.functions import strip_space
 
 # Quote and escape as Python's csv module writes them: '"' doubled inside quoted fields.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
+# Writing keeps values byte for byte (Spark's writer trims them unless told not to).
+CSV_WRITE_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false", "header": "true"}
 
 
 def file_headers(spark: SparkSession, paths: str | list[str]) -> dict[str, str]:
