@@ -15,10 +15,6 @@ from pyspark.sql import types as T
 
 from zonecache.functions import round_scaled
 from zonecache.operators import zones as zq
-from zonecache.sources.storage import fits
-
-# Largest answer table joined to the requests by broadcast; beyond it, a shuffled join.
-MAX_BROADCAST_ANSWERS = 2_000_000
 
 BUCKET_TYPE = "array<struct<bucket:int,bucket_min:double,bucket_max:double,n:bigint>>"
 
@@ -33,10 +29,6 @@ ERROR_BODIES = {
 }
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits(df, MAX_BROADCAST_ANSWERS) else df
-
-
 def answer_requests(validated: DataFrame, zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """One answer or error per request row.
 
@@ -67,10 +59,13 @@ def answer_requests(validated: DataFrame, zoned: DataFrame, zones: DataFrame) ->
         .withColumnRenamed("zone_id", "zone_a")
     )
 
+    # The answer tables hold one row per distinct requested key. Adaptive execution
+    # measures them after their aggregation and broadcasts them when small; otherwise the
+    # joins shuffle on the key and skewed keys (one request repeated very often) are split.
     joined = (
-        validated.join(_small(side_a), ["zone_a", "confidence_min"], "left")
-        .join(_small(side_b), ["zone_b", "confidence_min"], "left")
-        .join(_small(hist), ["zone_a", "bins"], "left")
+        validated.join(side_a, ["zone_a", "confidence_min"], "left")
+        .join(side_b, ["zone_b", "confidence_min"], "left")
+        .join(hist, ["zone_a", "bins"], "left")
     )
     valid = F.col("error").isNull()
 

@@ -18,14 +18,11 @@ from pyspark.sql import functions as F
 
 from zonecache.functions import parse_decimal, round_exact, strip_space
 from zonecache.operators.ordering import exact_quantiles
-from zonecache.sources.storage import fits
 
 # Name of the collector's live log (its file stem); reports over stored experiments skip it.
 LIVE_LOG = "registro_metricas"
 # Smallest latency a box plot or share chart uses, in seconds: zero is lifted to it.
 MIN_SAMPLE_LATENCY = 0.000001
-# Largest per-group statistics table broadcast back onto the samples.
-MAX_BROADCAST_GROUPS = 100_000
 
 RAW_COLUMNS = ["experiment", "timestamp", "evento", "key", "t_res"]
 
@@ -87,9 +84,9 @@ def event_stats(raw: DataFrame) -> DataFrame:
 
 
 def _with_group_stats(samples: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach per-group statistics to every sample; broadcast when the group table is small."""
-    side = F.broadcast(stats) if fits(stats, MAX_BROADCAST_GROUPS) else stats
-    return samples.join(side, keys)
+    """Attach per-group statistics to every sample. The statistics have one row per group;
+    adaptive execution broadcasts them once measured small, so the samples do not shuffle."""
+    return samples.join(stats, keys)
 
 
 def experiment_summary(raw: DataFrame) -> DataFrame:

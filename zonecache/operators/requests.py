@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecache.functions import threshold_text
-from zonecache.sources.storage import fits
 
 QUERIES = ["q1", "q2", "q3", "q4", "q5"]
 DEFAULT_THRESHOLD = 0.0
 DEFAULT_BINS = 5
-# Largest zone table joined to requests by broadcast; beyond it a shuffled join (AQE splits skew).
-MAX_BROADCAST_ZONES = 1_000_000
 
 # Error codes, in the order they are checked.
 INVALID_ZONE = "invalid_zone"
@@ -27,8 +24,10 @@ INVALID_BINS = "invalid_bins"
 
 
 def _zone_ids(zones: DataFrame, name: str) -> DataFrame:
-    ids = zones.select(F.col("zone_id").alias(name), F.lit(True).alias(f"{name}_known")).distinct()
-    return F.broadcast(ids) if fits(ids, MAX_BROADCAST_ZONES) else ids
+    """Known zone ids. A small zone table is broadcast by the planner (file statistics) or by
+    adaptive execution (measured size); a large one is joined by shuffle, with skewed zone
+    values split by adaptive skew handling."""
+    return zones.select(F.col("zone_id").alias(name), F.lit(True).alias(f"{name}_known")).distinct()
 
 
 def validate_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from zonecache.sources.storage import read_table
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_log").select(*m.RAW_COLUMNS)
+    return read_table(spark, data_dir, "metric_log", spread_rows=True).select(*m.RAW_COLUMNS)
 
 
 def metric_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
