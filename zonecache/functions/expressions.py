@@ -20,6 +20,9 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Leading or trailing white space, tabs and line breaks included.
 EDGE_SPACE = r"^\s+|\s+$"
+# The same white space as a character set: space, tab, line feed, vertical tab, form feed,
+# carriage return.
+SPACE_CHARS = " \t\n\x0b\x0c\r"
 
 # Local ISO date-time as Python's isoformat() writes it: seconds, optional fraction.
 ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -36,14 +39,17 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def strip_space(c: str | Column) -> Column:
-    """Remove leading and trailing white space of any kind (Spark's trim keeps tabs)."""
-    return F.regexp_replace(col_of(c), EDGE_SPACE, "")
+    """Remove leading and trailing white space of any kind (plain ``trim`` only removes spaces)."""
+    return F.trim(col_of(c), F.lit(SPACE_CHARS))
 
 
 def parse_decimal(c: str | Column) -> Column:
-    """Read text as a double: surrounding space removed; empty, unreadable or NaN text gives null."""
+    """Read text as a double: surrounding space removed; empty, unreadable or NaN text gives null.
+
+    Only decimal text passes the pattern, so the cast can never yield NaN.
+    """
     s = strip_space(c)
-    return nan_to_null(F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double")))
+    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
 
 
 def to_double(c: str | Column) -> Column:

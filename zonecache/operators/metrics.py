@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecache.functions import parse_decimal, round_exact, strip_space
-from zonecache.operators.ordering import exact_quantiles
+from zonecache.operators.ordering import exact_quantiles, positioned_values, quantiles_at
 
 # Name of the collector's live log (its file stem); reports over stored experiments skip it.
 LIVE_LOG = "registro_metricas"
@@ -135,14 +135,19 @@ def outcome_share(samples: DataFrame) -> DataFrame:
 
 
 def latency_box_stats(samples: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Box-plot statistics per group: quartiles, whiskers within 1.5 IQR, outlier count."""
+    """Box-plot statistics per group: quartiles, whiskers within 1.5 IQR, outlier count.
+
+    The samples are positioned (and checkpointed) once; quartiles, whiskers and outliers
+    all read that copy.
+    """
     keys = keys or ["experiment", "event"]
-    q = exact_quantiles(samples, keys, "latency_s", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    pos = positioned_values(samples, keys, "latency_s")
+    q = quantiles_at(pos, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
-    x = F.col("latency_s")
+    x = F.col("_v")
     lo_fence = F.col("q1") - F.lit(1.5) * F.col("_iqr")
     hi_fence = F.col("q3") + F.lit(1.5) * F.col("_iqr")
-    whiskers = _with_group_stats(samples, q, keys).groupBy(*keys).agg(
+    whiskers = _with_group_stats(pos, q, keys).groupBy(*keys).agg(
         F.min(F.when(x >= lo_fence, x)).alias("_wl"),
         F.max(F.when(x <= hi_fence, x)).alias("_wh"),
     )
@@ -151,7 +156,7 @@ def latency_box_stats(samples: DataFrame, keys: list[str] | None = None) -> Data
         F.least("_wl", "q1").alias("whisker_low"),
         F.greatest("_wh", "q3").alias("whisker_high"),
     )
-    outliers = _with_group_stats(samples, stats.select(*keys, "whisker_low", "whisker_high"), keys).groupBy(*keys).agg(
+    outliers = _with_group_stats(pos, stats.select(*keys, "whisker_low", "whisker_high"), keys).groupBy(*keys).agg(
         F.count_if((x < F.col("whisker_low")) | (x > F.col("whisker_high"))).alias("outliers"))
     return stats.join(outliers, keys).select(
         *keys, F.col("n").cast("long"), "q1", "median", "q3", "whisker_low", "whisker_high",

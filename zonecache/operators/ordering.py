@@ -56,16 +56,17 @@ def global_positions(df: DataFrame, order: list[Column], partitions: int | None
     return out.drop("_part", "_local", "_offset")
 
 
-def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
-    """Exact quantiles of ``value`` per group, by linear interpolation between order statistics.
+def positioned_values(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """Non-null ``value`` of every row with its position in (group, value) order, checkpointed.
 
-    For a group of m non-null values sorted ascending, quantile p is taken at position
-    h = p * (m - 1): v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]). Returns one
-    row per group with ``n`` (values counted) and one column per entry of ``probs``.
+    Columns: the group columns, ``_v`` (the value) and ``_pos``.
     """
     v = df.select(*group_cols, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    pos = global_positions(v, [F.col(c) for c in group_cols] + [F.col("_v")])
+    return global_positions(v, [F.col(c) for c in group_cols] + [F.col("_v")])
+
+
+def quantiles_at(pos: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group from ``positioned_values`` output (see ``exact_quantiles``)."""
     groups = pos.groupBy(*group_cols).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
     wanted = groups.select(
         *group_cols, "n",
@@ -90,3 +91,16 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
     return picked.groupBy(*group_cols, "n").agg(
         *[F.first(F.when(F.col("q") == k, F.col("_x")), ignorenulls=True).alias(k) for k in probs]
     )
+
+
+def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
+                    probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, by linear interpolation between order statistics.
+
+    For a group of m non-null values sorted ascending, quantile p is taken at position
+    h = p * (m - 1): v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]). Returns one
+    row per group with ``n`` (values counted) and one column per entry of ``probs``. Each
+    order statistic is fetched by an equi-join on its global position, so no group's values
+    are ever gathered in one place.
+    """
+    return quantiles_at(positioned_values(df, group_cols, value), group_cols, probs)

@@ -46,6 +46,10 @@ def clean_buildings(raw: DataFrame) -> DataFrame:
             value = F.lit(None).cast("double")
         elif types[name] == "string":
             value = to_double(F.col(name))
+        elif name in ("latitude", "longitude"):
+            # Kept as stored so filters on them reach the Parquet scan; a NaN coordinate is
+            # inside no box anyway (NaN sorts above every bound).
+            value = F.col(name).cast("double")
         else:
             value = nan_to_null(F.col(name).cast("double"))
         cols.append(value.alias(name))

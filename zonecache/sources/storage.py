@@ -18,24 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Read a table; with ``spread_rows`` a scan with fewer splits than cores is spread
-    (for tables whose rows need heavy per-row parsing)."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if spread_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores when its scan has fewer partitions than that.
-
-    A table stored as one large row group is read by one task, and every per-row step up
-    to the first shuffle would run there. Large inputs arrive in many splits and are left
-    alone, so this never adds a shuffle to a scan that is already parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -77,7 +61,13 @@ def freeze(df: DataFrame) -> DataFrame:
     (positions, pointer tables), and where a long iterative lineage would otherwise grow.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while checkpointing: the checkpoint write then reads the computed rows instead
+    # of running the plan a second time.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
