@@ -8,7 +8,7 @@ that need many thresholds or bucket counts at once first collapse buildings to o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from zonecache.functions import (
@@ -43,17 +43,22 @@ def with_zone_area(zones: DataFrame) -> DataFrame:
     )
 
 
-def _bounding_filter(buildings: DataFrame, zones: DataFrame) -> DataFrame:
+def _zone_extent(zones: DataFrame) -> tuple[Row | None, int]:
+    """Overall bounding box of the zones and their number, from one small aggregate."""
+    box = zones.agg(
+        F.min("lat_min").alias("a"), F.max("lat_max").alias("b"),
+        F.min("lon_min").alias("c"), F.max("lon_max").alias("d"), F.count(F.lit(1)).alias("n"),
+    ).first()
+    return (box if box is not None and box["a"] is not None else None), (box["n"] if box else 0)
+
+
+def _bounding_filter(buildings: DataFrame, box: Row | None) -> DataFrame:
     """Keep only points inside the zones' overall bounding box.
 
     The range join's condition is not turned into scan bounds by the optimizer; this
     literal filter is, so Parquet row groups wholly outside every zone are skipped.
     """
-    box = zones.agg(
-        F.min("lat_min").alias("a"), F.max("lat_max").alias("b"),
-        F.min("lon_min").alias("c"), F.max("lon_max").alias("d"),
-    ).first()
-    if box is None or box["a"] is None:
+    if box is None:
         return buildings.limit(0)
     return buildings.where(
         (F.col("latitude") >= F.lit(box["a"])) & (F.col("latitude") <= F.lit(box["b"]))
@@ -72,10 +77,11 @@ def assign_zones(buildings: DataFrame, zones: DataFrame,
     followed by the same exact test.
     """
     z = zones.select("zone_id", "lat_min", "lat_max", "lon_min", "lon_max")
-    b = _bounding_filter(buildings, z)
+    box, n_zones = _zone_extent(z)
+    b = _bounding_filter(buildings, box)
     cond = inside_box(F.col("latitude"), F.col("longitude"), F.col("lat_min"), F.col("lat_max"),
                       F.col("lon_min"), F.col("lon_max"))
-    if fits(z, max_broadcast_zones):
+    if n_zones <= max_broadcast_zones:
         joined = b.join(F.broadcast(z), cond, "inner")
     else:
         cell = F.lit(GRID_CELL_DEGREES)
