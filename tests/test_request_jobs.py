@@ -91,3 +91,15 @@ def test_ttl_hit_rate_counts_match_labels(spark, mid_dir):
     for run_id, n in labels:
         r = rates[run_id]
         assert r["hits"] + r["misses"] + r["errors"] == n
+
+
+def test_hit_rate_timeline_sums_to_labels(spark, mid_dir):
+    timeline = rj.hit_rate_timeline(spark, mid_dir).collect()
+    labels = rj.ttl_outcome_labels(spark, mid_dir).collect()
+    per_minute = defaultdict(lambda: [0, 0, 0, 0])
+    for r in labels:
+        key = (r["run_id"], r["ts"].replace(second=0, microsecond=0))
+        per_minute[key][0] += 1
+        per_minute[key][{"hit": 1, "miss": 2, "error": 3}[r["outcome"]]] += 1
+    got = {(r["run_id"], r["minute"]): [r["requests"], r["hits"], r["misses"], r["errors"]] for r in timeline}
+    assert got == dict(per_minute)

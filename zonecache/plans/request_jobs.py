@@ -97,6 +97,22 @@ def eviction_gap(spark: SparkSession, data_dir: str, ttl_seconds: float = DEFAUL
     )
 
 
+def hit_rate_timeline(spark: SparkSession, data_dir: str, ttl_seconds: float = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """Per run and minute: requests, hits, misses, errors and hit rate under the lifetime rule.
+
+    Shows how a store warms up at the start of a run and where it settles. Minutes are
+    aligned to the clock; the hit rate is hits / (hits + misses), null when both are 0.
+    """
+    labels = label_requests(validated_requests(spark, data_dir), ttl_seconds)
+    o = F.col("outcome")
+    agg = labels.groupBy("run_id", F.date_trunc("minute", "ts").alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(o == "hit").alias("hits"), F.count_if(o == "miss").alias("misses"),
+        F.count_if(o == "error").alias("errors"))
+    decided = F.col("hits") + F.col("misses")
+    return agg.withColumn("hit_rate", F.when(decided > 0, F.col("hits") / decided))
+
+
 # Reference SQL (DuckDB dialect) for the request jobs; the tests compare the jobs with it.
 
 _VALIDATED_SQL = """
@@ -148,3 +164,4 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS requests,
        CAST(count(DISTINCT (query, request_key)) AS BIGINT) AS distinct_keys
 FROM k GROUP BY run_id
 """
+
