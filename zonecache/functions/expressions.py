@@ -18,9 +18,7 @@ KM_PER_DEGREE = 111.32
 # optional fraction (or a bare fraction) and an optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing white space, tabs and line breaks included.
-EDGE_SPACE = r"^\s+|\s+$"
-# The same white space as a character set: space, tab, line feed, vertical tab, form feed,
+# White space removed around text values: space, tab, line feed, vertical tab, form feed,
 # carriage return.
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 

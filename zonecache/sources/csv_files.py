@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecache.functions import strip_space
-
 # Quote and escape as Python's csv module writes them: '"' doubled inside quoted fields.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
 # Writing keeps values byte for byte (Spark's writer trims them unless told not to).
@@ -112,7 +110,3 @@ def file_stem(file_name: str | F.Column) -> F.Column:
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     c = F.regexp_replace(c, r"\.(gz|bz2|zst|snappy)$", "")
     return F.regexp_replace(c, r"\.[^.]*$", "")
-
-
-def trimmed(c: str) -> F.Column:
-    return strip_space(c)
