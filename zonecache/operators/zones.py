@@ -24,6 +24,8 @@ from zonecache.sources.storage import fits
 
 # Largest zone table joined to buildings by broadcast; beyond it, a grid-cell equi-join.
 MAX_BROADCAST_ZONES = 20_000
+# Largest zone table for jobs that pair zones (pairs grow with its square).
+MAX_PAIRED_ZONES = 2_000
 # Cell size in degrees for the grid-cell join of large zone tables.
 GRID_CELL_DEGREES = 0.01
 # Exact area sums: decimal arithmetic gives the same total in any order or partitioning.
@@ -327,7 +329,7 @@ def density_comparison(zoned: DataFrame, zones: DataFrame, triples: DataFrame) -
 
 
 def pair_density_matrix(zoned: DataFrame, zones: DataFrame, confidence_min: float = 0.0,
-                        max_zones: int = MAX_BROADCAST_ZONES) -> DataFrame:
+                        max_zones: int = MAX_PAIRED_ZONES) -> DataFrame:
     """Q4 for every ordered pair of zones (each zone with itself included) at one threshold."""
     if not fits(zones, max_zones):
         raise ValueError(f"pair matrix needs at most {max_zones} zones")
@@ -339,7 +341,7 @@ def pair_density_matrix(zoned: DataFrame, zones: DataFrame, confidence_min: floa
     return compare_densities(m, pairs)
 
 
-def zone_overlap(buildings: DataFrame, zones: DataFrame, max_zones: int = MAX_BROADCAST_ZONES) -> DataFrame:
+def zone_overlap(buildings: DataFrame, zones: DataFrame, max_zones: int = MAX_PAIRED_ZONES) -> DataFrame:
     """Buildings inside two zones at once, per unordered pair of different zones.
 
     Inside both boxes is the same as inside their intersection box, so the pairs' non-empty
