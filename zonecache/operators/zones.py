@@ -102,6 +102,12 @@ def _passes(t) -> F.Column:
     return c.isNotNull() & (c >= t)
 
 
+def filter_confidence(df: DataFrame, confidence_min: float = 0.0) -> DataFrame:
+    """Rows whose confidence reaches the threshold (null and NaN never pass)."""
+    c = F.col("confidence")
+    return df.where(c.isNotNull() & ~F.isnan(c) & (c >= F.lit(float(confidence_min))))
+
+
 def zone_inventory(zoned: DataFrame, zones: DataFrame, buildings: DataFrame) -> DataFrame:
     """All buildings per zone (no confidence filter), the zone's area and the table's row count."""
     counts = zoned.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"))
