@@ -18,7 +18,8 @@ from zonecache.operators import results as rs
 from zonecache.operators import zones as zq
 from zonecache.plans.request_jobs import label_requests, validated_requests
 from zonecache.plans.zone_queries import load_zoned
-from zonecache.sources.storage import read_table, scratch_path
+from zonecache.sources.metric_logs import iso_utc
+from zonecache.sources.storage import fits, read_table, scratch_path
 
 TTL_SECONDS = 60
 
@@ -62,6 +63,8 @@ def answer_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
     through the same request-answering plan, on request rows built from the zone table.
     """
     zoned, zones = load_zoned(spark, data_dir)
+    if not fits(zones, zq.MAX_PAIRED_ZONES):
+        raise ValueError(f"warm-up pairs every two zones; at most {zq.MAX_PAIRED_ZONES} zones")
     ids = zones.select(F.col("zone_id"))
     thresholds = F.explode(F.array(*[F.lit(float(t)) for t in zq.WORKLOAD_THRESHOLDS])).alias("confidence_min")
     single = ids.select(F.col("zone_id").alias("zone_a"), thresholds).crossJoin(
@@ -145,7 +148,7 @@ def cached_request_serving(spark: SparkSession, data_dir: str, output_root: str
         (F.col("ts") + F.make_dt_interval(secs=F.lit(float(TTL_SECONDS)))).alias("expires_at"),
     ).write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/results")
     labelled.select(
-        "run_id", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        "run_id", iso_utc("ts", spark.conf.get("spark.sql.session.timeZone")).alias("timestamp"),
         F.col("outcome").alias("evento"), F.col("request_key").alias("key"), F.lit("").alias("t_res"),
     ).write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/metrics")
     return labelled.select("request_id", "run_id", "ts", "request_key", "outcome")
