@@ -109,3 +109,26 @@ def test_live_store_peak_brute_force(spark, odd_dir):
         expected[run] = (best_n, best_b)
     got = {r["run_id"]: (r["peak_entries"], r["peak_bytes"]) for r in sv.live_store_peak(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_stored_answer_audit_flags_wrong_bodies(spark, mid_dir, scratch):
+    import shutil
+
+    answers = sv.answered_requests(spark, mid_dir).where(F.col("error").isNull())
+    picked = {}
+    for r in answers.select("run_id", "query", "request_key", "response", "ts", "request_id").orderBy("request_id").collect():
+        picked.setdefault(r["query"], r)
+    # A made-up store: each query kind's fresh body stored once, and once with a wrong count.
+    rows = []
+    for r in picked.values():
+        rows.append((r["run_id"], r["query"], r["request_key"], r["response"], r["ts"], True))
+        wrong = r["response"].replace('"resultado":', '"resultado":1').replace('"n":', '"n":1').replace(
+            '"densidad":', '"densidad":1').replace('"count":', '"count":1').replace('"n_edificios":', '"n_edificios":1')
+        rows.append((r["run_id"], r["query"], r["request_key"], wrong, r["ts"] + dt.timedelta(seconds=1), False))
+    folder = f"{scratch}/data"
+    shutil.copytree(mid_dir, folder, ignore=shutil.ignore_patterns("stored_results.parquet"))
+    store = spark.createDataFrame([r[:5] for r in rows], "run_id string, query string, request_key string, response string, stored_at timestamp")
+    store.withColumn("expires_at", F.col("stored_at") + F.expr("INTERVAL 60 SECONDS")).write.parquet(f"{folder}/stored_results.parquet")
+    got = {(r["query"], r["stored_at"]): r["matches"] for r in sv.stored_answer_audit(spark, folder).collect()}
+    expect = {(r[1], r[4]): r[5] for r in rows}
+    assert got == expect

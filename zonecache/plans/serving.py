@@ -82,6 +82,37 @@ def answer_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("query", "request_key", an.response_json(answers).alias("response"))
 
 
+def stored_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every distinct stored answer against a fresh answer for its run, query and key.
+
+    The stored body is decoded and compared field by field with the answer computed now
+    from the buildings for the first request of that key in the run: counts exactly,
+    rounded areas and densities exactly, buckets as a whole, error bodies by presence.
+    Entries whose key no request of the run asks for are left out. ``matches`` is false
+    for a stale or wrong entry.
+    """
+    answers = answered_requests(spark, data_dir)
+    fresh = answers.groupBy(*rs.KEY).agg(
+        F.min_by(F.struct(*an.ANSWER_COLUMNS, "error"), F.col("request_id")).alias("fresh"))
+    stored = read_table(spark, data_dir, "stored_results").select(*rs.STORE_COLUMNS).distinct()
+    d = an.decode_response("response")
+    f = F.col("fresh")
+    q = F.col("query")
+    same = (
+        F.when(f["error"].isNotNull(), d["error"].isNotNull())
+        .when(q == "q1", d["n"].eqNullSafe(f["n"]))
+        .when(q == "q2", d["n"].eqNullSafe(f["n"]) & d["total_area"].eqNullSafe(f["total_area"])
+              & d["avg_area"].eqNullSafe(f["avg_area"]))
+        .when(q == "q3", d["n"].eqNullSafe(f["n"]) & d["density_km2"].eqNullSafe(f["density_km2"])
+              & d["area_km2"].eqNullSafe(f["area_km2"]))
+        .when(q == "q4", d["density_km2"].eqNullSafe(f["density_km2"]) & d["density_b"].eqNullSafe(f["density_b"])
+              & d["winner"].eqNullSafe(f["winner"]))
+        .when(q == "q5", F.coalesce(d["buckets"], F.array().cast(an.BUCKET_TYPE)).eqNullSafe(f["buckets"]))
+        .otherwise(F.lit(False))
+    )
+    return stored.join(fresh, rs.KEY).select(*rs.KEY, "stored_at", F.coalesce(same, F.lit(False)).alias("matches"))
+
+
 def _store_as_of(spark: SparkSession, data_dir: str) -> dt.datetime:
     """Default time for store jobs: the store's last write."""
     return read_table(spark, data_dir, "stored_results").agg(F.max("stored_at")).first()[0]
