@@ -34,3 +34,30 @@ def test_metric_job_matches_sql(spark, mid_dir, name, job, sql, ordered):
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_metric_job_on_odd_rows(spark, odd_dir, name, job, sql, ordered):
     assert_matches(job(spark, odd_dir), odd_dir, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_approximate_answers_within_their_bounds(spark, mid_dir, odd_dir, which):
+    import bisect
+
+    from pyspark.sql import functions as F
+
+    from zonecache.operators import metrics as m
+
+    data_dir = mid_dir if which == "mid" else odd_dir
+    raw = spark.read.parquet(f"{data_dir}/metric_log.parquet")
+    exact = {r[0]: r[1] for r in raw.groupBy("experiment").agg(F.countDistinct(F.coalesce("key", F.lit("")))).collect()}
+    for r in mr.key_cardinality_approx(spark, data_dir).collect():
+        assert abs(r["distinct_keys_est"] - exact[r["experiment"]]) <= 0.05 * exact[r["experiment"]]
+    clean = m.clean_log(raw).where(F.col("event").isin("HIT", "MISS") & F.col("latency_s").isNotNull())
+    values = {}
+    for r in clean.select("experiment", "event", "latency_s").collect():
+        values.setdefault((r[0], r[1]), []).append(r[2])
+    for r in mr.latency_quantiles_approx(spark, data_dir).collect():
+        v = sorted(values[(r["experiment"], r["event"])])
+        assert r["n"] == len(v) and r["p50"] <= r["p95"] <= r["p99"]
+        for p, col in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
+            lo, hi = bisect.bisect_left(v, r[col]), bisect.bisect_right(v, r[col])
+            assert hi > lo
+            target = p * len(v)
+            assert lo - 1 <= target + 0.01 * len(v) + 1 and hi + 1 >= target - 0.01 * len(v) - 1
