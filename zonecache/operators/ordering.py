@@ -52,7 +52,7 @@ def global_positions(df: DataFrame, order: list[Column], partitions: int | None
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
     )
     for i, target in enumerate(outputs.values()):
-        out = out.withColumn(target, (F.col(f"_wo{i}") + F.col(f"_wl{i}")).cast("long")).drop(f"_wo{i}", f"_wl{i}")
+        out = out.withColumn(target, F.col(f"_wo{i}") + F.col(f"_wl{i}")).drop(f"_wo{i}", f"_wl{i}")
     return out.drop("_part", "_local", "_offset")
 
 

@@ -3,7 +3,8 @@
 Every query aggregates per zone with partial (map-side) aggregation, so a zone holding a
 large share of all buildings costs one partial row per task, not a hot shuffle key. Queries
 that need many thresholds or bucket counts at once first collapse buildings to one row per
-(zone, confidence value) and answer every threshold from that profile.
+(zone, confidence value) and answer every threshold from that profile, with running sums
+taken over one global sort rather than a window per zone.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from zonecache.functions import (
     round_exact,
     round_scaled,
 )
+from zonecache.operators.ordering import global_positions
 from zonecache.sources.storage import fits
 
 # Largest zone table joined to buildings by broadcast; beyond it, a grid-cell equi-join.
@@ -199,32 +201,30 @@ def threshold_measures(profile: DataFrame, probes: DataFrame) -> DataFrame:
     """Measures at any number of thresholds: for each ``(zone_id, confidence_min)`` probe,
     the rows, exact area sum and usable-area rows with confidence >= the threshold.
 
-    The probes are merged into the profile as empty rows; a running sum per zone in
-    descending confidence, with a RANGE frame so equal values are included, gives every
-    probe its cumulative value in one sort of the (small) profile.
+    Profile rows and probes are sorted together once (zone, then confidence descending,
+    profile rows before a probe of equal value) with range partitioning, and the running
+    sums of the three measures come from the global sort positions. A probe's value is the
+    running sum before it minus the sum before its zone's first row. No zone is held in one
+    task, however many distinct scores it has.
     """
     p = probes.select("zone_id", F.col("confidence_min").cast("double").alias("confidence")).distinct()
-    rows = profile.select("zone_id", "confidence", "rows", "area_sum", "area_rows", F.lit(False).alias("probe"))
-    marks = p.select(
-        "zone_id", "confidence",
-        F.lit(0).cast("long").alias("rows"),
-        F.lit(None).cast(AREA_SUM_TYPE).alias("area_sum"),
-        F.lit(0).cast("long").alias("area_rows"),
-        F.lit(True).alias("probe"),
-    )
-    w = (Window.partitionBy("zone_id").orderBy(F.col("confidence").desc())
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    zero_area = F.lit(0).cast(AREA_SUM_TYPE)
+    rows = profile.select("zone_id", "confidence", F.col("rows").cast("long").alias("rows"),
+                          F.coalesce("area_sum", zero_area).cast(AREA_SUM_TYPE).alias("area_sum"),
+                          F.col("area_rows").cast("long").alias("area_rows"), F.lit(1).alias("kind"))
+    marks = p.select("zone_id", "confidence", F.lit(0).cast("long").alias("rows"), zero_area.alias("area_sum"),
+                     F.lit(0).cast("long").alias("area_rows"), F.lit(0).alias("kind"))
+    order = [F.col("zone_id"), F.col("confidence").desc(), F.col("kind").desc()]
+    pos = global_positions(rows.unionByName(marks), order, weights=["rows", "area_sum", "area_rows"])
+    starts = pos.groupBy("zone_id").agg(F.min_by(
+        F.struct(F.col("_before_rows").alias("r"), F.col("_before_area_sum").alias("a"),
+                 F.col("_before_area_rows").alias("ar")), F.col("_pos")).alias("_s"))
     return (
-        rows.unionByName(marks)
-        .select(
-            "zone_id", "confidence", "probe",
-            F.sum("rows").over(w).alias("n"),
-            F.sum("area_sum").over(w).alias("area_sum"),
-            F.sum("area_rows").over(w).alias("area_rows"),
-        )
-        .where("probe")
+        pos.where(F.col("kind") == 0).join(starts, "zone_id")
         .select("zone_id", F.col("confidence").alias("confidence_min"),
-                F.col("n").cast("long"), "area_sum", F.col("area_rows").cast("long"))
+                (F.col("_before_rows") - F.col("_s.r")).cast("long").alias("n"),
+                (F.col("_before_area_sum") - F.col("_s.a")).cast(AREA_SUM_TYPE).alias("area_sum"),
+                (F.col("_before_area_rows") - F.col("_s.ar")).cast("long").alias("area_rows"))
     )
 
 
