@@ -21,7 +21,7 @@ def building_ingest(spark: SparkSession, source: str | list[str], zones: DataFra
     most buildings only means more files in its folder. Returns the written table.
     """
     zoned = assign_zones(read_buildings(spark, source, fmt), zone_catalog(spark, zones))
-    zoned.select(*ZONED_COLUMNS).write.mode("overwrite").partitionBy("zone_id").parquet(output_path)
+    zoned.select(*ZONED_COLUMNS).write.partitionBy("zone_id").parquet(output_path)
     return read_zoned(spark, output_path)
 
 

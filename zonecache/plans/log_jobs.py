@@ -19,7 +19,7 @@ def metric_envelope_parse(spark: SparkSession, data_dir: str, quarantine_path: s
     """Valid posts of ``metric_posts`` as log rows; invalid ones are written to quarantine
     (``post_id, body``) under ``quarantine_path`` or a fresh scratch folder."""
     parsed = freeze(ev.parsed_posts(read_table(spark, data_dir, "metric_posts")))
-    ev.quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path or scratch_path(spark, "quarantine"))
+    ev.quarantine_rows(parsed).write.parquet(quarantine_path or scratch_path(spark, "quarantine"))
     return ev.log_rows(parsed)
 
 
@@ -55,7 +55,7 @@ def experiment_report(spark: SparkSession, raw_logs: DataFrame, output_dir: str,
         "policy_contrast": r.policy_contrast(summary),
     }
     for name, df in outputs.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        df.coalesce(1).write.parquet(f"{output_dir}/{name}")
     return summary.orderBy("experiment")
 
 

@@ -36,7 +36,7 @@ def request_answering(spark: SparkSession, data_dir: str, output_path: str | Non
     their JSON bodies as Parquet."""
     answers = answered_requests(spark, data_dir)
     if output_path:
-        answers.write.mode("overwrite").parquet(output_path)
+        answers.write.parquet(output_path)
         answers = spark.read.parquet(output_path)
     return answers.select("request_id", "request_key", "error", *an.ANSWER_COLUMNS)
 
@@ -130,7 +130,7 @@ def result_purge(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
     as_of = as_of or _store_as_of(spark, data_dir)
     kept = rs.purge(read_table(spark, data_dir, "stored_results"), as_of)
     path = output_path or scratch_path(spark, "store-purged")
-    kept.write.mode("overwrite").parquet(path)
+    kept.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -143,8 +143,8 @@ def result_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
                    store_root: str | None = None) -> DataFrame:
     """Upsert the store as of ``as_of`` and write it as the snapshot ``as_of=<micros>``.
 
-    The snapshot folder is named by ``as_of``, so a retry at the same time rewrites the same
-    snapshot, and the store that was read is never overwritten.
+    The snapshot folder is named by ``as_of``: a retry at the same time finds the committed
+    snapshot and returns it, and the store that was read is never written to.
     """
     as_of = as_of or _store_as_of(spark, data_dir)
     answers = answered_requests(spark, data_dir)
@@ -153,10 +153,22 @@ def result_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
         if as_of.tzinfo else int(as_of.timestamp() * 1_000_000)
     root = store_root or scratch_path(spark, "store")
     path = f"{root}/as_of={micros}"
-    snapshot.write.mode("overwrite").parquet(path)
+    if not _written(spark, path):
+        snapshot.write.parquet(path)
     return spark.read.parquet(path).select(*rs.STORE_COLUMNS)
 
 
+def _written(spark: SparkSession, path: str) -> bool:
+    """Whether a committed Parquet output exists at ``path`` (a retry then reuses it)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+
+
 def live_store_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.live_store_peak(read_table(spark, data_dir, "stored_results"))
 
@@ -171,17 +183,17 @@ def cached_request_serving(spark: SparkSession, data_dir: str, output_root: str
     answers = answered_requests(spark, data_dir)
     labelled = label_requests(answers, TTL_SECONDS)
     root = output_root or scratch_path(spark, "serving")
-    labelled.write.mode("overwrite").parquet(f"{root}/labelled")
+    labelled.write.parquet(f"{root}/labelled")
     labelled = spark.read.parquet(f"{root}/labelled")
     misses = labelled.where(F.col("outcome") == "miss")
     misses.select(
         "run_id", "query", "request_key", "response", F.col("ts").alias("stored_at"),
         (F.col("ts") + F.make_dt_interval(secs=F.lit(float(TTL_SECONDS)))).alias("expires_at"),
-    ).write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/results")
+    ).write.partitionBy("run_id").parquet(f"{root}/results")
     labelled.select(
         "run_id", iso_utc("ts", spark.conf.get("spark.sql.session.timeZone")).alias("timestamp"),
         F.col("outcome").alias("evento"), F.col("request_key").alias("key"), F.lit("").alias("t_res"),
-    ).write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/metrics")
+    ).write.partitionBy("run_id").parquet(f"{root}/metrics")
     return labelled.select("request_id", "run_id", "ts", "request_key", "outcome")
 
 

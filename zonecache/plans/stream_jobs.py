@@ -7,6 +7,8 @@ stopped. The functions return the final outputs once all input is processed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +55,9 @@ def _labels(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger
     query.awaitTermination()
     emitted = ms.read_batches(spark, f"{root}/labels", es.LABEL_COLUMNS)
     rest = es.drain(_validated(spark, spark.read.parquet(path), data_dir), emitted, TTL_SECONDS)
-    rest.write.mode("overwrite").parquet(f"{root}/labels_drained")
-    drained = spark.read.parquet(f"{root}/labels_drained")
+    drained_path = f"{root}/labels_drained/at={uuid.uuid4().hex}"
+    rest.write.parquet(drained_path)
+    drained = spark.read.parquet(drained_path)
     if on_batch is not None:
         on_batch(drained, "drained")
     return emitted.unionByName(drained)

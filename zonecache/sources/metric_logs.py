@@ -116,4 +116,4 @@ def write_summary(summary: DataFrame, path: str) -> None:
 
     The summary has one row per experiment, so a single output task is bounded.
     """
-    summary.orderBy("experiment").coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    summary.orderBy("experiment").coalesce(1).write.options(**CSV_WRITE_OPTIONS).csv(path)
