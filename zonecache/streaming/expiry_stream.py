@@ -7,6 +7,9 @@ safe to label; rows are labelled once the watermark (latest time minus the laten
 passes them. An event-time timeout flushes a key when the watermark passes its oldest
 waiting row, and drops the key's state once its entry has expired and nothing waits.
 
+A key's state is one expiry plus the rows it received within the lateness window, so it
+is bounded by that window, not by the length of the stream.
+
 At the end of a bounded input the rows still inside the lateness window are labelled by
 the batch labeller, seeded with each key's last emitted miss.
 """
