@@ -61,3 +61,16 @@ def test_approximate_answers_within_their_bounds(spark, mid_dir, odd_dir, which)
             assert hi > lo
             target = p * len(v)
             assert lo - 1 <= target + 0.01 * len(v) + 1 and hi + 1 >= target - 0.01 * len(v) - 1
+
+
+def test_empty_logs_give_empty_listings_and_zero_grids(spark, scratch):
+    from zonecache.plans import log_jobs
+
+    raw = spark.createDataFrame([], "experiment string, timestamp string, evento string, key string, t_res string")
+    summary = log_jobs.experiment_report(spark, raw, f"{scratch}/report")
+    assert summary.count() == 0
+    grid = spark.read.parquet(f"{scratch}/report/grid").collect()
+    assert len(grid) == 20 and all(r["hits"] == 0 and r["experiment"] is None for r in grid)
+    contrast = spark.read.parquet(f"{scratch}/report/distribution_contrast").first()
+    assert contrast["zipf_pct"] is None and contrast["diff_pts"] is None
+    assert spark.read.parquet(f"{scratch}/report/best").count() == 0
