@@ -77,11 +77,14 @@ def miss_ranks(rows: DataFrame, group_cols: list[str], ttl_seconds: float = DEFA
         b = prev.select(F.col("_rank").alias("_mid"), F.col("_next").alias("_far"))
         tables.append(freeze(a.join(b, "_mid", "left").select("_rank", F.col("_far").alias("_next"))))
 
+    # Each level adds every chain node's 2^k-th successor. One join and an explode per level
+    # keeps the plan linear in the number of levels, so only the result is checkpointed.
     chain = heads.select("_rank")
     for k in reversed(range(levels)):
-        step = chain.join(tables[k], "_rank").where(F.col("_next").isNotNull()).select(F.col("_next").alias("_rank"))
-        chain = freeze(chain.unionByName(step))
-    return chain.join(nodes.select("_rank", "_rid"), "_rank").select("_rid")
+        chain = (chain.join(tables[k], "_rank", "left")
+                 .select(F.explode(F.array("_rank", "_next")).alias("_rank"))
+                 .where(F.col("_rank").isNotNull()))
+    return freeze(chain.join(nodes.select("_rank", "_rid"), "_rank").select("_rid"))
 
 
 def label_expiry(df: DataFrame, group_cols: list[str], time_micros: Column, order: Column,
