@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
@@ -30,6 +31,8 @@ LENGTH = 200
 COMMON = 512
 #: Bytes of surroundings in one suffix array, on average.
 ARRAY_BYTES = 2 << 20
+#: Size of the sieve that holds back anchors seen once, as a power of two (16 MB).
+SIEVE_BITS = 27
 #: Bytes of a text hashed at once.
 CHUNK = 4 << 20
 BYTE_VALUES = np.random.default_rng(2).integers(1, 2**63, 256).astype(np.uint64)
@@ -215,6 +218,30 @@ def _anchor_rows(keys, held) -> pa.RecordBatch:
     )
 
 
+def _shared_anchors(places: DataFrame) -> np.ndarray:
+    """A sieve of ``2**SIEVE_BITS`` bits, with the bit of every anchor that occurs twice set.
+
+    Its size is fixed. With more anchors it lets more single ones through, which only costs time.
+    """
+    twice = places.groupBy("anchor").count().where("count > 1")
+    words = twice.groupBy(F.shiftrightunsigned("anchor", 70 - SIEVE_BITS).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - SIEVE_BITS}) & 63 as int))")).alias("bits")
+    ).toArrow()
+    sieve = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
+    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return sieve
+
+
+def _pass_shared(sieve: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = sieve.value.view(np.uint64)
+        for batch in batches:
+            at = batch["anchor"].to_numpy().view(np.uint64) >> np.uint64(64 - SIEVE_BITS)
+            yield batch.filter(pa.array(bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1))
+
+    return run
+
+
 def _cut_pieces(length: int):
     """The surroundings that other tables name by text, start and number of strings."""
 
@@ -272,6 +299,9 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     texts.mapInArrow(
         _find_anchors(length), "text_key binary, start long, strings long, anchor long, surroundings long"
     ).write.parquet(path)
+    path, found = scratch_path(spark, "shared-anchors"), spark.read.parquet(path)
+    sieve = spark.sparkContext.broadcast(_shared_anchors(found))
+    found.mapInArrow(_pass_shared(sieve), found.schema).write.parquet(path)
     places = spark.read.parquet(path)
     path = scratch_path(spark, "surroundings")
     own = places.groupBy("anchor", "surroundings").agg(
@@ -320,12 +350,12 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.unionByName(partly)
 
 
-def _remove(length: int):
+def _remove(column: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans, kept = [], [], []
-            for text, runs in zip(batch["text_bytes"], batch["runs"]):
-                data = text.as_buffer().to_pybytes()
+            for text, runs in zip(batch[column], batch["runs"]):
+                data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 ends, parts, at = 0, [], 0
                 n_spans = n_removed = 0
                 for first, last in sorted((x["first"], x["last"]) for x in runs.as_py() or ()):
@@ -340,7 +370,7 @@ def _remove(length: int):
                 removed.append(n_removed)
                 spans.append(n_spans)
                 kept.append(b"".join(parts))
-            columns = [name for name in batch.schema.names if name not in ("text_bytes", "runs")]
+            columns = [name for name in batch.schema.names if name != "runs"]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[x] for x in columns), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
                  pa.array(kept, pa.binary())],
@@ -358,19 +388,19 @@ def remove_repeats(df: DataFrame, column: str = "text", length: int = LENGTH) ->
     ``n_spans`` counts the maximal removed runs. Null texts count as empty; repeated rows are
     repeats of each other. Every other column passes through, except ones named like the new.
     """
-    new = ("text_key", "text_bytes", "runs", "n_removed", "n_spans", "kept_bytes")
+    new = ("text_key", "runs", "n_removed", "n_spans", "kept_bytes")
     rows = df.select(*(c for c in df.columns if c.lower() not in new)).withColumn(
-        "text_bytes", F.coalesce(F.col(column).cast("binary"), F.lit(b""))
-    ).withColumn("text_key", F.unhex(F.md5("text_bytes")))
-    texts = rows.select("text_key", F.col("text_bytes").alias("text")).where(F.octet_length("text") >= length)
+        "text_key", F.unhex(F.md5(F.coalesce(F.col(column).cast("binary"), F.lit(b""))))
+    )
+    texts = rows.select("text_key", F.col(column).cast("binary").alias("text")).where(F.octet_length("text") >= length)
     runs = find_repeats(texts, length).groupBy("text_key").agg(
         F.collect_list(F.struct("first", "last")).alias("runs")
     )
     joined = rows.join(runs, "text_key", "left").drop("text_key")
-    schema = joined.drop("text_bytes", "runs").schema
+    schema = joined.drop("runs").schema
     for name, kind in (("n_removed", LongType()), ("n_spans", LongType()), ("kept_bytes", BinaryType())):
         schema = schema.add(StructField(name, kind))
-    return joined.mapInArrow(_remove(length), schema)
+    return joined.mapInArrow(_remove(column, length), schema)
 
 
 def document_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
