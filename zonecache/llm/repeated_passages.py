@@ -28,7 +28,7 @@ from zonecache.sources.storage import scratch_path
 LENGTH = 200
 #: Different surroundings of one anchor that a suffix array takes in; the strings of more common
 #: anchors are counted by hash, which spreads them over all tasks.
-COMMON = 512
+COMMON = 4096
 #: Bytes of surroundings in one suffix array, on average.
 ARRAY_BYTES = 2 << 20
 #: Size of the sieve that holds back anchors seen once, as a power of two (16 MB).
@@ -350,27 +350,39 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.unionByName(partly)
 
 
-def _remove(column: str, length: int):
+def _merge_runs(length: int):
+    """The maximal spans of bytes that each text's runs of repeated strings cover."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, stops = [], []
+            for runs in batch["runs"]:
+                first, last = (x.to_numpy() for x in runs.values.flatten())
+                order = np.argsort(first)
+                first, reach = first[order], np.maximum.accumulate(last[order] + length)
+                new = np.append(True, first[1:] > reach[:-1])
+                starts.append(first[new])
+                stops.append(reach[np.append(new[1:], True)])
+            kind = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_key"], pa.array(starts, kind), pa.array(stops, kind)],
+                names=["text_key", "span_starts", "span_stops"],
+            )
+
+    return run
+
+
+def _remove(column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans, kept = [], [], []
-            for text, runs in zip(batch[column], batch["runs"]):
+            for text, starts, stops in zip(batch[column], batch["span_starts"], batch["span_stops"]):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                ends, parts, at = 0, [], 0
-                n_spans = n_removed = 0
-                for first, last in sorted((x["first"], x["last"]) for x in runs.as_py() or ()):
-                    stop = last + length
-                    if first > ends or not n_spans:
-                        parts.append(data[at:first])
-                        n_spans, n_removed = n_spans + 1, n_removed + stop - first
-                    elif stop > ends:
-                        n_removed += stop - ends
-                    at = ends = max(ends, stop)
-                parts.append(data[at:])
-                removed.append(n_removed)
-                spans.append(n_spans)
-                kept.append(b"".join(parts))
-            columns = [name for name in batch.schema.names if name != "runs"]
+                starts, stops = starts.as_py() or [], stops.as_py() or []
+                removed.append(sum(stops) - sum(starts))
+                spans.append(len(starts))
+                kept.append(b"".join(data[a:b] for a, b in zip([0, *stops], [*starts, len(data)])))
+            columns = [name for name in batch.schema.names if name not in ("span_starts", "span_stops")]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[x] for x in columns), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
                  pa.array(kept, pa.binary())],
@@ -388,7 +400,7 @@ def remove_repeats(df: DataFrame, column: str = "text", length: int = LENGTH) ->
     ``n_spans`` counts the maximal removed runs. Null texts count as empty; repeated rows are
     repeats of each other. Every other column passes through, except ones named like the new.
     """
-    new = ("text_key", "runs", "n_removed", "n_spans", "kept_bytes")
+    new = ("text_key", "span_starts", "span_stops", "n_removed", "n_spans", "kept_bytes")
     rows = df.select(*(c for c in df.columns if c.lower() not in new)).withColumn(
         "text_key", F.unhex(F.md5(F.coalesce(F.col(column).cast("binary"), F.lit(b""))))
     )
@@ -396,11 +408,14 @@ def remove_repeats(df: DataFrame, column: str = "text", length: int = LENGTH) ->
     runs = find_repeats(texts, length).groupBy("text_key").agg(
         F.collect_list(F.struct("first", "last")).alias("runs")
     )
-    joined = rows.join(runs, "text_key", "left").drop("text_key")
-    schema = joined.drop("runs").schema
+    spans = runs.mapInArrow(
+        _merge_runs(length), "text_key binary, span_starts array<long>, span_stops array<long>"
+    )
+    joined = rows.join(spans, "text_key", "left").drop("text_key")
+    schema = joined.drop("span_starts", "span_stops").schema
     for name, kind in (("n_removed", LongType()), ("n_spans", LongType()), ("kept_bytes", BinaryType())):
         schema = schema.add(StructField(name, kind))
-    return joined.mapInArrow(_remove(column, length), schema)
+    return joined.mapInArrow(_remove(column), schema)
 
 
 def document_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
