@@ -83,10 +83,31 @@ def test_overlap(zoned, spark):
     assert got == {("Z1", "Z2"): 1, ("Z1", "Z4"): 1}
 
 
-def test_grid_cell_join_equals_broadcast_join(zoned):
-    z, zones, b = zoned
-    grid = zq.assign_zones(b, zones, max_broadcast_zones=0)
-    assert sorted(map(tuple, grid.collect())) == sorted(map(tuple, z.collect()))
+def test_thousands_of_zones_of_all_sizes(spark):
+    import random
+
+    draw = random.Random(4)
+    points = [(draw.randint(-4000, 4000) / 100, draw.randint(-4000, 4000) / 100) for _ in range(400)]
+    boxes = [("country", -35.0, 35.0, -30.0, 38.0), ("point", *[points[0][0]] * 2, *[points[0][1]] * 2)]
+    for i in range(3000):
+        lat, lon, size = draw.randint(-40, 40), draw.randint(-40, 40), 2.0 ** draw.randint(-8, 2)
+        boxes.append((f"z{i}", lat - size, lat + size, lon - size, lon + size))
+    zones = spark.createDataFrame(boxes, "zone_id string, lat_min double, lat_max double, lon_min double, lon_max double")
+    b = spark.createDataFrame(points, "latitude double, longitude double")
+    inside = {box[0]: {p for p in range(400) if box[1] <= points[p][0] <= box[2] and box[3] <= points[p][1] <= box[4]}
+              for box in boxes}
+    got = {r["zone_id"]: r["count"] for r in zq.assign_zones(b, zones).groupBy("zone_id").count().collect()}
+    assert got == {k: len(v) for k, v in inside.items() if v}
+
+    some = boxes[:40]
+    expect = {}
+    for i, x in enumerate(some):
+        for y in some[i + 1:]:
+            n = len(inside[x[0]] & inside[y[0]])
+            if n:
+                expect[tuple(sorted((x[0], y[0])))] = n
+    pairs = zq.zone_overlap(b, zones.where(zones.zone_id.isin([x[0] for x in some]))).collect()
+    assert {(r["zone_a"], r["zone_b"]): r["n"] for r in pairs} == expect
 
 
 # Made-up metric log with padded, upper-case and unreadable values.

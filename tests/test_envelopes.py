@@ -35,3 +35,9 @@ def test_parse_posts_in_spark(spark):
     totals = ev.collector_totals(ev.log_rows(parsed)).first()
     assert (totals["received"], totals["hits"], totals["misses"], totals["errors"]) == (4, 2, 0, 1)
     assert totals["hit_rate"] == 1.0
+
+
+def test_half_a_surrogate_pair_becomes_a_question_mark():
+    # Made up for the test: an escape that names only half of a character.
+    body = '{"evento": "hit\\ud83d", "datos": {"key": "\\ud83d", "t_res": 1}}'
+    assert ev.parse_body(body) == (True, "hit?", "?", "1")

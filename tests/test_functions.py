@@ -4,6 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from zonecache.functions import expressions as fx
 from zonecache.functions import histogram_bucket, parse_decimal, round_exact, round_scaled, threshold_text
 
 
@@ -61,3 +62,16 @@ def test_parse_decimal(spark):
 def test_threshold_text(spark):
     df = spark.createDataFrame([(0.0,), (0.07,), (1.5,), (-0.5,), (0.1,), (0.99,)], "c double")
     assert [r[0] for r in df.select(threshold_text("c")).collect()] == ["0.0", "0.07", "1.5", "-0.5", "0.1", "0.99"]
+
+
+def test_half_a_unit_rounds_by_its_exact_double(spark):
+    # The double next to 0.00005 lies above it, so the nearest 4-decimal value is 0.0001.
+    values = [0.00005, -0.00005, 0.00004999, 0.0, 0.99995]
+    rows = spark.createDataFrame([(x,) for x in values], "x double").select(fx.round_exact("x", 4).alias("y")).collect()
+    assert [r["y"] for r in rows] == [round(x, 4) for x in values]
+
+
+def test_large_thresholds_have_no_exponent(spark):
+    values = [1e7, 12345678.5, 0.5, 100.0, 1e15]
+    rows = spark.createDataFrame([(x,) for x in values], "x double").select(fx.threshold_text("x").alias("y")).collect()
+    assert [r["y"] for r in rows] == [repr(x) for x in values]

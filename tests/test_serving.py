@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -112,8 +113,6 @@ def test_live_store_peak_brute_force(spark, odd_dir):
 
 
 def test_stored_answer_audit_flags_wrong_bodies(spark, mid_dir, scratch):
-    import shutil
-
     answers = sv.answered_requests(spark, mid_dir).where(F.col("error").isNull())
     picked = {}
     for r in answers.select("run_id", "query", "request_key", "response", "ts", "request_id").orderBy("request_id").collect():
@@ -126,7 +125,9 @@ def test_stored_answer_audit_flags_wrong_bodies(spark, mid_dir, scratch):
             '"densidad":', '"densidad":1').replace('"count":', '"count":1').replace('"n_edificios":', '"n_edificios":1')
         rows.append((r["run_id"], r["query"], r["request_key"], wrong, r["ts"] + dt.timedelta(seconds=1), False))
     folder = f"{scratch}/data"
-    shutil.copytree(mid_dir, folder, ignore=shutil.ignore_patterns("stored_results.parquet"))
+    os.makedirs(folder)
+    for name in set(os.listdir(mid_dir)) - {"stored_results.parquet"}:
+        os.symlink(f"{mid_dir}/{name}", f"{folder}/{name}")
     store = spark.createDataFrame([r[:5] for r in rows], "run_id string, query string, request_key string, response string, stored_at timestamp")
     store.withColumn("expires_at", F.col("stored_at") + F.expr("INTERVAL 60 SECONDS")).write.parquet(f"{folder}/stored_results.parquet")
     got = {(r["query"], r["stored_at"]): r["matches"] for r in sv.stored_answer_audit(spark, folder).collect()}

@@ -7,6 +7,7 @@ they stay inside whole-stage code generation; none of them is a Python UDF.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,7 +65,12 @@ def round_exact(c: str | Column, digits: int) -> Column:
     binary value with half-even rounding.
     """
     pattern = "0." + "0" * digits if digits > 0 else "0"
-    return F.call_function("format_number", col_of(c), F.lit(pattern)).try_cast("double")
+    c, unit = col_of(c).cast("double"), Decimal(1).scaleb(-digits)
+    # Below one unit the formatter takes the double next to half a unit for the exact half.
+    half = float(unit / 2)
+    up = F.abs(c) >= half if Decimal(half) > unit / 2 else F.abs(c) > half
+    return F.when(F.abs(c) < float(unit), F.when(up, F.signum(c) * float(unit)).otherwise(F.lit(0.0))).otherwise(
+        F.call_function("format_number", c, F.lit(pattern)).try_cast("double"))
 
 
 def round_scaled(c: str | Column, digits: int) -> Column:
@@ -75,7 +81,11 @@ def round_scaled(c: str | Column, digits: int) -> Column:
 
 def threshold_text(c: str | Column) -> Column:
     """Shortest decimal text of a double that reads back to it, always with a fraction digit."""
-    return col_of(c).cast("double").cast("string")
+    value = col_of(c).cast("double")
+    # Spark writes 1.0E7 for ten million; a decimal has no exponent.
+    plain = F.rtrim(value.cast("decimal(38,10)").cast("string"), F.lit("0"))
+    return F.when((F.abs(value) >= 1e7) & (F.abs(value) < 1e16), F.concat(
+        plain, F.when(plain.endswith("."), "0").otherwise(""))).otherwise(value.cast("string"))
 
 
 def box_area_km2(lat_min: Column, lat_max: Column, lon_min: Column, lon_max: Column) -> Column:

@@ -43,6 +43,11 @@ def _text(value) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
+def _storable(text: str) -> str:
+    """Text with each half of a broken surrogate pair, which UTF-8 cannot hold, as ``?``."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
 def parse_body(body: str | None) -> tuple[bool, str | None, str | None, str | None]:
     """(valid, event, key, latency) of one posted body."""
     if not body:
@@ -56,7 +61,7 @@ def parse_body(body: str | None) -> tuple[bool, str | None, str | None, str | No
     event, data = obj.get("evento"), obj.get("datos")
     if type(event) is not str or not isinstance(data, dict):
         return False, None, None, None
-    return True, event, _text(data.get("key")), _text(data.get("t_res"))
+    return True, *map(_storable, (event, _text(data.get("key")), _text(data.get("t_res"))))
 
 
 ENVELOPE_TYPE = T.StructType([

@@ -9,7 +9,7 @@ taken over one global sort rather than a window per zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from zonecache.functions import (
@@ -22,14 +22,9 @@ from zonecache.functions import (
     round_scaled,
 )
 from zonecache.operators.ordering import global_positions
-from zonecache.sources.storage import fits
-
-# Largest zone table joined to buildings by broadcast; beyond it, a grid-cell equi-join.
-MAX_BROADCAST_ZONES = 20_000
-# Largest zone table for jobs that pair zones (pairs grow with its square).
-MAX_PAIRED_ZONES = 2_000
-# Cell size in degrees for the grid-cell join of large zone tables.
-GRID_CELL_DEGREES = 0.01
+
+# Side in degrees of the smallest grid cell; every level above doubles it.
+SMALLEST_CELL = 0.001
 # Exact area sums: decimal arithmetic gives the same total in any order or partitioning.
 AREA_SUM_TYPE = "decimal(28,8)"
 
@@ -47,13 +42,32 @@ def with_zone_area(zones: DataFrame) -> DataFrame:
     )
 
 
-def _zone_extent(zones: DataFrame) -> tuple[Row | None, int]:
-    """Overall bounding box of the zones and their number, from one small aggregate."""
+def _zone_extent(zones: DataFrame) -> tuple[Row | None, list[int]]:
+    """Overall bounding box of the zones and the grid levels they use, from one small aggregate."""
     box = zones.agg(
         F.min("lat_min").alias("a"), F.max("lat_max").alias("b"),
-        F.min("lon_min").alias("c"), F.max("lon_max").alias("d"), F.count(F.lit(1)).alias("n"),
+        F.min("lon_min").alias("c"), F.max("lon_max").alias("d"),
+        F.sort_array(F.collect_set(_level())).alias("levels"),
     ).first()
-    return (box if box is not None and box["a"] is not None else None), (box["n"] if box else 0)
+    return (box if box["a"] is not None else None), list(box["levels"])
+
+
+def _level() -> Column:
+    """Grid level whose cells are at least as large as a zone, so that it touches few of them."""
+    size = F.greatest(F.col("lat_max") - F.col("lat_min"), F.col("lon_max") - F.col("lon_min"), F.lit(SMALLEST_CELL))
+    return F.ceil(F.log2(size / F.lit(SMALLEST_CELL))).cast("int")
+
+
+def _cell(degrees: str | Column, level: str | Column) -> Column:
+    side = F.lit(SMALLEST_CELL) * F.pow(F.lit(2.0), F.col(level) if isinstance(level, str) else level)
+    return F.floor((F.col(degrees) if isinstance(degrees, str) else degrees) / side)
+
+
+def _cells(zones: DataFrame, level: str) -> DataFrame:
+    """A row for each cell of the given level that a zone touches: four at most at its own level
+    or above (more only where bounds fall on cell edges)."""
+    return zones.withColumn("cy", F.explode(F.sequence(_cell("lat_min", level), _cell("lat_max", level)))).withColumn(
+        "cx", F.explode(F.sequence(_cell("lon_min", level), _cell("lon_max", level))))
 
 
 def _bounding_filter(buildings: DataFrame, box: Row | None) -> DataFrame:
@@ -70,31 +84,24 @@ def _bounding_filter(buildings: DataFrame, box: Row | None) -> DataFrame:
     )
 
 
-def assign_zones(buildings: DataFrame, zones: DataFrame,
-                 max_broadcast_zones: int = MAX_BROADCAST_ZONES) -> DataFrame:
+def assign_zones(buildings: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per (building row, zone) with the point inside the box, all bounds inclusive.
 
     A point inside two overlapping or touching zones gives two rows; a point in no zone
     gives none; repeated building rows stay repeated. The result carries ``zone_id`` and the
-    building's columns. A zone table of checked small size is broadcast (a nested-loop join
-    against a handful of boxes); a larger one is matched through grid cells, an equi-join
-    followed by the same exact test.
+    building's columns. Zones and points meet in grid cells, an equi-join followed by the
+    exact test. A zone uses cells of about its own size, so a country takes as few as a
+    street. Inverted boxes hold no point.
     """
-    z = zones.select("zone_id", "lat_min", "lat_max", "lon_min", "lon_max")
-    box, n_zones = _zone_extent(z)
+    z = zones.select("zone_id", "lat_min", "lat_max", "lon_min", "lon_max").where(
+        "lat_min <= lat_max and lon_min <= lon_max")
+    box, levels = _zone_extent(z)
     b = _bounding_filter(buildings, box)
     cond = inside_box(F.col("latitude"), F.col("longitude"), F.col("lat_min"), F.col("lat_max"),
                       F.col("lon_min"), F.col("lon_max"))
-    if n_zones <= max_broadcast_zones:
-        joined = b.join(F.broadcast(z), cond, "inner")
-    else:
-        cell = F.lit(GRID_CELL_DEGREES)
-        cells = (
-            z.withColumn("cy", F.explode(F.sequence(F.floor(F.col("lat_min") / cell), F.floor(F.col("lat_max") / cell))))
-            .withColumn("cx", F.explode(F.sequence(F.floor(F.col("lon_min") / cell), F.floor(F.col("lon_max") / cell))))
-        )
-        keyed = b.withColumn("cy", F.floor(F.col("latitude") / cell)).withColumn("cx", F.floor(F.col("longitude") / cell))
-        joined = keyed.join(cells, ["cy", "cx"], "inner").where(cond).drop("cy", "cx")
+    keyed = b.withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
+    keyed = keyed.withColumn("cy", _cell("latitude", "level")).withColumn("cx", _cell("longitude", "level"))
+    joined = keyed.join(_cells(z.withColumn("level", _level()), "level"), ["level", "cy", "cx"], "inner").where(cond)
     return joined.select("zone_id", *[c for c in buildings.columns if c != "zone_id"])
 
 
@@ -334,39 +341,41 @@ def density_comparison(zoned: DataFrame, zones: DataFrame, triples: DataFrame) -
     return compare_densities(measures_at(zoned, zones, probes), t)
 
 
-def pair_density_matrix(zoned: DataFrame, zones: DataFrame, confidence_min: float = 0.0,
-                        max_zones: int = MAX_PAIRED_ZONES) -> DataFrame:
+def pair_density_matrix(zoned: DataFrame, zones: DataFrame, confidence_min: float = 0.0) -> DataFrame:
     """Q4 for every ordered pair of zones (each zone with itself included) at one threshold."""
-    if not fits(zones, max_zones):
-        raise ValueError(f"pair matrix needs at most {max_zones} zones")
     m = zone_measures(zoned, zones, confidence_min).select("zone_id", "confidence_min", "n", "area_km2")
     ids = zones.select("zone_id")
     pairs = (ids.withColumnRenamed("zone_id", "zone_a")
-             .crossJoin(F.broadcast(ids.withColumnRenamed("zone_id", "zone_b")))
+             .crossJoin(ids.withColumnRenamed("zone_id", "zone_b"))
              .withColumn("confidence_min", F.lit(float(confidence_min))))
     return compare_densities(m, pairs)
 
 
-def zone_overlap(buildings: DataFrame, zones: DataFrame, max_zones: int = MAX_PAIRED_ZONES) -> DataFrame:
+def zone_overlap(buildings: DataFrame, zones: DataFrame) -> DataFrame:
     """Buildings inside two zones at once, per unordered pair of different zones.
 
-    Inside both boxes is the same as inside their intersection box, so the pairs' non-empty
-    intersections are built from the (size-checked) zone table and buildings are assigned to
-    them with the same range join as single zones.
+    Inside both boxes is the same as inside their intersection box, so buildings are assigned
+    to the non-empty intersections. Two zones meet in a grid cell at the level of the larger one.
     """
-    if not fits(zones, max_zones):
-        raise ValueError(f"zone overlap needs at most {max_zones} zones")
-    a = zones.select(*[F.col(c).alias(f"{c}_a") for c in ["zone_id", "lat_min", "lat_max", "lon_min", "lon_max"]])
-    b = zones.select(*[F.col(c).alias(f"{c}_b") for c in ["zone_id", "lat_min", "lat_max", "lon_min", "lon_max"]])
+    bounds = ["zone_id", "lat_min", "lat_max", "lon_min", "lon_max"]
+    z = zones.select(*bounds).where("lat_min <= lat_max and lon_min <= lon_max").withColumn("own", _level())
+    levels = F.array(*[F.lit(n) for n in _zone_extent(z)[1]]).cast("array<int>")
+    every = _cells(z.withColumn("level", F.explode(F.filter(levels, lambda n: n >= F.col("own")))), "level")
+    a = _cells(z.withColumn("level", F.col("own")), "level").select(
+        "level", "cy", "cx", *[F.col(c).alias(f"{c}_a") for c in [*bounds, "own"]])
+    b = every.select("level", "cy", "cx", *[F.col(c).alias(f"{c}_b") for c in [*bounds, "own"]])
+    first = F.col("zone_id_a") < F.col("zone_id_b")
     boxes = (
-        a.join(F.broadcast(b), F.col("zone_id_a") < F.col("zone_id_b"))
+        a.join(b, ["level", "cy", "cx"])
+        .where((F.col("zone_id_a") != F.col("zone_id_b")) & ((F.col("own_a") > F.col("own_b")) | first))
+        .withColumn("zone_a", F.least("zone_id_a", "zone_id_b")).withColumn("zone_b", F.greatest("zone_id_a", "zone_id_b"))
         .select(
-            F.concat_ws("\u0000", "zone_id_a", "zone_id_b").alias("zone_id"),
-            F.col("zone_id_a").alias("zone_a"), F.col("zone_id_b").alias("zone_b"),
+            F.concat_ws("\u0000", "zone_a", "zone_b").alias("zone_id"), "zone_a", "zone_b",
             F.greatest("lat_min_a", "lat_min_b").alias("lat_min"), F.least("lat_max_a", "lat_max_b").alias("lat_max"),
             F.greatest("lon_min_a", "lon_min_b").alias("lon_min"), F.least("lon_max_a", "lon_max_b").alias("lon_max"),
         )
         .where((F.col("lat_min") <= F.col("lat_max")) & (F.col("lon_min") <= F.col("lon_max")))
+        .distinct()
     )
     names = boxes.select("zone_id", "zone_a", "zone_b")
     inside = assign_zones(buildings.select("latitude", "longitude"), boxes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from zonecache.operators.zones import assign_zones
 from zonecache.sources.buildings import read_buildings, zone_catalog
@@ -27,4 +28,7 @@ def building_ingest(spark: SparkSession, source: str | list[str], zones: DataFra
 
 def read_zoned(spark: SparkSession, path: str) -> DataFrame:
     """A zoned table written by ``building_ingest``; filters on ``zone_id`` prune folders."""
-    return spark.read.parquet(path).select(*ZONED_COLUMNS)
+    # The schema names zone_id as text: folder names like 01 would be read as numbers.
+    found = spark.read.parquet(path).schema
+    schema = StructType([StructField("zone_id", StringType()), *(x for x in found.fields if x.name != "zone_id")])
+    return spark.read.schema(schema).parquet(path).select(*ZONED_COLUMNS)

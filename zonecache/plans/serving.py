@@ -8,6 +8,7 @@ given, or under a fresh folder in the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from zonecache.operators import zones as zq
 from zonecache.plans.request_jobs import label_requests, validated_requests
 from zonecache.plans.zone_queries import load_zoned
 from zonecache.sources.metric_logs import iso_utc
-from zonecache.sources.storage import fits, read_table, scratch_path
+from zonecache.sources.storage import committed_attempt, read_table, scratch_path
 
 TTL_SECONDS = 60
 
@@ -32,13 +33,13 @@ def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_answering(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """One answer or error per request; with ``output_path`` also writes the answers with
-    their JSON bodies as Parquet."""
-    answers = answered_requests(spark, data_dir)
-    if output_path:
-        answers.write.parquet(output_path)
-        answers = spark.read.parquet(output_path)
-    return answers.select("request_id", "request_key", "error", *an.ANSWER_COLUMNS)
+    """Write one answer or error per request, with its JSON body, as Parquet and return them.
+
+    ``output_path`` must not exist yet; by default the answers go to a new scratch folder.
+    """
+    path = output_path or scratch_path(spark, "answers")
+    answered_requests(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path).select("request_id", "request_key", "error", *an.ANSWER_COLUMNS)
 
 
 def answer_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +56,14 @@ def answer_json(spark: SparkSession, data_dir: str) -> DataFrame:
         an.decode_response("stored_response").alias("decoded"))
 
 
-def answer_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON answers of every key the load clients can ask for, to start a store warm.
+def answer_warmup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Store the JSON answers of every key the load clients can ask for, to start a store warm.
 
     Keys: q1-q3 for every zone at thresholds 0.00-0.99, q4 for every ordered zone pair at
     those thresholds, and q5 for every zone at each workload bucket count. The answers run
     through the same request-answering plan, on request rows built from the zone table.
     """
     zoned, zones = load_zoned(spark, data_dir)
-    if not fits(zones, zq.MAX_PAIRED_ZONES):
-        raise ValueError(f"warm-up pairs every two zones; at most {zq.MAX_PAIRED_ZONES} zones")
     ids = zones.select(F.col("zone_id"))
     thresholds = F.explode(F.array(*[F.lit(float(t)) for t in zq.WORKLOAD_THRESHOLDS])).alias("confidence_min")
     single = ids.select(F.col("zone_id").alias("zone_a"), thresholds).crossJoin(
@@ -79,7 +78,9 @@ def answer_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = single.unionByName(pairs).unionByName(hist).withColumn("request_id", F.monotonically_increasing_id())
     validated = rq.validate_requests(rq.with_request_key(wanted), zones)
     answers = an.answer_requests(validated, zoned, zones)
-    return answers.select("query", "request_key", an.response_json(answers).alias("response"))
+    path = output_path or scratch_path(spark, "warm-store")
+    answers.select("query", "request_key", an.response_json(answers).alias("response")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stored_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,20 +154,9 @@ def result_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
         if as_of.tzinfo else int(as_of.timestamp() * 1_000_000)
     root = store_root or scratch_path(spark, "store")
     path = f"{root}/as_of={micros}"
-    if not _written(spark, path):
-        snapshot.write.parquet(path)
-    return spark.read.parquet(path).select(*rs.STORE_COLUMNS)
-
-
-def _written(spark: SparkSession, path: str) -> bool:
-    """Whether a committed Parquet output exists at ``path`` (a retry then reuses it)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    if not committed_attempt(spark, path):
+        snapshot.write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
+    return spark.read.parquet(committed_attempt(spark, path)).select(*rs.STORE_COLUMNS)
 
 
 def live_store_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,12 @@ def freeze(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first complete output among the attempts under ``path``, or None.
+
+    Every attempt writes to an ``attempt=<id>`` folder of its own. One that broke off has no
+    ``_SUCCESS`` file and is passed over.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return min((file.getPath().getParent().toString() for file in found or []), default=None)
