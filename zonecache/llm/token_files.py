@@ -123,7 +123,8 @@ def write_token_files(
         size = start = block = 0
 
         def flush():
-            values = [part, block, ids[0], ids[-1], digest, start, ids, counts, ends, b"".join(frames)]
+            known = [x for x in ids if x is not None] or [None]
+            values = [part, block, known[0], known[-1], digest, start, ids, counts, ends, b"".join(frames)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(values, SCHEMA.types)], schema=SCHEMA
             )
