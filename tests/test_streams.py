@@ -74,3 +74,16 @@ def test_ttl_stream_equals_batch_across_batches_and_restart(spark, mid_dir, scra
     expect = {r["request_id"]: r["outcome"] for r in request_jobs.ttl_outcome_labels(spark, mid_dir).collect()}
     assert len(got) == len(expect) == labels.count()
     assert got == expect
+
+
+def test_streams_read_a_table_of_several_files(spark, odd_dir, scratch):
+    from zonecache.plans import stream_jobs
+
+    posts = spark.read.parquet(f"{odd_dir}/metric_posts.parquet")
+    posts.repartition(4).write.parquet(f"{scratch}/data/metric_posts.parquet")
+    work = f"{scratch}/work"
+    first = stream_jobs.metric_envelope_stream(spark, f"{scratch}/data", work, 1)
+    n = first.count()
+    assert n == stream_jobs.metric_envelope_stream(spark, odd_dir).count()
+    posts.write.mode("append").parquet(f"{scratch}/data/metric_posts.parquet")  # a restart reads only new files
+    assert stream_jobs.metric_envelope_stream(spark, f"{scratch}/data", work, 1).count() == 2 * n

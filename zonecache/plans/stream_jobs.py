@@ -27,7 +27,7 @@ def metric_envelope_stream(spark: SparkSession, data_dir: str, work_dir: str | N
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Posted envelopes to log rows (and quarantine) as a checkpointed stream."""
     root = work_dir or scratch_path(spark, "envelope-stream")
-    posts = ms.read_stream(spark, table_path(data_dir, "metric_posts"), None, max_files_per_trigger)
+    posts = ms.read_table_stream(spark, data_dir, "metric_posts", max_files_per_trigger)
     query = ms.start_envelope_stream(posts, f"{root}/log", f"{root}/quarantine", f"{root}/checkpoint")
     query.awaitTermination()
     return ms.read_batches(spark, f"{root}/log", LOG_ROW_SCHEMA)
@@ -37,7 +37,7 @@ def live_stats_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The collector's live totals over the stream of posted envelopes (final single row)."""
     root = work_dir or scratch_path(spark, "live-stats")
-    posts = ms.read_stream(spark, table_path(data_dir, "metric_posts"), None, max_files_per_trigger)
+    posts = ms.read_table_stream(spark, data_dir, "metric_posts", max_files_per_trigger)
     query = ms.start_live_stats(posts, f"{root}/totals", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/totals")
@@ -49,7 +49,7 @@ def _validated(spark: SparkSession, requests: DataFrame, data_dir: str) -> DataF
 
 def _labels(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger, on_batch=None) -> DataFrame:
     path = table_path(data_dir, "requests")
-    stream = ms.read_stream(spark, path, None, max_files_per_trigger)
+    stream = ms.read_table_stream(spark, data_dir, "requests", max_files_per_trigger)
     query = es.start_labels(_validated(spark, stream, data_dir), f"{root}/labels", f"{root}/checkpoint",
                             TTL_SECONDS, on_batch=on_batch)
     query.awaitTermination()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecache.operators import envelopes as ev
+from zonecache.sources.storage import read_table
 
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -22,6 +23,15 @@ def read_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return stream.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of a data folder as a stream, whether it is one file or a folder of part files."""
+    stream = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Only a pattern may stand for a single file; this one matches the table's path alone.
+    return stream.parquet(f"{data_dir.rstrip('/')}/{name}.{{parquet}}")
+
+
 def start_envelope_stream(posts: DataFrame, log_path: str, quarantine_path: str, checkpoint: str,
                           available_now: bool = True):
     """Continuously turn posted envelopes into log rows and quarantine rows.
