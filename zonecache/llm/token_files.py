@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,9 @@ BLOCKS = (
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that treats the words between spaces separately.
+    """Encodes texts with a tokenizer that treats words separately and ignores case.
 
-    Ids of frequent words are remembered. A tokenizer that keeps white space or joins words
+    Ids of words are remembered. A tokenizer that keeps white space or case, or joins words,
     would give other ids that way; it is recognised on a probe and encodes whole texts.
     """
 
@@ -53,7 +54,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
-        probe = self.pack(["one two\nthree", "one", "two", "three"])
+        probe = self.pack(["One two.\nthree", "one", "two", ".", "three"])
         self.by_word = probe[0] == b"".join(probe[1:])
 
     def pack(self, texts: list[str]) -> list[bytes]:
@@ -67,11 +68,26 @@ class WordTokenizer:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({word for words in split for word in words} - self.known.keys())
-        self.known.update(zip(new, self.pack(new)))
+        new = {word: _stem(word) for word in {word for words in split for word in words} - self.known.keys()}
+        stems = list({part for parts in new.values() for part in parts} - self.known.keys())
+        self.known.update(zip(stems, self.pack(stems)))
+        self.known.update({word: self.known[stem] + self.known[end] for word, (stem, end) in new.items()})
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A word in lower case and the full stop or comma behind it, which is a token of its own."""
+    end = word[-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
+    stem = word[:-1] if end else word
+    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), end
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that its tasks share the remembered words."""
+    return WordTokenizer(path)
+
+
 def train_dictionary(df: DataFrame, tokenizer_path: str, column: str = "text") -> bytes:
     """A Zstandard dictionary from the serialized ids of a random sample of texts.
 
@@ -83,7 +99,7 @@ def train_dictionary(df: DataFrame, tokenizer_path: str, column: str = "text") -
     sample = df.select(column).sample(fraction=min(1.0, SAMPLE_DOCUMENTS / max(1, total)), seed=3)
 
     def make():
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         return lambda texts: [[x[:65536] for x in tokenizer.encode(texts)]]
 
     packed = map_texts(sample, column, [StructField("packed", BinaryType())], make).select("packed").toArrow()
@@ -107,7 +123,7 @@ def write_token_files(
     rows = df.select(F.col(key).cast("long").alias("doc_id"), F.col(column).alias("text"))
     dictionary = train_dictionary(rows, tokenizer_path)
     digest = hashlib.sha256(dictionary).hexdigest()
-    width = WordTokenizer(tokenizer_path).width
+    width = word_tokenizer(tokenizer_path).width
     spark.createDataFrame([(digest, width, dictionary)], "dictionary string, width int, data binary").coalesce(
         1
     ).write.parquet(f"{path}/dictionary")
@@ -115,7 +131,7 @@ def write_token_files(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=3, dict_data=shared)
         end, part = np.array([end_id], f"<u{width}").tobytes(), TaskContext.get().partitionId()
