@@ -17,8 +17,8 @@ def building_ingest(spark: SparkSession, source: str | list[str], zones: DataFra
     write the zoned table partitioned by ``zone_id``.
 
     ``source`` is headered (gzip) CSV, bound by header name, or Parquet. Numeric text that
-    does not parse, and NaN, become null. The assignment is a narrow broadcast join, so each
-    task writes its own rows straight into the zone folders: no shuffle, and a zone holding
+    does not parse, and NaN, become null. A small zone table is broadcast, so each
+    task writes its own rows straight into the zone folders, and a zone holding
     most buildings only means more files in its folder. Returns the written table.
     """
     zoned = assign_zones(read_buildings(spark, source, fmt), zone_catalog(spark, zones))
