@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from zonecache.llm.texts import read_documents
+from zonecache.llm.texts import SLICE_BYTES, read_documents, slices
 from zonecache.sources.storage import scratch_path
 
 LENGTH = 200
@@ -33,8 +33,8 @@ COMMON = 4096
 ARRAY_BYTES = 2 << 20
 #: Size of the sieve that holds back anchors seen once, as a power of two (16 MB).
 SIEVE_BITS = 27
-#: Bytes of a text hashed at once.
-CHUNK = 4 << 20
+#: Bytes of a text hashed at once; short texts are hashed together, in groups that fit a core's cache.
+CHUNK, GROUP_BYTES = 4 << 20, 64 << 10
 BYTE_VALUES = np.random.default_rng(2).integers(1, 2**63, 256).astype(np.uint64)
 BASE = 0x9E3779B97F4A7C15
 
@@ -61,8 +61,11 @@ def string_hashes(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray
         size *= 2
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(start, strings, anchor, fingerprint) of each run of strings with the same anchor."""
+def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(start, strings, anchor, fingerprint) of each run of strings with the same anchor.
+
+    ``data`` holds texts one after another that stop at ``ends``. No string runs across an end.
+    """
     count = len(data) - length + 1
     if count < 1:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
@@ -75,11 +78,16 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
     at = np.minimum(least[:count], least[span - size : span - size + count]) & np.uint64(0xFFFFFF)
-    start = np.flatnonzero(np.diff(at, prepend=np.uint64(0xFFFFFFFF)))
-    return (
-        start, np.diff(start, append=count),
-        grams[at[start].astype(np.int64)].view(np.int64), np.add.reduceat(strings, start).view(np.int64),
-    )
+    inside = np.ones(count, bool)
+    for end in ends.tolist():
+        inside[max(0, end - length + 1) : end] = False
+    change = np.diff(at, prepend=np.uint64(0xFFFFFFFF)) != 0
+    change[1:] |= inside[1:] != inside[:-1]
+    start = np.flatnonzero(change)
+    whole = inside[start]
+    sizes, prints = np.diff(start, append=count)[whole], np.add.reduceat(strings, start)[whole]
+    start = start[whole]
+    return start, sizes, grams[at[start].astype(np.int64)].view(np.int64), prints.view(np.int64)
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -92,19 +100,18 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     order = np.flatnonzero(rises)
     order = order[np.argsort(ranks[order])]
     group = np.cumsum(np.diff(ranks[order], prepend=ranks[order][:1]) != 0)
-    tied = _tied(group)
-    for offset in range(8, depth, 8):
-        if not len(tied):
-            break
-        part = order[tied]
-        key = group[tied] << 32 | ranks[np.minimum(part + offset, n)]
+    bits, offset, tied = max(1, int(ranks.max()).bit_length()), 8, _tied(group)
+    while offset < depth and len(tied):
+        part, key = order[tied], group[tied]
+        # As many of the next words as fit beside the group's number settle ties in one sort.
+        for _ in range(max(1, (63 - int(key[-1]).bit_length()) // bits)):
+            key = key << bits | ranks[np.minimum(part + offset, n)]
+            offset += 8
         sort = np.argsort(key)
         order[tied], key = part[sort], key[sort]
-        new = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
-        again = _tied(new)
-        group[tied] = new
-        tied = tied[again]
-    sorted_bytes = text[order]
+        group[tied] = new = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
+        tied = tied[_tied(new)]
+    bounds = np.searchsorted(text[order].astype(np.int64), np.arange(257))
     falls: list[list[np.ndarray]] = [[] for _ in range(256)]
     falls[text[-1]].append(np.array([n - 1]))
     out = []
@@ -115,8 +122,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
             bucket.append(wave)
             before = wave[wave > 0] - 1
             wave = before[text[before] == byte]
-        low, high = np.searchsorted(sorted_bytes, [byte, byte + 1])
-        bucket = np.concatenate([*bucket, order[low:high]])
+        bucket = np.concatenate([*bucket, order[bounds[byte] : bounds[byte + 1]]])
         if not len(bucket):
             continue
         out.append(bucket)
@@ -191,30 +197,29 @@ def _runs(flags: np.ndarray) -> np.ndarray:
 def _find_anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, held, size = [], [], 0
-            for key, text in zip(batch["text_key"].to_pylist(), batch["text"]):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
+            held, size = [], 0
+            for offset, rows in slices(batch["text"], GROUP_BYTES):
+                texts = batch["text"].slice(offset, rows).to_pylist()
+                data = np.frombuffer(b"".join(texts), np.uint8)
+                bounds = np.cumsum([0, *map(len, texts)])
                 for at in range(0, len(data) - length + 1, CHUNK):
-                    start, *rest = anchors(data[at : at + CHUNK + length - 1], length)
-                    held.append((start + at, *rest))
-                    keys.append((key, len(start)))
+                    start, *rest = anchors(data[at : at + CHUNK + length - 1], bounds[1:] - at, length)
+                    owner = np.searchsorted(bounds, start + at, side="right") - 1
+                    held.append((owner + offset, start + at - bounds[owner], *rest))
                     size += len(start)
                     if size > 100_000:
-                        yield _anchor_rows(keys, held)
-                        keys, held, size = [], [], 0
+                        yield _anchor_rows(batch["text_key"], held)
+                        held, size = [], 0
             if held:
-                yield _anchor_rows(keys, held)
+                yield _anchor_rows(batch["text_key"], held)
 
     return run
 
 
-def _anchor_rows(keys, held) -> pa.RecordBatch:
-    names = ["start", "strings", "anchor", "surroundings"]
-    owner = np.repeat(np.arange(len(keys)), [n for _, n in keys])
+def _anchor_rows(keys: pa.Array, held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    owner, *columns = (pa.array(np.concatenate(x)) for x in zip(*held))
     return pa.RecordBatch.from_arrays(
-        [pa.array([key for key, _ in keys], pa.binary()).take(pa.array(owner)),
-         *(pa.array(np.concatenate(x)) for x in zip(*held))],
-        names=["text_key", *names],
+        [keys.take(owner), *columns], names=["text_key", "start", "strings", "anchor", "surroundings"]
     )
 
 
@@ -247,19 +252,30 @@ def _cut_pieces(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            places, pieces, size = [], [], 0
             for row in range(len(batch)):
-                data, wanted = batch["text"][row].as_buffer().to_pybytes(), batch["wanted"][row].as_py()
-                pieces = [data[x["start"] : x["start"] + x["strings"] + length - 1] for x in wanted]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x["anchor"] for x in wanted], pa.int64()),
-                     pa.array([x["surroundings"] for x in wanted], pa.int64()),
-                     pa.array([x["common"] for x in wanted], pa.bool_()), pa.array(pieces, pa.binary())],
-                    names=["anchor", "surroundings", "common", "piece"],
-                )
+                data = batch["text"][row].as_buffer().to_pybytes()
+                for place in batch["wanted"][row].as_py():
+                    pieces.append(data[place["start"] : place["start"] + place["strings"] + length - 1])
+                    places.append(place)
+                    size += len(pieces[-1])
+                    if size > SLICE_BYTES:
+                        yield _piece_rows(places, pieces)
+                        places, pieces, size = [], [], 0
+            if pieces:
+                yield _piece_rows(places, pieces)
 
     return run
 
 
+def _piece_rows(places: list[dict], pieces: list[bytes]) -> pa.RecordBatch:
+    kinds = {"anchor": pa.int64(), "surroundings": pa.int64(), "common": pa.bool_()}
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array([x[name] for x in places], kind) for name, kind in kinds.items()), pa.array(pieces, pa.binary())],
+        names=[*kinds, "piece"],
+    )
+
+
 def _search_arrays(length: int):
     def run(table: pa.Table) -> pa.Table:
         found = repeated_strings(table["piece"].to_pylist(), length)
