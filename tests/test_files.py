@@ -95,3 +95,24 @@ def test_compaction_replaces_only_experiments_read(spark, scratch):
     rows = {r["experiment"]: r for r in got.collect()}
     assert set(rows) == {"a_b_c", "d_e_f"}
     assert rows["d_e_f"]["ts"] is None and rows["d_e_f"]["latency_s"] is None and rows["d_e_f"]["raw_latency"] == "n/a"
+
+
+def test_log_values_keep_line_breaks(spark, scratch):
+    # A made-up key that holds a line break, quotes and a comma.
+    key = 'count:"Z1",\nsecond line'
+    rows = spark.createDataFrame([("2024-01-01 00:00:00", "hit", key, "0.1")],
+                                 "ts string, event string, request_key string, latency_s string")
+    ml.write_metric_log(rows.withColumn("ts", F.to_timestamp("ts")), f"{scratch}/log")
+    assert [tuple(r) for r in ml.read_log_file(spark, f"{scratch}/log").collect()] == [
+        ("2024-01-01T00:00:00", "hit", key, "0.1")]
+
+
+def test_snapshot_of_an_empty_live_log_replaces_the_old_copy(spark, scratch):
+    store = f"{scratch}/store"
+    spark.createDataFrame(
+        [("a_b_c", "old", "miss", "k", "0.2"), ("other_x_y", "t3", "hit", "k", "0.3")],
+        "experiment string, timestamp string, evento string, key string, t_res string",
+    ).write.partitionBy("experiment").parquet(store)
+    stored, ok = log_jobs.experiment_log_snapshot(spark, store, "a_b_c")
+    assert not ok and stored.count() == 0
+    assert [r["experiment"] for r in spark.read.parquet(store).collect()] == ["other_x_y"]

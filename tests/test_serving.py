@@ -133,3 +133,10 @@ def test_stored_answer_audit_flags_wrong_bodies(spark, mid_dir, scratch):
     got = {(r["query"], r["stored_at"]): r["matches"] for r in sv.stored_answer_audit(spark, folder).collect()}
     expect = {(r[1], r[4]): r[5] for r in rows}
     assert got == expect
+
+
+def test_stored_answer_audit_covers_every_distinct_entry(spark, small_dir):
+    store = spark.read.parquet(f"{small_dir}/stored_results.parquet").distinct()
+    audit = sv.stored_answer_audit(spark, small_dir).collect()
+    assert len(audit) == store.count()
+    assert all(r["matches"] is not None for r in audit)

@@ -8,7 +8,7 @@ collector wrote them. Three hit rates exist and are kept apart on purpose:
 - the sample rate (``outcome_share``): only rows carrying a usable latency.
 
 All statistics are grouped aggregates with map-side partial aggregation; exact quantiles
-use global sort positions (``ordering``) so a dominant experiment is split over many tasks.
+come from a count per distinct latency (``ordering``), so a dominant experiment is split over many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecache.functions import parse_decimal, round_exact, strip_space
-from zonecache.operators.ordering import exact_quantiles, positioned_values, quantiles_at
+from zonecache.operators.ordering import quantiles_at, value_profile
 
 # Name of the collector's live log (its file stem); reports over stored experiments skip it.
 LIVE_LOG = "registro_metricas"
@@ -83,10 +83,9 @@ def event_stats(raw: DataFrame) -> DataFrame:
     return agg.select("experiment", "total", "hits", "misses", "errors", rate.alias("hit_rate"))
 
 
-def _with_group_stats(samples: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach per-group statistics to every sample. The statistics have one row per group;
-    adaptive execution broadcasts them once measured small, so the samples do not shuffle."""
-    return samples.join(stats, keys)
+def _profile_mean() -> F.Column:
+    """Mean of a value profile's values, null without any."""
+    return F.sum(F.col("_v") * F.col("_n")) / F.sum(F.when(F.col("_v").isNotNull(), F.col("_n")))
 
 
 def experiment_summary(raw: DataFrame) -> DataFrame:
@@ -96,27 +95,23 @@ def experiment_summary(raw: DataFrame) -> DataFrame:
     latency is 0; zero latencies stay 0; experiments without HIT or MISS rows are dropped.
     """
     clean = clean_log(raw).where(F.size(F.split("experiment", "_")) >= 3)
-    ev, lat = F.col("event"), F.col("latency_s")
-    counts = clean.groupBy("experiment").agg(
-        F.count_if(ev == "HIT").alias("hits"),
-        F.count_if(ev == "MISS").alias("misses"),
-        F.avg(F.when(ev == "HIT", lat)).alias("avg_hit_time"),
-        F.avg(F.when(ev == "MISS", lat)).alias("avg_miss_time"),
-    ).where((F.col("hits") + F.col("misses")) > 0)
-    p95 = exact_quantiles(clean.where(ev.isin("HIT", "MISS")), ["experiment", "event"], "latency_s", {"p95": 0.95})
-    p95_hit = p95.where(F.col("event") == "HIT").select("experiment", F.col("p95").alias("p95_hit"))
-    p95_miss = p95.where(F.col("event") == "MISS").select("experiment", F.col("p95").alias("p95_miss"))
+    keys = ["experiment", "event"]
+    profile = value_profile(clean.where(F.col("event").isin("HIT", "MISS")), keys, "latency_s")
+    stats = profile.groupBy(*keys).agg(F.sum("_n").alias("rows"), _profile_mean().alias("avg"))
+    stats = stats.join(quantiles_at(profile, keys, {"p95": 0.95}), keys, "left")
+
+    def of(event: str, column: str) -> F.Column:
+        return F.coalesce(F.max(F.when(F.col("event") == event, F.col(column))), F.lit(0))
+
+    summary = stats.groupBy("experiment").agg(
+        of("HIT", "rows").alias("hits"), of("MISS", "rows").alias("misses"),
+        of("HIT", "avg").alias("avg_hit_time"), of("MISS", "avg").alias("avg_miss_time"),
+        of("HIT", "p95").alias("p95_hit"), of("MISS", "p95").alias("p95_miss"),
+    )
     total = F.col("hits") + F.col("misses")
-    return (
-        counts.join(p95_hit, "experiment", "left").join(p95_miss, "experiment", "left")
-        .select(
-            "experiment", *split_experiment(), "hits", "misses", total.alias("total"),
-            (F.col("hits") / total).alias("hit_rate"),
-            F.coalesce("avg_hit_time", F.lit(0.0)).alias("avg_hit_time"),
-            F.coalesce("avg_miss_time", F.lit(0.0)).alias("avg_miss_time"),
-            F.coalesce("p95_hit", F.lit(0.0)).alias("p95_hit"),
-            F.coalesce("p95_miss", F.lit(0.0)).alias("p95_miss"),
-        )
+    return summary.select(
+        "experiment", *split_experiment(), "hits", "misses", total.alias("total"), (F.col("hits") / total).alias("hit_rate"),
+        "avg_hit_time", "avg_miss_time", "p95_hit", "p95_miss",
     )
 
 
@@ -137,30 +132,23 @@ def outcome_share(samples: DataFrame) -> DataFrame:
 def latency_box_stats(samples: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Box-plot statistics per group: quartiles, whiskers within 1.5 IQR, outlier count.
 
-    The samples are positioned (and checkpointed) once; quartiles, whiskers and outliers
-    all read that copy.
+    Everything is computed from one count per distinct latency.
     """
     keys = keys or ["experiment", "event"]
-    pos = positioned_values(samples, keys, "latency_s")
-    q = quantiles_at(pos, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
-    x = F.col("_v")
-    lo_fence = F.col("q1") - F.lit(1.5) * F.col("_iqr")
-    hi_fence = F.col("q3") + F.lit(1.5) * F.col("_iqr")
-    whiskers = _with_group_stats(pos, q, keys).groupBy(*keys).agg(
-        F.min(F.when(x >= lo_fence, x)).alias("_wl"),
-        F.max(F.when(x <= hi_fence, x)).alias("_wh"),
+    profile = value_profile(samples, keys, "latency_s")
+    q = quantiles_at(profile, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    x, reach = F.col("_v"), F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    whiskers = profile.join(q, keys).groupBy(*keys, "n", "q1", "median", "q3").agg(
+        F.min(F.when(x >= F.col("q1") - reach, x)).alias("_low"),
+        F.max(F.when(x <= F.col("q3") + reach, x)).alias("_high"),
     )
-    stats = q.join(whiskers, keys).select(
+    stats = whiskers.select(
         *keys, "n", "q1", "median", "q3",
-        F.least("_wl", "q1").alias("whisker_low"),
-        F.greatest("_wh", "q3").alias("whisker_high"),
+        F.least("_low", "q1").alias("whisker_low"), F.greatest("_high", "q3").alias("whisker_high"),
     )
-    outliers = _with_group_stats(pos, stats.select(*keys, "whisker_low", "whisker_high"), keys).groupBy(*keys).agg(
-        F.count_if((x < F.col("whisker_low")) | (x > F.col("whisker_high"))).alias("outliers"))
-    return stats.join(outliers, keys).select(
-        *keys, F.col("n").cast("long"), "q1", "median", "q3", "whisker_low", "whisker_high",
-        F.col("outliers").cast("long"))
+    outside = (x < F.col("whisker_low")) | (x > F.col("whisker_high"))
+    return profile.join(stats, keys).groupBy(*stats.columns).agg(
+        F.sum(F.when(outside, F.col("_n")).otherwise(0)).alias("outliers"))
 
 
 def latency_by_query_kind(raw: DataFrame) -> DataFrame:
@@ -170,8 +158,9 @@ def latency_by_query_kind(raw: DataFrame) -> DataFrame:
     rows = clean.where(F.col("event").isin("HIT", "MISS") & F.col("latency_s").isNotNull()).select(
         "experiment", F.substring_index("request_key", ":", 1).alias("kind"), "event", "latency_s")
     keys = ["experiment", "kind", "event"]
-    means = rows.groupBy(*keys).agg(F.avg("latency_s").alias("avg_latency_s"))
-    p95 = exact_quantiles(rows, keys, "latency_s", {"p95_latency_s": 0.95})
+    profile = value_profile(rows, keys, "latency_s")
+    means = profile.groupBy(*keys).agg(_profile_mean().alias("avg_latency_s"))
+    p95 = quantiles_at(profile, keys, {"p95_latency_s": 0.95})
     return p95.join(means, keys).select(*keys, F.col("n").cast("long"), "avg_latency_s", "p95_latency_s")
 
 

@@ -56,51 +56,41 @@ def global_positions(df: DataFrame, order: list[Column], partitions: int | None
     return out.drop("_part", "_local", "_offset")
 
 
-def positioned_values(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
-    """Non-null ``value`` of every row with its position in (group, value) order, checkpointed.
+def value_profile(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """How often each value occurs per group, placed in (group, value) order and checkpointed.
 
-    Columns: the group columns, ``_v`` (the value) and ``_pos``.
+    Columns: the group columns, ``_v`` (the value, null included), ``_n`` (its rows) and
+    ``_before`` (rows with a value that sort before it, over all groups). A value that very many
+    rows share is one row here, and everything computed from the profile reads ``df`` no more.
     """
-    v = df.select(*group_cols, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    return global_positions(v, [F.col(c) for c in group_cols] + [F.col("_v")])
-
-
-def quantiles_at(pos: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
-    """Exact quantiles per group from ``positioned_values`` output (see ``exact_quantiles``)."""
-    groups = pos.groupBy(*group_cols).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
-    wanted = groups.select(
-        *group_cols, "n",
-        F.explode(F.array(*[
-            F.struct(F.lit(k).alias("q"), (F.lit(float(p)) * (F.col("n") - 1).cast("double")).alias("h"))
-            for k, p in probs.items()
-        ])).alias("w"),
-        "_start",
-    ).select(
-        *group_cols, "n", F.col("w.q").alias("q"),
-        (F.col("_start") + F.floor("w.h")).cast("long").alias("_lo"),
-        (F.col("_start") + F.ceil("w.h")).cast("long").alias("_hi"),
-        (F.col("w.h") - F.floor("w.h")).alias("_frac"),
-    )
-    vals = pos.select("_pos", "_v")
-    lo = vals.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = vals.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    picked = (
-        wanted.join(lo, "_lo").join(hi, "_hi")
-        .withColumn("_x", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    )
-    return picked.groupBy(*group_cols, "n").agg(
-        *[F.first(F.when(F.col("q") == k, F.col("_x")), ignorenulls=True).alias(k) for k in probs]
-    )
+    counted = df.groupBy(*group_cols, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.withColumn("_valued", F.when(F.col("_v").isNull(), F.lit(0)).otherwise(F.col("_n")))
+    return global_positions(counted, [F.col(c) for c in group_cols] + [F.col("_v")], weight="_valued").drop("_valued")
 
 
-def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
-    """Exact quantiles of ``value`` per group, by linear interpolation between order statistics.
+def quantiles_at(profile: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group of a ``value_profile``, by linear interpolation.
 
     For a group of m non-null values sorted ascending, quantile p is taken at position
     h = p * (m - 1): v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]). Returns one
-    row per group with ``n`` (values counted) and one column per entry of ``probs``. Each
-    order statistic is fetched by an equi-join on its global position, so no group's values
-    are ever gathered in one place.
+    row per group that has values, with ``n`` (values counted) and one column per entry of
+    ``probs``. No group's values are gathered in one place.
     """
-    return quantiles_at(positioned_values(df, group_cols, value), group_cols, probs)
+    valued = profile.where(F.col("_v").isNotNull())
+    groups = valued.groupBy(*group_cols).agg(F.min("_before").alias("_start"), F.sum("_n").alias("n"))
+    first = F.col("_before") - F.col("_start")
+
+    def rank(p: float) -> F.Column:
+        return F.lit(float(p)) * (F.col("n") - 1).cast("double")
+
+    def value_at(position: F.Column) -> F.Column:
+        return F.max(F.when((first <= position) & (position < first + F.col("_n")), F.col("_v")))
+
+    picked = valued.join(groups, group_cols).groupBy(*group_cols, "n").agg(
+        *[value_at(F.floor(rank(p))).alias(f"_lo_{k}") for k, p in probs.items()],
+        *[value_at(F.ceil(rank(p))).alias(f"_hi_{k}") for k, p in probs.items()],
+    )
+    return picked.select(*group_cols, "n", *[
+        (F.col(f"_lo_{k}") + (rank(p) - F.floor(rank(p))) * (F.col(f"_hi_{k}") - F.col(f"_lo_{k}"))).alias(k)
+        for k, p in probs.items()
+    ])

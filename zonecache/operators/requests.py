@@ -87,6 +87,27 @@ def with_request_key(requests: DataFrame) -> DataFrame:
     return requests.withColumn("request_key", request_key())
 
 
+def requests_of_keys(keys: DataFrame) -> DataFrame:
+    """The request that each ``(query, request_key)`` stands for: the key's parameters as columns.
+
+    ``readable`` is false where they do not give the same key again.
+    """
+    q, key = F.col("query"), F.col("request_key")
+    pair = (q == "q4") & key.startswith("compare:density:")
+
+    def part(pattern: str) -> F.Column:
+        return F.nullif(F.regexp_extract(key, pattern, 1), F.lit(""))
+
+    parsed = keys.select(
+        "*",
+        F.when(pair, part("(?s)^compare:density:([^:]*):")).otherwise(part("(?s)^[^:]*:(.*):[a-z]+=[^:]*$")).alias("zone_a"),
+        F.when(pair, F.regexp_extract(key, "(?s)^compare:density:[^:]*:(.*):conf=[^:]*$", 1)).alias("zone_b"),
+        part(":conf=([^:]*)$").try_cast("double").alias("confidence_min"),
+        part(":bins=([^:]*)$").try_cast("int").alias("bins"),
+    )
+    return parsed.withColumn("readable", F.coalesce(request_key() == key, F.lit(False)))
+
+
 def error_breakdown(validated: DataFrame) -> DataFrame:
     """Invalid requests per run and error code, with their share of all the run's requests."""
     counts = validated.groupBy("run_id", "error").agg(F.count(F.lit(1)).alias("n"))

@@ -20,7 +20,7 @@ from zonecache.operators import zones as zq
 from zonecache.plans.request_jobs import label_requests, validated_requests
 from zonecache.plans.zone_queries import load_zoned
 from zonecache.sources.metric_logs import iso_utc
-from zonecache.sources.storage import committed_attempt, read_table, scratch_path
+from zonecache.sources.storage import committed_attempt, freeze, read_table, scratch_path
 
 TTL_SECONDS = 60
 
@@ -84,18 +84,18 @@ def answer_warmup(spark: SparkSession, data_dir: str, output_path: str | None =
 
 
 def stored_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every distinct stored answer against a fresh answer for its run, query and key.
+    """Check every distinct stored answer against a fresh answer for its query and key.
 
-    The stored body is decoded and compared field by field with the answer computed now
-    from the buildings for the first request of that key in the run: counts exactly,
-    rounded areas and densities exactly, buckets as a whole, error bodies by presence.
-    Entries whose key no request of the run asks for are left out. ``matches`` is false
-    for a stale or wrong entry.
+    The stored body is decoded and compared field by field with the answer computed now from
+    the buildings for the request that its key spells out: counts exactly, rounded areas and
+    densities exactly, buckets as a whole, error bodies by presence. ``matches`` is false for
+    a stale or wrong entry and null where the key spells no request.
     """
-    answers = answered_requests(spark, data_dir)
-    fresh = answers.groupBy(*rs.KEY).agg(
-        F.min_by(F.struct(*an.ANSWER_COLUMNS, "error"), F.col("request_id")).alias("fresh"))
     stored = read_table(spark, data_dir, "stored_results").select(*rs.STORE_COLUMNS).distinct()
+    keys = freeze(stored.select("query", "request_key").distinct().withColumn("request_id", F.monotonically_increasing_id()))
+    zoned, zones = load_zoned(spark, data_dir)
+    answers = an.answer_requests(rq.validate_requests(rq.requests_of_keys(keys), zones), zoned, zones)
+    fresh = answers.where("readable").select("query", "request_key", F.struct(*an.ANSWER_COLUMNS, "error").alias("fresh"))
     d = an.decode_response("response")
     f = F.col("fresh")
     q = F.col("query")
@@ -111,7 +111,8 @@ def stored_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(q == "q5", F.coalesce(d["buckets"], F.array().cast(an.BUCKET_TYPE)).eqNullSafe(f["buckets"]))
         .otherwise(F.lit(False))
     )
-    return stored.join(fresh, rs.KEY).select(*rs.KEY, "stored_at", F.coalesce(same, F.lit(False)).alias("matches"))
+    matches = F.when(f.isNotNull(), F.coalesce(same, F.lit(False)))
+    return stored.join(fresh, ["query", "request_key"], "left").select(*rs.KEY, "stored_at", matches.alias("matches"))
 
 
 def _store_as_of(spark: SparkSession, data_dir: str) -> dt.datetime:

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Quote and escape as Python's csv module writes them: '"' doubled inside quoted fields.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
+# Quote and escape as Python's csv module writes them: '"' doubled inside quoted fields, which may
+# hold line breaks. Such a file is read by one task, so written files are kept to a bounded size.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
 # Writing keeps values byte for byte (Spark's writer trims them unless told not to).
 CSV_WRITE_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false", "header": "true"}
+                     "ignoreTrailingWhiteSpace": "false", "header": "true", "maxRecordsPerFile": "1000000"}
 
 
 def file_headers(spark: SparkSession, paths: str | list[str]) -> dict[str, str]:

@@ -71,20 +71,18 @@ def read_log_file(spark: SparkSession, path: str) -> DataFrame:
 def snapshot_log(live: DataFrame, experiment: str, store_path: str) -> bool:
     """Save the live log's rows under ``experiment`` in a log store partitioned by experiment.
 
-    Only that experiment's partition is replaced (dynamic partition overwrite), so a rerun
-    gives the same store and other experiments are untouched. Returns whether the snapshot
-    holds at least one row.
+    Only that experiment's partition is replaced, also by a live log without rows; a rerun
+    gives the same store. Returns whether the snapshot holds at least one row.
     """
-    spark = live.sparkSession
-    rows = live.select(F.lit(experiment).alias("experiment"), *LOG_HEADER)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("experiment").parquet(store_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    stored = spark.read.parquet(store_path).where(F.col("experiment") == experiment)
-    return stored.limit(1).count() > 0
+    path = f"{store_path}/experiment={partition_text(experiment)}"
+    live.select(*LOG_HEADER).write.mode("overwrite").parquet(path)
+    return not live.sparkSession.read.parquet(path).isEmpty()
+
+
+def partition_text(value: str) -> str:
+    """A partition value as Spark spells it in folder names."""
+    special = set("\"#%'*/:=?\\{[]^\x7f")
+    return "".join(f"%{ord(c):02X}" if c in special or c < " " else c for c in value)
 
 
 def compact_logs(raw: DataFrame) -> DataFrame:
@@ -102,13 +100,7 @@ def compact_logs(raw: DataFrame) -> DataFrame:
 
 def write_compacted(compacted: DataFrame, path: str) -> None:
     """Write the typed logs partitioned by experiment, replacing only the experiments read."""
-    spark = compacted.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        compacted.write.mode("overwrite").partitionBy("experiment").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    compacted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("experiment").parquet(path)
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
