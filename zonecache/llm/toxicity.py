@@ -12,6 +12,8 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -101,33 +103,29 @@ def fit(
     if positive in (0, n):
         share = (positive + 0.5) / (n + 1) if n else 0.25
         return ToxicityModel(math.log(share / (1 - share)), {})
-    rows = [{x for word in words for x in features_of(word)} for words in texts]
+    features = cache(features_of)  # one copy of each feature's text, however many rows have it
     counts = (Counter(), Counter())
-    for row, label in zip(rows, labels):
-        counts[label].update(row)
+    for words, label in zip(texts, labels):
+        counts[label].update({x for word in words for x in features(word)})
     names = sorted(
         x for x in counts[0].keys() | counts[1].keys()
         if _evidence(counts[1][x], counts[0][x], positive, n - positive) >= MIN_EVIDENCE
     )
     index = {x: i for i, x in enumerate(names)}
 
-    def pairs(sets):
-        found = [(i, index[x]) for i, row in enumerate(sets) for x in row if x in index]
-        return np.array(found, np.int64).reshape(-1, 2).T
+    def known(words: set[str]) -> set[int]:
+        return {index[x] for word in words for x in features(word) if x in index}
 
-    swapped = [
-        {x for word in other for x in features_of(word)} if other != words else row
-        for words, row in zip(texts, rows)
-        for other in (swap_identities(words, terms),)
-    ]
+    def pairs(sets: list[set[int]]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = [len(row) for row in sets]
+        return np.repeat(np.arange(n), sizes), np.fromiter(chain.from_iterable(sets), np.int64, sum(sizes))
+
+    rows = [known(words) for words in texts]
+    swapped = [known(swap_identities(words, terms)) for words in texts]
     at, feature = pairs(rows)
-    swap_at, swap_feature = (
-        np.concatenate(x) for x in zip(
-            pairs([a - b for a, b in zip(swapped, rows)]), pairs([b - a for a, b in zip(swapped, rows)])
-        )
-    )
-    sign = np.ones(len(swap_at))
-    sign[len(pairs([a - b for a, b in zip(swapped, rows)])[0]):] = -1.0
+    added, gone = (pairs([a - b for a, b in zip(*sides)]) for sides in ((swapped, rows), (rows, swapped)))
+    swap_at, swap_feature = (np.concatenate(x) for x in zip(added, gone))
+    sign = np.repeat([1.0, -1.0], [len(added[0]), len(gone[0])])
     y, width = np.array(labels, float), len(names)
     n_swapped = max(1, len(np.unique(swap_at)))
     weights, bias = np.zeros(width), math.log(positive / (n - positive))
@@ -165,7 +163,9 @@ def train(labelled: DataFrame, max_per_class: int = MAX_TEXTS_PER_CLASS, seed: i
 
     words = map_texts(sample, "text", [StructField("words", ArrayType(StringType()))], make)
     found = words.select("words", "toxic").toArrow()
-    return fit([set(x) for x in found["words"].to_pylist()], found["toxic"].to_pylist())
+    seen: dict[str, str] = {}
+    texts = [{seen.setdefault(word, word) for word in row.as_py()} for row in found["words"]]
+    return fit(texts, found["toxic"].to_pylist())
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, column: str = "text") -> DataFrame:
