@@ -27,7 +27,7 @@ TREES = 20
 #: Hashes that two texts must share from the start of an order, and those that it sorts by.
 MIN_DEPTH, MAX_DEPTH = 4, 8
 #: Texts of a region that are all compared with each other; denser regions go deeper.
-REGION = 8
+REGION = 32
 RANDOM = np.random.default_rng(20)
 BYTE_VALUES = RANDOM.integers(1, 2**63, 256).astype(np.uint64)
 FACTORS = RANDOM.integers(1, 2**31, TREES * MIN_DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
