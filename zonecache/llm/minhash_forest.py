@@ -32,6 +32,8 @@ RANDOM = np.random.default_rng(20)
 BYTE_VALUES = RANDOM.integers(1, 2**63, 256).astype(np.uint64)
 FACTORS = RANDOM.integers(1, 2**31, TREES * MIN_DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = RANDOM.integers(0, 2**32, TREES * MIN_DEPTH).astype(np.uint32)
+#: Bytes of each shingle's hash that are compared: among a million shingles about one pair collides.
+HASH_BYTES = 5
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))
 BASE = 0x9E3779B97F4A7C15
@@ -77,6 +79,18 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(total)
 
 
+def pack_set(shingles: np.ndarray) -> bytes:
+    """The first ``HASH_BYTES`` bytes of every hash, for the journey between tasks."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def unpack_set(packed: bytes | pa.Buffer) -> np.ndarray:
+    data = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    hashes = np.zeros((len(data), 8), np.uint8)
+    hashes[:, :HASH_BYTES] = data
+    return hashes.view(">u8").ravel().astype(np.uint64)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The minimum of every hash function over a set that is not empty."""
     short = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
@@ -191,7 +205,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch["left"], batch["right"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
+                x, y = unpack_set(left.as_buffer()), unpack_set(right.as_buffer())
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -233,7 +247,7 @@ def near_duplicates(
     path = scratch_path(spark, "shingles")
 
     def make():
-        return lambda rows: [[shingle_set(text, width).tobytes() for text in rows]]
+        return lambda rows: [[pack_set(shingle_set(text, width)) for text in rows]]
 
     map_texts(
         texts.join(wanted, "node", "left_semi"), "text", [StructField("shingles", BinaryType())], make
