@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from zonecache.operators import answers as an
 from zonecache.operators import requests as rq
 from zonecache.plans.zone_queries import load_zoned, load_zones
-from zonecache.sources.storage import scratch_path, table_path
+from zonecache.sources.storage import scratch_path
 from zonecache.streaming import expiry_stream as es
 from zonecache.streaming import metrics_stream as ms
 
@@ -48,19 +48,18 @@ def _validated(spark: SparkSession, requests: DataFrame, data_dir: str) -> DataF
 
 
 def _labels(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger, on_batch=None) -> DataFrame:
-    path = table_path(data_dir, "requests")
+    """Labels of all requests read so far, those that may still be preceded by later rows included."""
     stream = ms.read_table_stream(spark, data_dir, "requests", max_files_per_trigger)
-    query = es.start_labels(_validated(spark, stream, data_dir), f"{root}/labels", f"{root}/checkpoint",
-                            TTL_SECONDS, on_batch=on_batch)
+    query = es.start_labels(_validated(spark, stream, data_dir), f"{root}/labels", f"{root}/state",
+                            f"{root}/checkpoint", TTL_SECONDS, on_batch=on_batch)
     query.awaitTermination()
     emitted = ms.read_batches(spark, f"{root}/labels", es.LABEL_COLUMNS)
-    rest = es.drain(_validated(spark, spark.read.parquet(path), data_dir), emitted, TTL_SECONDS)
-    drained_path = f"{root}/labels_drained/at={uuid.uuid4().hex}"
-    rest.write.parquet(drained_path)
-    drained = spark.read.parquet(drained_path)
+    held_path = f"{root}/labels_held/at={uuid.uuid4().hex}"
+    es.waiting_labels(spark, f"{root}/state", TTL_SECONDS).write.parquet(held_path)
+    held = spark.read.schema(es.LABEL_COLUMNS).parquet(held_path)
     if on_batch is not None:
-        on_batch(drained, "drained")
-    return emitted.unionByName(drained)
+        on_batch(held, "held")
+    return emitted.unionByName(held)
 
 
 def ttl_labels_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -7,6 +7,7 @@ overwrites data another run is reading.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -79,3 +80,17 @@ def committed_attempt(spark: SparkSession, path: str) -> str | None:
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
     found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
     return min((file.getPath().getParent().toString() for file in found or []), default=None)
+
+
+def last_batch(spark: SparkSession, pattern: str) -> int | None:
+    """The highest batch number among the files that match ``pattern`` (``.../batch=<id>/...``)."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    numbers = [re.search(r"/batch=(\d+)/", file.getPath().toString()) for file in found or []]
+    return max((int(number[1]) for number in numbers if number), default=None)
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
