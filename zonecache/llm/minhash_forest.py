@@ -103,9 +103,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sign_texts(df: DataFrame, width: int, column: str = "text") -> DataFrame:
-    """Add ``n_shingles``, ``fingerprint`` of the whole set and its ``signature``."""
+    """Add ``n_shingles``, the packed set as ``shingles``, its ``fingerprint`` and its ``signature``."""
     fields = [
         StructField("n_shingles", LongType()),
+        StructField("shingles", BinaryType()),
         StructField("fingerprint", BinaryType()),
         StructField("signature", BinaryType()),
     ]
@@ -115,6 +116,7 @@ def sign_texts(df: DataFrame, width: int, column: str = "text") -> DataFrame:
             sets = [shingle_set(text, width) for text in texts]
             return [
                 [len(x) for x in sets],
+                [pack_set(x) for x in sets],
                 [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets],
                 [signature(x).astype(">u4").tobytes() if len(x) else None for x in sets],
             ]
@@ -227,7 +229,7 @@ def near_duplicates(
     spark = df.sparkSession
     texts = df.select(F.col(key).cast("long").alias("node"), F.col(column).alias("text"))
     path = scratch_path(spark, "signatures")
-    sign_texts(texts, width).select("node", "n_shingles", "fingerprint", "signature").write.parquet(path)
+    sign_texts(texts, width).drop("text").write.parquet(path)
     signed = spark.read.parquet(path)
     usable = signed.where("node is not null and fingerprint is not null")
 
@@ -245,13 +247,7 @@ def near_duplicates(
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     path = scratch_path(spark, "shingles")
-
-    def make():
-        return lambda rows: [[pack_set(shingle_set(text, width)) for text in rows]]
-
-    map_texts(
-        texts.join(wanted, "node", "left_semi"), "text", [StructField("shingles", BinaryType())], make
-    ).select("node", "shingles").write.parquet(path)
+    signed.select("node", "shingles").join(wanted, "node", "left_semi").write.parquet(path)
     sets = spark.read.parquet(path)
 
     # One link per text joins most groups; only pairs that it leaves apart need a look after that.
