@@ -130,6 +130,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash_forest.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicates_among_thousands_from_one_template(spark):
+    template = prose(103, 1)
+    own = [30 if i % 100 else 10 for i in range(4000)]
+    texts = [" ".join([template, *(f"w{i}x{j}" for j in range(n))]) for i, n in enumerate(own)]
+    rows = minhash_forest.near_duplicates(table(spark, texts), width=4).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in rows] == [i if i % 100 else 0 for i in range(4000)]
+
+
 def test_token_files_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 

@@ -5,6 +5,8 @@ forest is one order of the signature's hashes, and sorting all texts by it puts
 side by side. Within a sorted order the depth of a region adapts to its density: texts are
 compared with all others that share the shortest prefix few enough texts share, and always with
 the neighbours of longest common prefix. Candidates are confirmed on the full shingle sets.
+Texts from crowded regions, such as many pages made from one template, then go through an exact
+join of their sets, which finds the links that the neighbours have missed.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
 from zonecache.llm.graph import connected_components
+from zonecache.llm.prefix_join import close_pairs
 from zonecache.llm.texts import map_texts, read_documents
 from zonecache.sources.storage import scratch_path
 
@@ -140,15 +143,17 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def neighbours(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def neighbours(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of candidate pairs among sorted ``places`` (one row of hashes each).
 
     The first column is the tree. A text is paired with the next one when they share
     ``MIN_DEPTH`` hashes, and with all of the shallowest region that holds at most ``REGION``.
+    The third array marks crowded texts: more than ``REGION`` share their first ``MIN_DEPTH``
+    hashes, so they have not been paired with all of them.
     """
     n = len(places)
     if n < 2:
-        return np.zeros(0, int), np.zeros(0, int)
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(n, bool)
     same = places[1:] == places[:-1]
     shared = np.where(same.all(1), places.shape[1], same.argmin(1)) - 1
     near = np.flatnonzero(shared >= MIN_DEPTH)
@@ -164,35 +169,47 @@ def neighbours(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             left.append(at)
             right.append(at + lag)
         open_ &= ~small
-    return np.concatenate(left), np.concatenate(right)
+        if depth == MIN_DEPTH:
+            crowded = open_.copy()
+    return np.concatenate(left), np.concatenate(right), crowded
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs along one stretch of the sorted orders."""
-    width, rest = 1 + 4 * MAX_DEPTH, None
+    """Candidate pairs along one stretch of the sorted orders, and crowded texts without a ``b``.
 
-    def pairs(rows, nodes, sizes):
+    The first and the last region may go on in another stretch, so their texts count as crowded.
+    """
+    width, head, rest, first = 1 + 4 * MAX_DEPTH, 1 + 4 * MIN_DEPTH, None, None
+
+    def pairs(rows, nodes, sizes, last=False):
         places = np.column_stack([rows[:, :1], rows[:, 1:].copy().view(np.uint32)])
-        a, b = neighbours(places)
+        a, b, crowded = neighbours(places)
+        crowded = np.unique(nodes[crowded | last | (rows[:, :head] == first).all(1)])
         fits = 5 * np.minimum(sizes[a], sizes[b]) >= 4 * np.maximum(sizes[a], sizes[b])
         a, b = nodes[a[fits]], nodes[b[fits]]
         found = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([found[:, 0], crowded])),
+             pa.concat_arrays([pa.array(found[:, 1]), pa.nulls(len(crowded), pa.int64())])],
+            names=["a", "b"],
+        )
 
     for batch in batches:
+        if not len(batch):
+            continue
         rows = np.frombuffer(b"".join(batch["place"].to_pylist()), np.uint8).reshape(-1, width)
         now = rows, batch["node"].to_numpy(), batch["n_shingles"].to_numpy()
         if rest:
             now = tuple(np.concatenate(x) for x in zip(rest, now))
+        first = now[0][0, :head] if first is None else first
         # The last region may go on in the next batch; a very dense one goes on from its end.
-        head = 1 + 4 * MIN_DEPTH
         open_ = int((now[0][:, :head] == now[0][-1, :head]).all(1).argmax())
         if len(now[0]) - open_ > 50_000:
-            open_ = len(now[0]) - REGION
+            open_ = len(now[0]) - REGION - 1
         yield pairs(*(x[: open_ + 1] for x in now))
         rest = tuple(x[open_:] for x in now)
     if rest:
-        yield pairs(*rest)
+        yield pairs(*rest, last=True)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -213,6 +230,28 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
+def _link_groups(links: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``links`` and those of ``pairs`` that are similar enough, as far as they join groups.
+
+    One link per text joins most groups; only pairs that it leaves apart need a look after that.
+    """
+    spark = links.sparkSession
+    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    path = scratch_path(spark, "links")
+    links.unionByName(_confirm(first, sets, percent)).write.parquet(path)
+    links = spark.read.parquet(path)
+    groups = connected_components(links)
+    apart = (
+        pairs.join(groups.select(F.col("node").alias("a"), F.col("component").alias("x")), "a", "left")
+        .join(groups.select(F.col("node").alias("b"), F.col("component").alias("y")), "b", "left")
+        .where("coalesce(x, a) != coalesce(y, b)")
+        .select("a", "b")
+    )
+    path = scratch_path(spark, "more-links")
+    _confirm(apart, sets, percent).write.parquet(path)
+    return links.unionByName(spark.read.parquet(path))
+
+
 def near_duplicates(
     df: DataFrame, key: str = "doc_id", column: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -240,10 +279,11 @@ def near_duplicates(
     )
     ordered = orders.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
     path = scratch_path(spark, "candidates")
-    ordered.mapInArrow(_candidates, "a long, b long").where("a != b").distinct().write.parquet(path)
-    pairs = spark.read.parquet(path)
+    ordered.mapInArrow(_candidates, "a long, b long").where("b is null or a != b").distinct().write.parquet(path)
+    found = spark.read.parquet(path)
+    pairs, crowded = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("node"))
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = found.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     path = scratch_path(spark, "shingles")
 
     def make():
@@ -254,21 +294,14 @@ def near_duplicates(
     ).select("node", "shingles").write.parquet(path)
     sets = spark.read.parquet(path)
 
-    # One link per text joins most groups; only pairs that it leaves apart need a look after that.
-    links = copies.select(F.col("first").alias("a"), F.col("node").alias("b"))
-    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    path = scratch_path(spark, "links")
-    links.unionByName(_confirm(first, sets, percent)).write.parquet(path)
-    links = spark.read.parquet(path)
+    copies = copies.select(F.col("first").alias("a"), F.col("node").alias("b"))
+    links = _link_groups(copies, pairs, sets, percent)
     groups = connected_components(links)
-    apart = (
-        pairs.join(groups.select(F.col("node").alias("a"), F.col("component").alias("x")), "a", "left")
-        .join(groups.select(F.col("node").alias("b"), F.col("component").alias("y")), "b", "left")
-        .where("coalesce(x, a) != coalesce(y, b)")
-        .select("a", "b")
-    )
-    more = _confirm(apart, sets, percent)
-    groups = connected_components(links.unionByName(more))
+    path = scratch_path(spark, "crowded-pairs")
+    close_pairs(sets.join(crowded, "node", "left_semi"), groups, percent, unpack_set).write.parquet(path)
+    missed = spark.read.parquet(path)
+    if not missed.isEmpty():
+        groups = connected_components(_link_groups(links, missed, sets, percent))
     out = signed.select("node", "n_shingles").join(groups, "node", "left")
     component = F.coalesce("component", "node")
     return out.select(
