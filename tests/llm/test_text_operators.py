@@ -59,6 +59,12 @@ def test_toxicity_scores_odd_rows(spark):
     assert len(rows) == len(ODD) + 1 and rows[-1]["toxicity"] > 0.5 > rows[0]["toxicity"]
 
 
+def test_toxicity_keeps_the_mix_of_classes_when_it_samples(spark):
+    rows = spark.range(1100).selectExpr("'same words' AS text", "int(id < 100) AS toxic")
+    model = toxicity.train(rows, max_per_class=100)
+    assert model.score("same words") == pytest.approx(100 / 1100, rel=0.02)
+
+
 def test_languages_of_held_out_text(spark):
     ends = {"aa": "ung", "bb": "eau", "cc": "ción"}
     def text(lang, seed):

@@ -149,8 +149,8 @@ def fit(
 def train(labelled: DataFrame, max_per_class: int = MAX_TEXTS_PER_CLASS, seed: int = 7) -> ToxicityModel:
     """Fit a model to rows of ``text`` and ``toxic`` (0 or 1).
 
-    At most about ``max_per_class`` texts of each class are used, drawn at random. Rows with
-    a null text or label are left out.
+    At most about ``max_per_class`` texts of each class are used, drawn at random. The bias is
+    then set back to the mix of classes among all rows. Rows with a null text or label are left out.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("text").isNotNull() & F.col("toxic").isin(0, 1)
@@ -165,7 +165,12 @@ def train(labelled: DataFrame, max_per_class: int = MAX_TEXTS_PER_CLASS, seed: i
     found = words.select("words", "toxic").toArrow()
     seen: dict[str, str] = {}
     texts = [{seen.setdefault(word, word) for word in row.as_py()} for row in found["words"]]
-    return fit(texts, found["toxic"].to_pylist())
+    labels = found["toxic"].to_pylist()
+    model = fit(texts, labels)
+    drawn = Counter(labels)
+    if len(drawn) == 2:
+        model.bias -= math.log(drawn[1] / sizes[1]) - math.log(drawn[0] / sizes[0])
+    return model
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, column: str = "text") -> DataFrame:
