@@ -136,6 +136,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash_forest.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicates_of_different_lengths_below_80_percent(spark):
+    texts = [text for i in range(20) for text in (prose(63, i), f"{prose(63, i)} {prose(22, 100 + i)}")]
+    rows = minhash_forest.near_duplicates(table(spark, texts), width=4, percent=70).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in rows] == [i - i % 2 for i in range(40)]
+
+
 def test_near_duplicates_among_thousands_from_one_template(spark):
     template = prose(103, 1)
     own = [30 if i % 100 else 10 for i in range(4000)]

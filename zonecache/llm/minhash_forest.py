@@ -27,7 +27,8 @@ from zonecache.llm.texts import map_texts, read_documents
 from zonecache.sources.storage import scratch_path
 
 TREES = 20
-#: Hashes that two texts must share from the start of an order, and those that it sorts by.
+#: Hashes that two texts must share from the start of an order, and those that it sorts by. The
+#: first is for 80 per cent and more; less similar texts take more trees of fewer hashes.
 MIN_DEPTH, MAX_DEPTH = 4, 8
 #: Texts of a region that are all compared with each other; denser regions go deeper.
 REGION = 32
@@ -127,14 +128,28 @@ def sign_texts(df: DataFrame, width: int, column: str = "text") -> DataFrame:
     return map_texts(df, column, fields, make)
 
 
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def forest_shape(percent: int) -> tuple[int, int]:
+    """Number of trees, and hashes that two texts must share in one, to find similar texts.
+
+    Of texts with ``percent`` of their union in common, at most one pair in 10,000 shares too few
+    hashes in every tree, down to 11 per cent.
+    """
+    for depth in range(MIN_DEPTH, 1, -1):
+        trees = len(FACTORS) // depth
+        if (1 - (percent / 100) ** depth) ** trees <= 1e-4:
+            return trees, depth
+    return len(FACTORS), 1
+
+
+def _orders(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """One row per text and tree: the tree, then the hashes in its order, as sortable bytes."""
+    trees, depth = forest_shape(percent)
     for batch in batches:
         for start in range(0, len(batch), 2000):
             part = batch.slice(start, 2000)
             hashes = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint8).reshape(len(part), -1, 4)
-            for tree in range(TREES):
-                at = (np.arange(MAX_DEPTH) + tree * MIN_DEPTH) % hashes.shape[1]
+            for tree in range(trees):
+                at = (np.arange(MAX_DEPTH) + tree * depth) % hashes.shape[1]
                 keys = np.full((len(part), 1 + 4 * MAX_DEPTH), tree, np.uint8)
                 keys[:, 1:] = hashes[:, at].reshape(len(part), -1)
                 yield pa.RecordBatch.from_arrays(
@@ -143,12 +158,12 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def neighbours(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def neighbours(places: np.ndarray, least: int = MIN_DEPTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of candidate pairs among sorted ``places`` (one row of hashes each).
 
     The first column is the tree. A text is paired with the next one when they share
-    ``MIN_DEPTH`` hashes, and with all of the shallowest region that holds at most ``REGION``.
-    The third array marks crowded texts: more than ``REGION`` share their first ``MIN_DEPTH``
+    ``least`` hashes, and with all of the shallowest region that holds at most ``REGION``.
+    The third array marks crowded texts: more than ``REGION`` share their first ``least``
     hashes, so they have not been paired with all of them.
     """
     n = len(places)
@@ -156,10 +171,10 @@ def neighbours(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(n, bool)
     same = places[1:] == places[:-1]
     shared = np.where(same.all(1), places.shape[1], same.argmin(1)) - 1
-    near = np.flatnonzero(shared >= MIN_DEPTH)
+    near = np.flatnonzero(shared >= least)
     left, right = [near], [near + 1]
     open_ = np.ones(n, bool)
-    for depth in range(MIN_DEPTH, MAX_DEPTH + 1):
+    for depth in range(least, MAX_DEPTH + 1):
         region = np.concatenate(([0], np.cumsum(shared < depth)))
         small = (np.bincount(region)[region] <= REGION) & open_
         for lag in range(2, min(REGION, n)):
@@ -169,23 +184,24 @@ def neighbours(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             left.append(at)
             right.append(at + lag)
         open_ &= ~small
-        if depth == MIN_DEPTH:
+        if depth == least:
             crowded = open_.copy()
     return np.concatenate(left), np.concatenate(right), crowded
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Candidate pairs along one stretch of the sorted orders, and crowded texts without a ``b``.
 
     The first and the last region may go on in another stretch, so their texts count as crowded.
     """
-    width, head, rest, first = 1 + 4 * MAX_DEPTH, 1 + 4 * MIN_DEPTH, None, None
+    least = forest_shape(percent)[1]
+    width, head, rest, first = 1 + 4 * MAX_DEPTH, 1 + 4 * least, None, None
 
     def pairs(rows, nodes, sizes, last=False):
         places = np.column_stack([rows[:, :1], rows[:, 1:].copy().view(np.uint32)])
-        a, b, crowded = neighbours(places)
+        a, b, crowded = neighbours(places, least)
         crowded = np.unique(nodes[crowded | last | (rows[:, :head] == first).all(1)])
-        fits = 5 * np.minimum(sizes[a], sizes[b]) >= 4 * np.maximum(sizes[a], sizes[b])
+        fits = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
         a, b = nodes[a[fits]], nodes[b[fits]]
         found = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
         return pa.RecordBatch.from_arrays(
@@ -275,11 +291,12 @@ def near_duplicates(
     copies = usable.select("node", "fingerprint").join(classes, "fingerprint").where("node != first")
     singles = usable.join(classes.select(F.col("first").alias("node"), "fingerprint"), ["node", "fingerprint"])
     orders = singles.select("node", "n_shingles", "signature").mapInArrow(
-        _orders, "place binary, node long, n_shingles long"
+        lambda batches: _orders(batches, percent), "place binary, node long, n_shingles long"
     )
     ordered = orders.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
     path = scratch_path(spark, "candidates")
-    ordered.mapInArrow(_candidates, "a long, b long").where("b is null or a != b").distinct().write.parquet(path)
+    found = ordered.mapInArrow(lambda batches: _candidates(batches, percent), "a long, b long")
+    found.where("b is null or a != b").distinct().write.parquet(path)
     found = spark.read.parquet(path)
     pairs, crowded = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("node"))
 
