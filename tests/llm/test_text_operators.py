@@ -189,3 +189,13 @@ def test_token_totals_follow_changes_once(spark, scratch):
     assert {tuple(r) for r in token_totals.token_totals(spark, scratch).collect()} == {("a", "en", "t", 1, 10), (None, "de", "t", 1, 9)}
     counted = token_totals.count_tokens(table(spark, ODD)).where(F.col("text").isNull()).first()
     assert counted["n_tokens"] == 0
+
+
+def test_document_totals_after_changes_equal_a_fresh_count(spark, small_dir, monkeypatch):
+    done, commit = [], token_totals.commit_batch
+    monkeypatch.setattr(token_totals, "commit_batch", lambda *args: done.append(commit(*args)))
+    rows = token_totals.document_token_totals_job(spark, small_dir).collect()
+    counted = token_totals.count_tokens(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    fresh = counted.groupBy(*token_totals.GROUP).agg(F.count("*"), F.sum("n_tokens")).collect()
+    assert {tuple(r) for r in rows} == {tuple(r) for r in fresh}
+    assert done == [True, True, True, False]

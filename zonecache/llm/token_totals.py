@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from zonecache.llm.bytepair import RANK_FILE, TreeCodec, load_ranks
-from zonecache.llm.texts import map_texts, read_documents
+from zonecache.llm.texts import fold, map_texts, read_documents
 from zonecache.sources.storage import scratch_path
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -78,8 +78,24 @@ def token_totals(spark: SparkSession, store: str) -> DataFrame:
 
 
 def document_token_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit all documents as one batch of inserts to a new store and return its totals."""
-    store = scratch_path(spark, "token-totals")
-    documents = read_documents(spark, data_dir).select("text", "source", "lang")
-    commit_batch(store, "first-load", count_tokens(documents).withColumn("change", F.lit("insert")))
+    """Token totals of all documents in a new store, reached by inserts, revisions and deletes.
+
+    Documents enter with a count estimated from their bytes, those of one fold twice. Revisions
+    then set the exact counts, and deletes take the second copies out; they are sent twice, as
+    after a lost reply, and count once.
+    """
+    store, path = scratch_path(spark, "token-totals"), scratch_path(spark, "token-counts")
+    documents = read_documents(spark, data_dir).select(
+        "text", "source", "lang",
+        F.coalesce(F.octet_length("text") / 4, F.lit(0)).cast("long").alias("old_tokens"),
+        F.coalesce(fold("doc_id", 10) == 0, F.lit(False)).alias("twice"),
+    )
+    count_tokens(documents).drop("text").write.parquet(path)
+    exact = spark.read.parquet(path)
+    estimated = exact.withColumn("n_tokens", F.col("old_tokens"))
+    again = exact.where("twice")
+    commit_batch(store, "first-load", estimated.unionByName(again).withColumn("change", F.lit("insert")))
+    commit_batch(store, "exact-counts", exact.withColumn("change", F.lit("revise")))
+    for _ in range(2):
+        commit_batch(store, "second-copies", again.withColumn("change", F.lit("delete")))
     return token_totals(spark, store)
