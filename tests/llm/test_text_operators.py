@@ -87,6 +87,13 @@ def test_reordered_benchmark_passages_leak(spark):
         assert leaks == [[(1, 1.0, 1)], [(1, 1.0, 2)]] + [[]] * (1 + len(ODD))
 
 
+def test_short_and_unspaced_benchmark_items_leak():
+    index = tiling.TileIndex([(1, "Name the capital"), (2, "日本の首都はどこですか"), (3, "capital the name"), (4, "")])
+    assert index.matches("please name the capital now", 0.8) == [(1, 1.0, 1)]
+    assert index.matches("問題：日本の首都はどこですか。", 0.8) == [(2, 1.0, 1)]
+    assert index.matches("name", 0.8) == index.matches(None, 0.8) == []
+
+
 def test_suffix_order_and_prefixes():
     for alphabet in (1, 2, 4, 200):
         text = np.random.default_rng(alphabet).integers(0, alphabet, 400).astype(np.uint8)

@@ -19,7 +19,10 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from zonecache.llm.texts import map_texts, read_documents
 from zonecache.sources.storage import read_table
 
-WORD = re.compile(r"\w+")
+#: Scripts written without spaces: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: A word, or one character of a script without spaces.
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 #: Words in the shortest tile.
 MIN_TILE = 5
 #: Share of an item's words that tiles must cover.
@@ -71,36 +74,48 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, seeds: list[tuple[int, int]
     return tiles
 
 
+def _by_item(leak: tuple[int | None, float, int]) -> tuple[bool, int, float]:
+    return leak[0] is None, leak[0] or 0, leak[1]
+
+
 class TileIndex:
     """Benchmark items as word ids, with the window hashes that tiles can start from."""
 
     def __init__(self, items: list[tuple[int, str | None]], shortest: int = MIN_TILE):
         self.shortest, self.vocabulary = shortest, {}
         self.items, self.starts = [], defaultdict(list)
+        self.short: dict[tuple[str, ...], list[int]] = defaultdict(list)
         for key, text in items:
             words = WORD.findall((text or "").lower())
             if len(words) < shortest:
+                if words:
+                    self.short[tuple(words)].append(key)
                 continue
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint64)
             for at, value in enumerate(rolling(ids, shortest).tolist()):
                 self.starts[value].append((len(self.items), at))
             self.items.append((key, ids))
         self.hashes = np.array(sorted(self.starts), np.uint64)
+        self.short_sizes = {len(words) for words in self.short}
 
     def matches(self, text: str | None, least: float) -> list[tuple[int, float, int]]:
         """(item id, covered share, tiles) of the items that a text leaks."""
         get = self.vocabulary.get
-        ids = np.array([get(word, 0) for word in WORD.findall((text or "").lower())], np.uint64)
+        spoken = WORD.findall((text or "").lower())
+        out = [
+            (key, 1.0, 1) for size in self.short_sizes
+            for words in self.short.keys() & set(zip(*(spoken[i:] for i in range(size)))) for key in self.short[words]
+        ]
+        ids = np.array([get(word, 0) for word in spoken], np.uint64)
         values = rolling(ids, self.shortest)
         if not len(values) or not len(self.hashes):
-            return []
+            return sorted(out, key=_by_item)
         known = self.hashes[np.minimum(np.searchsorted(self.hashes, values), len(self.hashes) - 1)] == values
         seeds = defaultdict(list)
         for at in np.flatnonzero(known).tolist():
             for item, start in self.starts[int(values[at])]:
                 if (self.items[item][1][start : start + self.shortest] == ids[at : at + self.shortest]).all():
                     seeds[item].append((start, at))
-        out = []
         for item, found in seeds.items():
             key, words = self.items[item]
             reach = np.zeros(len(words) + 1, np.int64)
@@ -112,7 +127,7 @@ class TileIndex:
             share = sum(size for _, _, size in tiles) / len(words)
             if share >= least:
                 out.append((key, share, len(tiles)))
-        return sorted(out, key=lambda x: (x[0] is None, x[0], x[1]))
+        return sorted(out, key=_by_item)
 
 
 LEAK = StructType([
@@ -128,8 +143,8 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. It is compared in blocks of about
     ``block_bytes``, so a large one takes more passes but no more memory. Null and empty texts
-    leak nothing, and items of fewer than ``MIN_TILE`` words are never leaked. An existing
-    ``leaks`` column is replaced.
+    leak nothing, and items of fewer than ``MIN_TILE`` words leak where a text has all of them in
+    a row. An existing ``leaks`` column is replaced.
     """
     spark = df.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
