@@ -10,7 +10,7 @@ listed. Shares are whole billionths and all sums are exact.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +24,8 @@ from zonecache.sources.storage import scratch_path
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
+#: Sums that a task holds before it passes them on.
+HELD_TOTALS = 500_000
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:
@@ -40,14 +42,15 @@ def collapse_copies(df: DataFrame) -> DataFrame:
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
-    """``(lang, source, term, documents, n)`` over collapsed texts, copies counted."""
+    """``(lang, source, term, documents, n)`` over collapsed texts, copies counted.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from collections import Counter
+    The rows are dealt by language and term, so that a term's sources lie together.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
         for batch in batches:
             for start, length in slices(batch.column("text")):
-                totals: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
                 for row in batch.slice(start, length).to_pylist():
                     terms = Counter(TERM.findall(row["text"].encode().lower()))
                     for copy in row["copies"]:
@@ -55,17 +58,25 @@ def count_terms(texts: DataFrame) -> DataFrame:
                             total = totals[row["lang"], copy["source"], term]
                             total[0] += copy["n"]
                             total[1] += copy["n"] * n
-                langs, sources, terms = zip(*totals) if totals else ((), (), ())
-                documents, counts = zip(*totals.values()) if totals else ((), ())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs, pa.string()), pa.array(sources, pa.string()),
-                     pa.array(terms, pa.binary()).cast(pa.string()), pa.array(documents, pa.int64()),
-                     pa.array(counts, pa.int64())],
-                    ["lang", "source", "term", "documents", "n"],
-                )
+                if len(totals) > HELD_TOTALS:
+                    yield _batch(totals)
+                    totals.clear()
+        if totals:
+            yield _batch(totals)
 
     counted = texts.mapInArrow(run, "lang string, source string, term string, documents long, n long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
+    return counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("documents").alias("documents"), F.sum("n").alias("n")
+    )
+
+
+def _batch(totals: dict[tuple, list[int]]) -> pa.RecordBatch:
+    langs, sources, terms = zip(*totals)
+    documents, counts = zip(*totals.values())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(langs), pa.array(sources), pa.array(terms).cast(pa.string()), pa.array(documents), pa.array(counts)],
+        ["lang", "source", "term", "documents", "n"],
+    )
 
 
 def _share(count: Column | str, total: str, n_terms: str) -> Column:
@@ -87,14 +98,14 @@ def audit_sources(df: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms:
     are listed in byte order of the item. A source without terms is compared like others, and a language
     without common terms gives distances of 0. An empty table gives no rows. Other columns are not read.
     """
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, "source-terms")
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "common-terms")
     rows = df.select(*(F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in ("lang", "source", "text")))
-    count_terms(collapse_copies(rows)).write.parquet(path)
-    counted = spark.read.parquet(path)
-    common = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"))
-    common = common.where(F.col("documents") >= min_documents).drop("documents")
-    path = scratch_path(spark, "common-terms")
-    counted.drop("documents").join(common, ["lang", "term"]).write.parquet(path)
+    one_term = Window.partitionBy("lang", "term")
+    terms = count_terms(collapse_copies(rows)).select(
+        "lang", "source", "term", "n",
+        F.sum("n").over(one_term).alias("lang_n"), F.sum("documents").over(one_term).alias("documents"),
+    )
+    terms.where(F.col("documents") >= min_documents).drop("documents").write.parquet(path)
     terms = spark.read.parquet(path)
 
     langs = terms.groupBy("lang").agg(F.countDistinct("term").alias("n_terms"), F.sum("n").alias("lang_total"))
