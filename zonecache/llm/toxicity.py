@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
 from zonecache.llm.texts import fold, map_texts, read_documents
-from zonecache.sources.storage import read_table
+from zonecache.sources.storage import read_table, scratch_path
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Words that name groups of people; words of one row can stand for each other.
@@ -146,28 +146,37 @@ def fit(
     return ToxicityModel(float(bias), dict(zip(names, weights.tolist())))
 
 
-def train(labelled: DataFrame, max_per_class: int = MAX_TEXTS_PER_CLASS, seed: int = 7) -> ToxicityModel:
-    """Fit a model to rows of ``text`` and ``toxic`` (0 or 1).
+def draw_sample(labelled: DataFrame, max_per_class: int = MAX_TEXTS_PER_CLASS, seed: int = 7) -> DataFrame:
+    """About ``max_per_class`` rows of each class, with ``class_rows``, the size of the whole class.
 
-    At most about ``max_per_class`` texts of each class are used, drawn at random. The bias is
-    then set back to the mix of classes among all rows. Rows with a null text or label are left out.
+    ``toxic`` is 0 or 1 in what is returned; rows with another value are left out.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
-        F.col("text").isNotNull() & F.col("toxic").isin(0, 1)
-    )
+    rows = labelled.withColumn("toxic", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    sample = rows.sampleBy("toxic", {k: min(1.0, max_per_class / v) for k, v in sizes.items()}, seed)
+    drawn = rows.sampleBy("toxic", {k: min(1.0, max_per_class / v) for k, v in sizes.items()}, seed)
+    return drawn.withColumn("class_rows", F.when(F.col("toxic") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0)))
+
+
+def train(labelled: DataFrame, max_per_class: int = MAX_TEXTS_PER_CLASS) -> ToxicityModel:
+    """Fit a model to rows of ``text`` and ``toxic`` (0 or 1), or to a sample that ``draw_sample`` made.
+
+    At most about ``max_per_class`` texts of each class are used, drawn at random. The bias is
+    then set back to the mix of classes among all rows. Rows with a null text or label are left out, and
+    repeated rows count each time. Without any row every text gets the same low score.
+    """
+    rows = labelled.where("text is not null")
+    sample = rows if "class_rows" in rows.columns else draw_sample(rows, max_per_class)
 
     def make():
         return lambda texts: [[sorted(set(WORD.findall(text.lower()))) for text in texts]]
 
     words = map_texts(sample, "text", [StructField("words", ArrayType(StringType()))], make)
-    found = words.select("words", "toxic").toArrow()
+    found = words.select("words", "toxic", "class_rows").toArrow()
     seen: dict[str, str] = {}
     texts = [{seen.setdefault(word, word) for word in row.as_py()} for row in found["words"]]
     labels = found["toxic"].to_pylist()
     model = fit(texts, labels)
-    drawn = Counter(labels)
+    drawn, sizes = Counter(labels), dict(zip(labels, found["class_rows"].to_pylist()))
     if len(drawn) == 2:
         model.bias -= math.log(drawn[1] / sizes[1]) - math.log(drawn[0] / sizes[0])
     return model
@@ -189,9 +198,16 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, column: str = "text") ->
 
 
 def labelled_documents(spark: SparkSession, data_dir: str, documents: DataFrame) -> DataFrame:
-    """Documents with a toxicity label, without the fifth of ids kept for measuring."""
+    """A sample of the documents with a toxicity label, without the fifth of ids kept for measuring.
+
+    Ids are drawn first. They are few, so they go to the texts and no text moves to be joined.
+    """
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return documents.select("doc_id", "text").where(fold("doc_id", 5) != 0).join(labels, "doc_id")
+    known = documents.where(F.col("text").isNotNull() & (fold("doc_id", 5) != 0)).select("doc_id")
+    path = scratch_path(spark, "labelled-ids")
+    known.join(labels, "doc_id").write.parquet(path)
+    drawn = draw_sample(spark.read.parquet(path)).distinct()
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
 def document_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
