@@ -71,8 +71,8 @@ def test_languages_of_held_out_text(spark):
         return " ".join(w + ends[lang] for w in prose(60, seed).split())
     rows = [(text(lang, i), lang) for lang in ends for i in range(60)]
     net = languages.train(spark.createDataFrame([*rows, (None, "aa"), ("text", None)], "text string, lang string"))
-    names, scores = languages.identify([text(x, 999) for x in ends] + [None, "12 !", ""], net)
-    assert names == [*ends, "und", "und", "und"] and all(0 <= x <= 1 for x in scores)
+    names, scores = languages.identify([text(x, 999) for x in ends] + [None, "12 !", "", "½ ² Ⅷ ①"], net)
+    assert names == [*ends, "und", "und", "und", "und"] and all(0 <= x <= 1 for x in scores)
     assert languages.identify(["text"], None) == (["und"], [0.0])
 
 

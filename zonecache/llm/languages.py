@@ -8,7 +8,6 @@ the highest mean log-probability over them.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,14 +17,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, Str
 
 from zonecache.llm.texts import fold, map_texts, read_documents
 
-LETTER = re.compile(r"[^\W\d_]")
 WINDOW = 192
 WIDTHS = (2, 3, 4, 5)
 EMBEDDING = 6
 FILTERS = 12
-#: Most labelled texts of each language that a network is trained on, and windows of each.
-MAX_TEXTS_PER_LANGUAGE = 1500
-WINDOWS_PER_TEXT = 3
+#: Most labelled texts of each language that a network is trained on.
+MAX_TEXTS_PER_LANGUAGE = 300
 UNKNOWN = "und"
 
 
@@ -139,9 +136,9 @@ def fit(windows: np.ndarray, languages: list[str], epochs: int = 6, batch: int =
 def train(labelled: DataFrame, max_per_language: int = MAX_TEXTS_PER_LANGUAGE, seed: int = 7) -> ByteNetwork | None:
     """Train a network on rows of ``text`` and ``lang``; None if there is nothing to learn from.
 
-    About ``max_per_language`` texts of each language are drawn at random, and from each up to
-    ``WINDOWS_PER_TEXT`` windows spread over its length. Null and letterless texts and null
-    languages are left out.
+    About ``max_per_language`` texts of each language are drawn at random, and the network sees every
+    window of them. Null and letterless texts and null languages are left out; repeated rows count
+    each time.
     """
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
@@ -149,13 +146,8 @@ def train(labelled: DataFrame, max_per_language: int = MAX_TEXTS_PER_LANGUAGE, s
         return None
     sample = rows.sampleBy("lang", {k: min(1.0, max_per_language / v) for k, v in sizes.items()}, seed)
 
-    def cut(text: str) -> list[bytes]:
-        windows = windows_of(text)
-        picks = np.unique(np.linspace(0, len(windows) - 1, WINDOWS_PER_TEXT).astype(int))
-        return [windows[i].tobytes() for i in picks]
-
     def make():
-        return lambda texts: [[cut(text) for text in texts]]
+        return lambda texts: [[[window.tobytes() for window in windows_of(text)] for text in texts]]
 
     cuts = map_texts(sample, "text", [StructField("windows", ArrayType(BinaryType()))], make)
     found = cuts.select("lang", F.explode("windows").alias("window")).toArrow()
@@ -165,7 +157,7 @@ def train(labelled: DataFrame, max_per_language: int = MAX_TEXTS_PER_LANGUAGE, s
 
 def identify(texts: list[str | None], net: ByteNetwork | None) -> tuple[list[str], list[float]]:
     """Language and its probability for each text; ``und`` and 0.0 without letters or a network."""
-    known = [i for i, text in enumerate(texts) if text and net and LETTER.search(text)]
+    known = [i for i, text in enumerate(texts) if text and net and any(map(str.isalpha, text))]
     names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
     if known:
         cuts = [windows_of(texts[i]) for i in known]
@@ -181,8 +173,10 @@ def identify(texts: list[str | None], net: ByteNetwork | None) -> tuple[list[str
 def identify_languages(df: DataFrame, net: ByteNetwork | None, column: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, judged on every byte of each text.
 
-    Texts that are null or hold no letter get ``und`` and 0.0. Only ``column`` enters the
-    prediction; existing columns of the two names are replaced.
+    Texts that are null or hold no letter get ``und`` and 0.0; numerals such as ``½`` are no letters.
+    Of equally likely languages the first by name is given. Repeated rows get the same answer and an
+    empty table gives no rows. Only ``column`` enters the prediction; existing columns of the two
+    names are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(net)
     fields = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]
