@@ -23,6 +23,9 @@ from zonecache.functions import (
 )
 from zonecache.operators.ordering import global_positions
 
+BOUNDS = ["lat_min", "lat_max", "lon_min", "lon_max"]
+# Characters of a plus code that name a square of 0.0025 degrees.
+GRID_CODE_LENGTH = 8
 # Side in degrees of the smallest grid cell; every level above doubles it.
 SMALLEST_CELL = 0.001
 # Exact area sums: decimal arithmetic gives the same total in any order or partitioning.
@@ -42,14 +45,12 @@ def with_zone_area(zones: DataFrame) -> DataFrame:
     )
 
 
-def _zone_extent(zones: DataFrame) -> tuple[Row | None, list[int]]:
-    """Overall bounding box of the zones and the grid levels they use, from one small aggregate."""
-    box = zones.agg(
-        F.min("lat_min").alias("a"), F.max("lat_max").alias("b"),
-        F.min("lon_min").alias("c"), F.max("lon_max").alias("d"),
-        F.sort_array(F.collect_set(_level())).alias("levels"),
-    ).first()
-    return (box if box["a"] is not None else None), list(box["levels"])
+def _level_boxes(zones: DataFrame) -> list[Row]:
+    """Each grid level that zones use with the bounding box of its zones; a few dozen rows at most."""
+    return zones.groupBy(_level().alias("level")).agg(
+        F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
+        F.min("lon_min").alias("lon_min"), F.max("lon_max").alias("lon_max"),
+    ).orderBy("level").collect()
 
 
 def _level() -> Column:
@@ -70,18 +71,8 @@ def _cells(zones: DataFrame, level: str) -> DataFrame:
         "cx", F.explode(F.sequence(_cell("lon_min", level), _cell("lon_max", level))))
 
 
-def _bounding_filter(buildings: DataFrame, box: Row | None) -> DataFrame:
-    """Keep only points inside the zones' overall bounding box.
-
-    The range join's condition is not turned into scan bounds by the optimizer; this
-    literal filter is, so Parquet row groups wholly outside every zone are skipped.
-    """
-    if box is None:
-        return buildings.limit(0)
-    return buildings.where(
-        (F.col("latitude") >= F.lit(box["a"])) & (F.col("latitude") <= F.lit(box["b"]))
-        & (F.col("longitude") >= F.lit(box["c"])) & (F.col("longitude") <= F.lit(box["d"]))
-    )
+def _in_box(box: Row) -> Column:
+    return inside_box(F.col("latitude"), F.col("longitude"), *(F.lit(box[x]) for x in BOUNDS))
 
 
 def assign_zones(buildings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -91,20 +82,62 @@ def assign_zones(buildings: DataFrame, zones: DataFrame) -> DataFrame:
     gives none; repeated building rows stay repeated. The result carries ``zone_id`` and the
     building's columns. Zones and points meet in grid cells, an equi-join followed by the
     exact test. A zone uses cells of about its own size, so a country takes as few as a
-    street. Inverted boxes hold no point.
+    street. A point meets only the levels whose zones' common bounding box holds it, and the box around
+    all of them is a plain filter that lets the scan skip row groups. Inverted boxes hold no point.
     """
-    z = zones.select("zone_id", "lat_min", "lat_max", "lon_min", "lon_max").where(
-        "lat_min <= lat_max and lon_min <= lon_max")
-    box, levels = _zone_extent(z)
-    b = _bounding_filter(buildings, box)
-    cond = inside_box(F.col("latitude"), F.col("longitude"), F.col("lat_min"), F.col("lat_max"),
-                      F.col("lon_min"), F.col("lon_max"))
-    keyed = b.withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
+    z = zones.select("zone_id", *BOUNDS).where("lat_min <= lat_max and lon_min <= lon_max")
+    boxes = _level_boxes(z)
+    if not boxes:
+        return buildings.limit(0).select(F.lit("").alias("zone_id"), *[c for c in buildings.columns if c != "zone_id"])
+    around = Row(**{x: (min if x.endswith("min") else max)(box[x] for box in boxes) for x in BOUNDS})
+    near = buildings.where(_in_box(around))
+    levels = [F.when(_in_box(box), F.lit(box["level"])) for box in boxes]
+    if len(boxes) == 1:
+        keyed = near.withColumn("level", F.lit(boxes[0]["level"]))
+    else:
+        keyed = near.withColumn("level", F.explode(F.array_compact(F.array(*levels))))
     keyed = keyed.withColumn("cy", _cell("latitude", "level")).withColumn("cx", _cell("longitude", "level"))
-    joined = keyed.join(_cells(z.withColumn("level", _level()), "level"), ["level", "cy", "cx"], "inner").where(cond)
+    inside = inside_box(F.col("latitude"), F.col("longitude"), *map(F.col, BOUNDS))
+    joined = keyed.join(_cells(z.withColumn("level", _level()), "level"), ["level", "cy", "cx"]).where(inside)
     return joined.select("zone_id", *[c for c in buildings.columns if c != "zone_id"])
 
 
+def mark_zoned(buildings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``in_zone``: whether a building lies in any zone, all bounds inclusive.
+
+    Every building row stays one row, however many zones hold it: each grid level is one
+    existence join, which looks for a zone in the building's cell and stops at the first.
+    """
+    z = zones.select(*BOUNDS).where("lat_min <= lat_max and lon_min <= lon_max")
+    cells = _cells(z.withColumn("level", _level()), "level")
+    tests = [
+        f"EXISTS (SELECT 1 FROM {{cells}} z WHERE z.level = {box['level']} AND z.cy = floor(b.latitude / {side!r}D)"
+        f" AND z.cx = floor(b.longitude / {side!r}D) AND b.latitude BETWEEN z.lat_min AND z.lat_max"
+        " AND b.longitude BETWEEN z.lon_min AND z.lon_max)"
+        for box in _level_boxes(z) for side in [SMALLEST_CELL * 2.0 ** box["level"]]
+    ]
+    if not tests:
+        return buildings.withColumn("in_zone", F.lit(False))
+    query = f"SELECT b.*, {' OR '.join(tests)} AS in_zone FROM {{buildings}} b"
+    return buildings.sparkSession.sql(query, buildings=buildings, cells=cells)
+
+
+def building_grid(buildings: DataFrame, zones: DataFrame) -> DataFrame:
+    """``(cell, n, outside, built_area)`` per grid cell that holds a building.
+
+    A cell is the first 8 characters of the plus code. ``outside`` counts buildings in no zone and
+    ``built_area`` sums the known footprints, exactly. Repeated rows count each time.
+    """
+    columns = ["full_plus_code", "latitude", "longitude", "area_in_meters"]
+    area = F.sum(F.col("area_in_meters").try_cast(AREA_SUM_TYPE)).cast("double")
+    return mark_zoned(buildings.select(*columns), zones).groupBy(
+        F.substring("full_plus_code", 1, GRID_CODE_LENGTH).alias("cell")
+    ).agg(
+        F.count("*").alias("n"), F.count_if(~F.col("in_zone")).alias("outside"),
+        F.coalesce(area, F.lit(0.0)).alias("built_area"),
+    )
+
+
 def _passes(t) -> F.Column:
     """Confidence reaches threshold ``t``; a missing confidence never passes."""
     c = F.col("confidence")
@@ -359,7 +392,7 @@ def zone_overlap(buildings: DataFrame, zones: DataFrame) -> DataFrame:
     """
     bounds = ["zone_id", "lat_min", "lat_max", "lon_min", "lon_max"]
     z = zones.select(*bounds).where("lat_min <= lat_max and lon_min <= lon_max").withColumn("own", _level())
-    levels = F.array(*[F.lit(n) for n in _zone_extent(z)[1]]).cast("array<int>")
+    levels = F.array(*[F.lit(box["level"]) for box in _level_boxes(z)]).cast("array<int>")
     every = _cells(z.withColumn("level", F.explode(F.filter(levels, lambda n: n >= F.col("own")))), "level")
     a = _cells(z.withColumn("level", F.col("own")), "level").select(
         "level", "cy", "cx", *[F.col(c).alias(f"{c}_a") for c in [*bounds, "own"]])

@@ -9,6 +9,7 @@ from zonecache.functions import round_exact
 from zonecache.operators import envelopes as ev
 from zonecache.operators import metrics as m
 from zonecache.operators import reports as r
+from zonecache.operators.collection import assign_runs, run_spans
 from zonecache.sources import metric_logs as ml
 from zonecache.sources.storage import freeze, read_table, scratch_path
 
@@ -32,6 +33,28 @@ def metric_log_append(spark: SparkSession, data_dir: str, log_path: str | None =
     return ml.read_log_file(spark, path)
 
 
+def experiment_collection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the collector's posts into one metric log per run, and summarize every run.
+
+    A post belongs to the run that started last before it arrived. Under ``output_dir`` (or a fresh
+    scratch folder) the job writes ``logs``, with a CSV log for each run that has posts, ``quarantine``
+    with the invalid posts and ``unassigned`` with valid ones that no run was under way for. The
+    summary leaves out runs without any hit or miss and those not named after their settings.
+    """
+    folder = output_dir or scratch_path(spark, "collection")
+    posts = ev.parsed_posts(read_table(spark, data_dir, "metric_posts"))
+    spans = run_spans(read_table(spark, data_dir, "requests"))
+    # Invalid posts keep their bodies, valid ones are needed as log rows only.
+    posts = posts.withColumn("body", F.when(~F.col("valid"), F.col("body")))
+    parsed = freeze(assign_runs(posts, spans))
+    ev.quarantine_rows(parsed).write.parquet(f"{folder}/quarantine")
+    valid = parsed.where("valid").withColumnRenamed("run_id", "experiment")
+    ev.log_rows(valid.where("experiment is null")).write.parquet(f"{folder}/unassigned")
+    logs = ml.log_text(valid.where("experiment is not null"), "experiment")
+    ml.write_run_logs(logs, f"{folder}/logs")
+    return m.experiment_summary(logs)
+
+
 def experiment_report(spark: SparkSession, raw_logs: DataFrame, output_dir: str, k: int = 5) -> DataFrame:
     """Summarize every experiment log and export the report.
 

@@ -9,8 +9,9 @@ from zonecache.functions import epoch_micros_local, parse_local_time
 from zonecache.operators import requests as rq
 from zonecache.operators.expiry import DEFAULT_TTL_SECONDS, label_expiry
 from zonecache.operators.metrics import clean_log
+from zonecache.operators.store_size import size_curve, store_needs
 from zonecache.plans.zone_queries import load_zones
-from zonecache.sources.storage import read_table
+from zonecache.sources.storage import freeze, read_table
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,18 @@ def ttl_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit_rate_by_run(ttl_outcome_labels(spark, data_dir))
 
 
+def store_size_curve(spark: SparkSession, data_dir: str, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """Per run, the hits that a least-recently-used store keeps at each size, to choose a memory cap.
+
+    ``entries`` is a number of stored results at which the curve rises; hits are those that the lifetime
+    allows. Runs without hits give no rows.
+    """
+    labels = freeze(label_requests(validated_requests(spark, data_dir), ttl_seconds).where("outcome != 'error'").select(
+        "run_id", "query", "request_key", "ts", "request_id", "outcome"))
+    needs = store_needs(labels, ["run_id", "query", "request_key"], F.col("outcome") == "hit", ["ts", "request_id"], ttl_seconds)
+    return size_curve(needs, "run_id", labels.groupBy("run_id").agg(F.count("*").alias("decided")))
+
+
 def eviction_gap(spark: SparkSession, data_dir: str, ttl_seconds: float = DEFAULT_TTL_SECONDS) -> DataFrame:
     """Per experiment log, logged misses that the lifetime alone would have served as hits.
 

@@ -87,6 +87,11 @@ def zone_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return zq.zone_overlap(load_buildings(spark, data_dir), load_zones(spark, data_dir))
 
 
+def building_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings, those outside every zone and built-up area per grid cell, to choose further zones."""
+    return zq.building_grid(load_buildings(spark, data_dir), load_zones(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
 # each zone query returns; the tests compare the Spark jobs with it. Area sums are exact
 # (decimal) on both sides: a floating-point sum depends on the order of the rows, and with
@@ -219,3 +224,13 @@ JOIN zones b ON x.latitude BETWEEN b.lat_min AND b.lat_max AND x.longitude BETWE
 WHERE a.zone_id < b.zone_id
 GROUP BY a.zone_id, b.zone_id
 """
+
+BUILDING_GRID_SQL = """
+SELECT substr(full_plus_code, 1, 8) AS cell, count(*) AS n,
+       count(*) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM zones z WHERE b.latitude BETWEEN z.lat_min AND z.lat_max
+                                 AND b.longitude BETWEEN z.lon_min AND z.lon_max)) AS outside,
+       coalesce(sum(CAST(CASE WHEN isnan(area_in_meters) THEN NULL ELSE area_in_meters END AS DECIMAL(28, 8))), 0)::DOUBLE
+         AS built_area
+FROM buildings b GROUP BY 1
+"""

@@ -48,10 +48,19 @@ def iso_utc(ts: str | F.Column, session_tz: str) -> F.Column:
 def write_metric_log(events: DataFrame, path: str, mode: str = "append") -> None:
     """Append metric events (``ts, event, request_key, latency_s``) to the log at ``path``
     under the four-column header; text values are written unchanged."""
+    log_text(events).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def log_text(events: DataFrame, *more: str) -> DataFrame:
+    """Metric events as the text columns of a log, after the columns named in ``more``."""
     tz = events.sparkSession.conf.get("spark.sql.session.timeZone")
-    rows = events.select(iso_utc("ts", tz).alias("timestamp"), F.col("event").alias("evento"),
+    return events.select(*more, iso_utc("ts", tz).alias("timestamp"), F.col("event").alias("evento"),
                          F.col("request_key").alias("key"), F.col("latency_s").alias("t_res"))
-    rows.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def write_run_logs(rows: DataFrame, store_path: str) -> None:
+    """Write log rows with an ``experiment`` as one CSV log per experiment under ``store_path``."""
+    rows.write.partitionBy("experiment").options(**CSV_WRITE_OPTIONS).csv(store_path)
 
 
 def reset_metric_log(spark: SparkSession, path: str) -> None:
