@@ -62,13 +62,13 @@ def test_density(zoned):
 def test_compare_ties_go_to_zone_b(zoned, spark):
     z, zones, _ = zoned
     triples = spark.createDataFrame([("Z3", "Z5", 0.7), ("Z1", "Z1", 0.0)], "zone_a string, zone_b string, confidence_min double")
-    got = {(r["zone_a"], r["zone_b"]): r["winner"] for r in zq.density_comparison(z, zones, triples).collect()}
+    got = {(r["zone_a"], r["zone_b"]): r["winner"] for r in zq.density_comparison(zq.confidence_profile(z), zones, triples).collect()}
     assert got == {("Z3", "Z5"): "Z5", ("Z1", "Z1"): "Z1"}
 
 
 def test_histogram(zoned):
     z, zones, _ = zoned
-    h = zq.confidence_histogram(z, zones, 5).collect()
+    h = zq.confidence_histogram(zq.confidence_profile(z), zones, 5).collect()
     per = {}
     for r in h:
         per.setdefault(r["zone_id"], {})[r["bucket"]] = r["n"]

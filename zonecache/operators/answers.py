@@ -29,10 +29,11 @@ ERROR_BODIES = {
 }
 
 
-def answer_requests(validated: DataFrame, zoned: DataFrame, zones: DataFrame) -> DataFrame:
+def answer_requests(validated: DataFrame, profile: DataFrame, zones: DataFrame) -> DataFrame:
     """One answer or error per request row.
 
-    ``validated`` comes from ``validate_requests`` (with ``request_key``). Adds ``n``,
+    ``validated`` comes from ``validate_requests`` (with ``request_key``), ``profile`` from
+    ``confidence_profile``, stored since it is read more than once. Adds ``n``,
     ``avg_area``, ``total_area`` (q1-q3 as the zone queries), ``density_km2``,
     ``area_km2`` (q3; q4 puts zone_a's density in ``density_km2``), ``density_b`` and
     ``winner`` (q4) and ``buckets`` (q5, ordered by bucket; empty for a zone without
@@ -45,7 +46,7 @@ def answer_requests(validated: DataFrame, zoned: DataFrame, zones: DataFrame) ->
         .unionByName(ok.where(q == "q4").select(F.col("zone_b").alias("zone_id"), "confidence_min"))
         .distinct()
     )
-    measures = zq.measures_at(zoned, zones, probes).withColumn("_density", zq.density_column())
+    measures = zq.measures_at(profile, zones, probes).withColumn("_density", zq.density_column())
     side_a = measures.select(
         F.col("zone_id").alias("zone_a"), "confidence_min", F.col("n").alias("_n"),
         *zq.area_columns(), F.col("area_km2").alias("_area"), F.col("_density").alias("_da"))
@@ -53,7 +54,7 @@ def answer_requests(validated: DataFrame, zoned: DataFrame, zones: DataFrame) ->
 
     pairs = ok.where(q == "q5").select(F.col("zone_a").alias("zone_id"), "bins").distinct()
     hist = (
-        zq.histograms(zoned, pairs)
+        zq.histograms(profile, pairs)
         .groupBy("zone_id", "bins")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "bucket_min", "bucket_max", "n"))).alias("_buckets"))
         .withColumnRenamed("zone_id", "zone_a")

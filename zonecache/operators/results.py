@@ -69,6 +69,19 @@ def live_results(store: DataFrame, as_of) -> DataFrame:
                       F.col("_best.expires_at").alias("expires_at"), "live_entries")
 
 
+def missing_keys(store: DataFrame, requests: DataFrame, as_of) -> DataFrame:
+    """One request for every run and key asked for by ``as_of`` that has no live entry then.
+
+    ``requests`` are validated ones with a key; failed ones (``invalid_bins``) store nothing. Of
+    several requests of a key the one with the smallest id is given.
+    """
+    t = F.lit(as_of)
+    asked = requests.where((F.col("ts") <= t) & (F.coalesce("error", F.lit("")) != "invalid_bins"))
+    one = asked.join(live_at(store, t).select(*KEY), KEY, "left_anti").groupBy(*KEY).agg(
+        F.min_by(F.struct(*requests.columns), "request_id").alias("request"))
+    return one.select("request.*")
+
+
 def refresh(store: DataFrame, answered: DataFrame, as_of, ttl_seconds: float = 60) -> DataFrame:
     """The store as of ``as_of``: live entries unchanged (once each) plus a new entry for every
     requested key (requests with ts <= as_of) without a live entry and not failed.

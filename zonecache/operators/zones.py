@@ -224,11 +224,12 @@ def zone_density(zoned: DataFrame, zones: DataFrame, confidence_min: float = 0.0
 def confidence_profile(zoned: DataFrame) -> DataFrame:
     """One row per (zone, confidence value): rows, exact area sum, rows with an area.
 
-    Its size is bounded by the number of distinct scores per zone, not by the buildings.
+    Its size is bounded by the number of distinct scores per zone, not by the buildings. A missing
+    confidence is a value of its own, so every zone with a building has a row. All thresholds
+    and histograms are answered from the profile, and buildings are read once.
     """
     return (
-        zoned.where(F.col("confidence").isNotNull())
-        .groupBy("zone_id", "confidence")
+        zoned.groupBy("zone_id", "confidence")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.col("area_in_meters").try_cast(AREA_SUM_TYPE)).alias("area_sum"),
@@ -249,7 +250,7 @@ def threshold_measures(profile: DataFrame, probes: DataFrame) -> DataFrame:
     """
     p = probes.select("zone_id", F.col("confidence_min").cast("double").alias("confidence")).distinct()
     zero_area = F.lit(0).cast(AREA_SUM_TYPE)
-    rows = profile.select("zone_id", "confidence", F.col("rows").cast("long").alias("rows"),
+    rows = profile.where("confidence is not null").select("zone_id", "confidence", F.col("rows").cast("long").alias("rows"),
                           F.coalesce("area_sum", zero_area).cast(AREA_SUM_TYPE).alias("area_sum"),
                           F.col("area_rows").cast("long").alias("area_rows"), F.lit(1).alias("kind"))
     marks = p.select("zone_id", "confidence", F.lit(0).cast("long").alias("rows"), zero_area.alias("area_sum"),
@@ -268,12 +269,12 @@ def threshold_measures(profile: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def threshold_curve(zoned: DataFrame, zones: DataFrame, thresholds: list[float] | None = None) -> DataFrame:
+def threshold_curve(profile: DataFrame, zones: DataFrame, thresholds: list[float] | None = None) -> DataFrame:
     """Count, area statistics and density of every zone at every threshold (default 0.00-0.99)."""
     thresholds = WORKLOAD_THRESHOLDS if thresholds is None else thresholds
     za = with_zone_area(zones)
     probes = za.select("zone_id", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("confidence_min"))
-    m = threshold_measures(confidence_profile(zoned), probes)
+    m = threshold_measures(profile, probes)
     return (
         probes.join(za.select("zone_id", "area_km2"), "zone_id")
         .join(m, ["zone_id", "confidence_min"], "left")
@@ -287,20 +288,17 @@ def threshold_curve(zoned: DataFrame, zones: DataFrame, thresholds: list[float]
     )
 
 
-def histograms(zoned: DataFrame, zone_bins: DataFrame) -> DataFrame:
+def histograms(profile: DataFrame, zone_bins: DataFrame) -> DataFrame:
     """Equal-width confidence histograms on [0, 1] for every requested ``(zone_id, bins)``.
 
     One row per bucket 0..bins-1, empty buckets included, for zones with at least one
     building row; other zones get no rows. Null, NaN and out-of-range scores count nowhere.
     Edges are reported to 2 decimals. ``bins`` must be at least 1.
     """
-    present = zoned.groupBy("zone_id").agg(F.count(F.lit(1)).alias("zone_rows"))
     pairs = (zone_bins.select("zone_id", F.col("bins").cast("int")).where(F.col("bins") >= 1).distinct()
-             .join(present, "zone_id", "left_semi"))
-    countable = (zoned.where(F.col("confidence").between(0.0, 1.0))
-                 .groupBy("zone_id", "confidence").agg(F.count(F.lit(1)).alias("rows")))
+             .join(profile, "zone_id", "left_semi"))
     counted = (
-        countable.join(pairs, "zone_id")
+        profile.where(F.col("confidence").between(0.0, 1.0)).join(pairs, "zone_id")
         .withColumn("bucket", histogram_bucket("confidence", "bins"))
         .groupBy("zone_id", "bins", "bucket").agg(F.sum("rows").alias("n"))
     )
@@ -316,18 +314,18 @@ def histograms(zoned: DataFrame, zone_bins: DataFrame) -> DataFrame:
     )
 
 
-def confidence_histogram(zoned: DataFrame, zones: DataFrame, bins: int = 5) -> DataFrame:
+def confidence_histogram(profile: DataFrame, zones: DataFrame, bins: int = 5) -> DataFrame:
     """Q5: the histogram with ``bins`` buckets of every zone that has buildings."""
     if bins < 1:
         raise ValueError("bins must be at least 1")
-    return histograms(zoned, zones.select("zone_id", F.lit(int(bins)).alias("bins")))
+    return histograms(profile, zones.select("zone_id", F.lit(int(bins)).alias("bins")))
 
 
-def histogram_bin_sweep(zoned: DataFrame, zones: DataFrame, bins_list: list[int] | None = None) -> DataFrame:
+def histogram_bin_sweep(profile: DataFrame, zones: DataFrame, bins_list: list[int] | None = None) -> DataFrame:
     """Histograms of every zone for each bucket count the workload uses."""
     bins_list = WORKLOAD_BINS if bins_list is None else bins_list
     pairs = zones.select("zone_id", F.explode(F.array(*[F.lit(int(b)) for b in bins_list])).alias("bins"))
-    return histograms(zoned, pairs)
+    return histograms(profile, pairs)
 
 
 def compare_densities(measures: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -350,9 +348,9 @@ def compare_densities(measures: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def measures_at(zoned: DataFrame, zones: DataFrame, probes: DataFrame) -> DataFrame:
+def measures_at(profile: DataFrame, zones: DataFrame, probes: DataFrame) -> DataFrame:
     """``zone_id, confidence_min, n, area_sum, area_rows, area_km2`` for every probe (zeros filled)."""
-    m = threshold_measures(confidence_profile(zoned), probes)
+    m = threshold_measures(profile, probes)
     za = with_zone_area(zones).select("zone_id", "area_km2")
     return (
         probes.select("zone_id", F.col("confidence_min").cast("double")).distinct()
@@ -363,7 +361,7 @@ def measures_at(zoned: DataFrame, zones: DataFrame, probes: DataFrame) -> DataFr
     )
 
 
-def density_comparison(zoned: DataFrame, zones: DataFrame, triples: DataFrame) -> DataFrame:
+def density_comparison(profile: DataFrame, zones: DataFrame, triples: DataFrame) -> DataFrame:
     """Q4 for distinct requested ``(zone_a, zone_b, confidence_min)`` triples of known zones."""
     ids = zones.select("zone_id")
     t = (triples.select("zone_a", "zone_b", F.col("confidence_min").cast("double")).distinct()
@@ -371,7 +369,7 @@ def density_comparison(zoned: DataFrame, zones: DataFrame, triples: DataFrame) -
          .join(ids.withColumnRenamed("zone_id", "zone_b"), "zone_b", "left_semi"))
     probes = (t.select(F.col("zone_a").alias("zone_id"), "confidence_min")
               .unionByName(t.select(F.col("zone_b").alias("zone_id"), "confidence_min")))
-    return compare_densities(measures_at(zoned, zones, probes), t)
+    return compare_densities(measures_at(profile, zones, probes), t)
 
 
 def pair_density_matrix(zoned: DataFrame, zones: DataFrame, confidence_min: float = 0.0) -> DataFrame:

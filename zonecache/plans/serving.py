@@ -18,7 +18,7 @@ from zonecache.operators import requests as rq
 from zonecache.operators import results as rs
 from zonecache.operators import zones as zq
 from zonecache.plans.request_jobs import label_requests, validated_requests
-from zonecache.plans.zone_queries import load_zoned
+from zonecache.plans.zone_queries import load_profile
 from zonecache.sources.metric_logs import iso_utc
 from zonecache.sources.storage import committed_attempt, freeze, read_table, scratch_path
 
@@ -27,8 +27,13 @@ TTL_SECONDS = 60
 
 def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request validated, keyed and answered, with its JSON body in ``response``."""
-    zoned, zones = load_zoned(spark, data_dir)
-    answers = an.answer_requests(validated_requests(spark, data_dir), zoned, zones)
+    return with_responses(spark, data_dir, validated_requests(spark, data_dir))
+
+
+def with_responses(spark: SparkSession, data_dir: str, validated: DataFrame) -> DataFrame:
+    """Validated requests with their answers and JSON bodies."""
+    profile, zones = load_profile(spark, data_dir)
+    answers = an.answer_requests(validated, profile, zones)
     return answers.withColumn("response", an.response_json(answers))
 
 
@@ -63,7 +68,7 @@ def answer_warmup(spark: SparkSession, data_dir: str, output_path: str | None =
     those thresholds, and q5 for every zone at each workload bucket count. The answers run
     through the same request-answering plan, on request rows built from the zone table.
     """
-    zoned, zones = load_zoned(spark, data_dir)
+    profile, zones = load_profile(spark, data_dir)
     ids = zones.select(F.col("zone_id"))
     thresholds = F.explode(F.array(*[F.lit(float(t)) for t in zq.WORKLOAD_THRESHOLDS])).alias("confidence_min")
     single = ids.select(F.col("zone_id").alias("zone_a"), thresholds).crossJoin(
@@ -77,7 +82,7 @@ def answer_warmup(spark: SparkSession, data_dir: str, output_path: str | None =
                       F.explode(F.array(*[F.lit(b) for b in zq.WORKLOAD_BINS])).alias("bins"))
     wanted = single.unionByName(pairs).unionByName(hist).withColumn("request_id", F.monotonically_increasing_id())
     validated = rq.validate_requests(rq.with_request_key(wanted), zones)
-    answers = an.answer_requests(validated, zoned, zones)
+    answers = an.answer_requests(validated, profile, zones)
     path = output_path or scratch_path(spark, "warm-store")
     answers.select("query", "request_key", an.response_json(answers).alias("response")).write.parquet(path)
     return spark.read.parquet(path)
@@ -93,8 +98,8 @@ def stored_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = read_table(spark, data_dir, "stored_results").select(*rs.STORE_COLUMNS).distinct()
     keys = freeze(stored.select("query", "request_key").distinct().withColumn("request_id", F.monotonically_increasing_id()))
-    zoned, zones = load_zoned(spark, data_dir)
-    answers = an.answer_requests(rq.validate_requests(rq.requests_of_keys(keys), zones), zoned, zones)
+    profile, zones = load_profile(spark, data_dir)
+    answers = an.answer_requests(rq.validate_requests(rq.requests_of_keys(keys), zones), profile, zones)
     fresh = answers.where("readable").select("query", "request_key", F.struct(*an.ANSWER_COLUMNS, "error").alias("fresh"))
     d = an.decode_response("response")
     f = F.col("fresh")
@@ -145,12 +150,16 @@ def result_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
                    store_root: str | None = None) -> DataFrame:
     """Upsert the store as of ``as_of`` and write it as the snapshot ``as_of=<micros>``.
 
+    Only requested keys without a live entry are answered; if there is none, no building is read.
+
     The snapshot folder is named by ``as_of``: a retry at the same time finds the committed
     snapshot and returns it, and the store that was read is never written to.
     """
     as_of = as_of or _store_as_of(spark, data_dir)
-    answers = answered_requests(spark, data_dir)
-    snapshot = rs.refresh(read_table(spark, data_dir, "stored_results"), answers, as_of, TTL_SECONDS)
+    store = read_table(spark, data_dir, "stored_results")
+    missing = freeze(rs.missing_keys(store, validated_requests(spark, data_dir), as_of))
+    answers = missing.withColumn("response", F.lit("")) if missing.isEmpty() else with_responses(spark, data_dir, missing)
+    snapshot = rs.refresh(store, answers, as_of, TTL_SECONDS)
     micros = int((as_of - dt.datetime(1970, 1, 1, tzinfo=as_of.tzinfo)).total_seconds() * 1_000_000) \
         if as_of.tzinfo else int(as_of.timestamp() * 1_000_000)
     root = store_root or scratch_path(spark, "store")
@@ -171,13 +180,15 @@ def cached_request_serving(spark: SparkSession, data_dir: str, output_root: str
     (``results/``: query, key, JSON body, stored_at, expires_at), and every request appends
     one metric row (``metrics/``: timestamp, evento, key, t_res). Returns the labels.
     """
-    answers = answered_requests(spark, data_dir)
-    labelled = label_requests(answers, TTL_SECONDS)
+    labelled = label_requests(validated_requests(spark, data_dir), TTL_SECONDS)
     root = output_root or scratch_path(spark, "serving")
     labelled.write.parquet(f"{root}/labelled")
     labelled = spark.read.parquet(f"{root}/labelled")
+    # A key's answer is the same whenever it is asked for, so each key is answered once.
     misses = labelled.where(F.col("outcome") == "miss")
-    misses.select(
+    keys = misses.groupBy("query", "request_key").agg(F.min_by(F.struct(*labelled.columns), "request_id").alias("one"))
+    bodies = with_responses(spark, data_dir, keys.select("one.*")).select("query", "request_key", "response")
+    misses.join(bodies, ["query", "request_key"], "left").select(
         "run_id", "query", "request_key", "response", F.col("ts").alias("stored_at"),
         (F.col("ts") + F.make_dt_interval(secs=F.lit(float(TTL_SECONDS)))).alias("expires_at"),
     ).write.partitionBy("run_id").parquet(f"{root}/results")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonecache.operators import answers as an
 from zonecache.operators import requests as rq
-from zonecache.plans.zone_queries import load_zoned, load_zones
+from zonecache.plans.zone_queries import load_profile, load_zones
 from zonecache.sources.storage import scratch_path
 from zonecache.streaming import expiry_stream as es
 from zonecache.streaming import metrics_stream as ms
@@ -73,13 +73,16 @@ def ttl_labels_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
 def request_serving_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Serve streamed requests: label each, answer and store each miss as its batch completes
-    (``results/batch=<id>``), and emit one outcome per request."""
+    (``results/batch=<id>``), and emit one outcome per request.
+
+    The buildings are read once, when the stream starts; all batches are answered from that profile.
+    """
     root = work_dir or scratch_path(spark, "serving-stream")
-    zoned, zones = load_zoned(spark, data_dir)
+    profile, zones = load_profile(spark, data_dir)
 
     def store_misses(batch: DataFrame, batch_id) -> None:
         misses = batch.where(F.col("outcome") == "miss")
-        answers = an.answer_requests(misses, zoned, zones)
+        answers = an.answer_requests(misses, profile, zones)
         answers.select(
             "run_id", "query", "request_key", an.response_json(answers).alias("response"),
             F.col("ts").alias("stored_at"),

@@ -1,7 +1,7 @@
 """Zone query jobs over a data folder holding the ``buildings`` and ``zones`` tables.
 
 Each function takes ``(spark, data_dir)`` plus optional parameters and returns a lazy
-DataFrame; nothing is collected.
+DataFrame. Jobs that answer many thresholds or bucket counts first store a small profile.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecache.operators import zones as zq
 from zonecache.sources.buildings import read_buildings, zone_catalog
-from zonecache.sources.storage import read_table, table_path
+from zonecache.sources.storage import freeze, read_table, table_path
 
 
 def load_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,12 @@ def load_zoned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return zq.assign_zones(load_buildings(spark, data_dir), zones), zones
 
 
+def load_profile(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored confidence profile of the zones, which many answers share, and the zone catalog."""
+    zoned, zones = load_zoned(spark, data_dir)
+    return freeze(zq.confidence_profile(zoned)), zones
+
+
 def zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone catalog with each box's unrounded area in km^2."""
     return zq.with_zone_area(load_zones(spark, data_dir))
@@ -55,27 +61,27 @@ def zone_density(spark: SparkSession, data_dir: str, confidence_min: float = 0.0
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
-    zoned, zones = load_zoned(spark, data_dir)
-    return zq.confidence_histogram(zoned, zones, bins)
+    profile, zones = load_profile(spark, data_dir)
+    return zq.confidence_histogram(profile, zones, bins)
 
 
 def histogram_bin_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    zoned, zones = load_zoned(spark, data_dir)
-    return zq.histogram_bin_sweep(zoned, zones)
+    profile, zones = load_profile(spark, data_dir)
+    return zq.histogram_bin_sweep(profile, zones)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    zoned, zones = load_zoned(spark, data_dir)
-    return zq.threshold_curve(zoned, zones)
+    profile, zones = load_profile(spark, data_dir)
+    return zq.threshold_curve(profile, zones)
 
 
 def density_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q4 for every distinct ordered zone pair and threshold the ``requests`` table asks for."""
-    zoned, zones = load_zoned(spark, data_dir)
+    profile, zones = load_profile(spark, data_dir)
     requests = read_table(spark, data_dir, "requests")
     triples = requests.where(F.col("query") == "q4").select(
         "zone_a", "zone_b", F.coalesce(F.col("confidence_min").cast("double"), F.lit(0.0)).alias("confidence_min"))
-    return zq.density_comparison(zoned, zones, triples)
+    return zq.density_comparison(profile, zones, triples)
 
 
 def pair_density_matrix(spark: SparkSession, data_dir: str, confidence_min: float = 0.0) -> DataFrame:
