@@ -71,7 +71,7 @@ def test_half_a_unit_rounds_by_its_exact_double(spark):
     assert [r["y"] for r in rows] == [round(x, 4) for x in values]
 
 
-def test_large_thresholds_have_no_exponent(spark):
-    values = [1e7, 12345678.5, 0.5, 100.0, 1e15]
+def test_very_small_and_large_thresholds_read_as_python_prints_them(spark):
+    values = [1e7, 12345678.5, 0.5, 100.0, 1e15, 1e16, 1.5e300, 0.0001, 0.000123456789, -0.00025, 5e-05, 1.25e-05, -1e-300]
     rows = spark.createDataFrame([(x,) for x in values], "x double").select(fx.threshold_text("x").alias("y")).collect()
     assert [r["y"] for r in rows] == [repr(x) for x in values]

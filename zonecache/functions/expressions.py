@@ -80,12 +80,15 @@ def round_scaled(c: str | Column, digits: int) -> Column:
 
 
 def threshold_text(c: str | Column) -> Column:
-    """Shortest decimal text of a double that reads back to it, always with a fraction digit."""
+    """Text of a double as Python prints it: 0.7, 0.0001, 5e-05, 10000000.0, 1e+16."""
     value = col_of(c).cast("double")
-    # Spark writes 1.0E7 for ten million; a decimal has no exponent.
-    plain = F.rtrim(value.cast("decimal(38,10)").cast("string"), F.lit("0"))
-    return F.when((F.abs(value) >= 1e7) & (F.abs(value) < 1e16), F.concat(
-        plain, F.when(plain.endswith("."), "0").otherwise(""))).otherwise(value.cast("string"))
+    text, size = value.cast("string"), F.abs(value)
+    # Spark writes an exponent below 0.001 and from ten million on; a decimal has none.
+    plain = F.rtrim(value.cast("decimal(38,21)").cast("string"), F.lit("0"))
+    plain = F.concat(plain, F.when(plain.endswith("."), "0").otherwise(""))
+    digits, power = F.regexp_extract(text, r"^(.*?)(\.0)?E", 1), F.regexp_extract(text, r"E-?(\d+)$", 1)
+    short = F.concat(digits, F.when(size < 1, "e-").otherwise("e+"), F.when(F.length(power) < 2, "0").otherwise(""), power)
+    return F.when(~text.contains("E"), text).when((size >= 1e-4) & (size < 1e16), plain).otherwise(short)
 
 
 def box_area_km2(lat_min: Column, lat_max: Column, lon_min: Column, lon_max: Column) -> Column:
