@@ -92,6 +92,7 @@ def test_short_and_unspaced_benchmark_items_leak():
     assert index.matches("please name the capital now", 0.8) == [(1, 1.0, 1)]
     assert index.matches("問題：日本の首都はどこですか。", 0.8) == [(2, 1.0, 1)]
     assert index.matches("name", 0.8) == index.matches(None, 0.8) == []
+    assert tiling.TileIndex([(1, "Yes")], short_items=False).matches("yes and no", 0.8) == []
 
 
 def test_suffix_order_and_prefixes():
@@ -206,3 +207,15 @@ def test_document_totals_after_changes_equal_a_fresh_count(spark, small_dir, mon
     fresh = counted.groupBy(*token_totals.GROUP).agg(F.count("*"), F.sum("n_tokens")).collect()
     assert {tuple(r) for r in rows} == {tuple(r) for r in fresh}
     assert done == [True, True, True, False]
+
+
+def test_columns_with_clashing_names_pass_through(spark):
+    text = prose(60, 1)
+    names = ["text_key", "span_starts", "span_stops", "more_leaks", "_same", "node", "row", "a"]
+    docs = spark.createDataFrame([(i, f"{text} {prose(i, i)}", *names) for i in range(3)], ["doc_id", "text", *names])
+    benchmark = spark.createDataFrame([(i, prose(9, i)) for i in range(5)], "item_id long, text string")
+    for made in (repeated_passages.remove_repeats(docs), tiling.find_leaks(docs, benchmark, block_bytes=50)):
+        assert [tuple(r) for r in made.select(*names).distinct().collect()] == [tuple(names)] and made.count() == 3
+    assert [tuple(r)[2:] for r in minhash_forest.drop_near_duplicates(docs).collect()] == [tuple(names)]
+    for made in (repeated_passages.remove_repeats, minhash_forest.drop_near_duplicates):
+        assert made(docs.limit(0)).count() == 0

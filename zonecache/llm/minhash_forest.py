@@ -12,6 +12,7 @@ join of their sets, which finds the links that the neighbours have missed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,6 +24,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 
 from zonecache.llm.graph import connected_components
 from zonecache.llm.prefix_join import close_pairs
+from zonecache.llm.sieve import key_sieve
 from zonecache.llm.texts import map_texts, read_documents
 from zonecache.sources.storage import scratch_path
 
@@ -300,14 +302,15 @@ def near_duplicates(
     found = spark.read.parquet(path)
     pairs, crowded = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("node"))
 
-    wanted = found.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    # Only texts with a candidate are needed again. They are hashed where they are read.
+    wanted = key_sieve(found.select(F.col("a").alias("node")).union(pairs.select("b")))
     path = scratch_path(spark, "shingles")
 
     def make():
         return lambda rows: [[pack_set(shingle_set(text, width)) for text in rows]]
 
     map_texts(
-        texts.join(wanted, "node", "left_semi"), "text", [StructField("shingles", BinaryType())], make
+        texts.where(wanted("node")), "text", [StructField("shingles", BinaryType())], make
     ).select("node", "shingles").write.parquet(path)
     sets = spark.read.parquet(path)
 
@@ -327,6 +330,34 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(df: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:
+    """``df`` with only the row with the smallest key of each near-duplicate group.
+
+    Rows that repeat a key, or have none, are not told apart by it: of those with equal texts one
+    stays, with a key if any has one. Null and blank texts all stay. What goes is decided on keys and
+    hashes; then only rows that may go are shuffled.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "gone")
+    near_duplicates(df, key, column).where("not kept").select(key).distinct().write.parquet(path)
+    gone = spark.read.parquet(path)
+    may_go = key_sieve(gone)(key)
+    left = df.where(~may_go).unionByName(df.where(may_go).join(gone, key, "left_anti").select(*df.columns))
+
+    same = f"same-{uuid.uuid4().hex}"
+    digest = F.when(F.col(column).rlike(r"\S"), F.sha2(column, 256)).alias(same)
+    path = scratch_path(spark, "equal-texts")
+    df.select(key, digest).join(gone, key, "left_anti").where(F.col(same).isNotNull()).groupBy(same).count().where(
+        "count > 1").select(same).write.parquet(path)
+    equal = spark.read.parquet(path)
+    if equal.isEmpty():
+        return left
+    left = left.select("*", digest)
+    one = left.join(equal, same, "left_semi").groupBy(same).agg(
+        F.min_by(F.struct(*df.columns), F.struct(F.col(key).isNull(), key)).alias("row")
+    )
+    return left.join(equal, same, "left_anti").select(*df.columns).unionByName(one.select("row.*"))
+
+
 def document_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles."""
     return near_duplicates(read_documents(spark, data_dir), width=4)

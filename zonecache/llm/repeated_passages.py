@@ -13,6 +13,7 @@ directly. One scan over the buckets of first bytes then puts every other suffix
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
+from zonecache.llm.sieve import MOST_BITS, bit_table, is_marked, key_sieve
 from zonecache.llm.texts import SLICE_BYTES, read_documents, slices
-from zonecache.sources.storage import scratch_path
+from zonecache.sources.storage import drop_folder, scratch_path
 
 LENGTH = 200
 #: Different surroundings of one anchor that a suffix array takes in; the strings of more common
@@ -31,8 +33,6 @@ LENGTH = 200
 COMMON = 4096
 #: Bytes of surroundings in one suffix array, on average.
 ARRAY_BYTES = 2 << 20
-#: Size of the sieve that holds back anchors seen once, as a power of two (16 MB).
-SIEVE_BITS = 27
 #: Bytes of a text hashed at once; short texts are hashed together, in groups that fit a core's cache.
 CHUNK, GROUP_BYTES = 4 << 20, 64 << 10
 BYTE_VALUES = np.random.default_rng(2).integers(1, 2**63, 256).astype(np.uint64)
@@ -224,25 +224,18 @@ def _anchor_rows(keys: pa.Array, held: list[tuple[np.ndarray, ...]]) -> pa.Recor
 
 
 def _shared_anchors(places: DataFrame) -> np.ndarray:
-    """A sieve of ``2**SIEVE_BITS`` bits, with the bit of every anchor that occurs twice set.
+    """A sieve with the bit of every anchor that occurs twice set.
 
     Its size is fixed. With more anchors it lets more single ones through, which only costs time.
     """
-    twice = places.groupBy("anchor").count().where("count > 1")
-    words = twice.groupBy(F.shiftrightunsigned("anchor", 70 - SIEVE_BITS).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - SIEVE_BITS}) & 63 as int))")).alias("bits")
-    ).toArrow()
-    sieve = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
-    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return sieve
+    twice = places.groupBy(F.col("anchor").alias("hash")).count().where("count > 1")
+    return bit_table(twice, MOST_BITS)
 
 
 def _pass_shared(sieve: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sieve.value.view(np.uint64)
         for batch in batches:
-            at = batch["anchor"].to_numpy().view(np.uint64) >> np.uint64(64 - SIEVE_BITS)
-            yield batch.filter(pa.array(bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1))
+            yield batch.filter(pa.array(is_marked(sieve.value, batch["anchor"].to_numpy())))
 
     return run
 
@@ -311,13 +304,14 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``texts`` has ``text_key``, equal for equal texts only, and ``text`` as bytes, not null.
     """
     spark = texts.sparkSession
-    path = scratch_path(spark, "anchors")
+    all_path, path = scratch_path(spark, "anchors"), scratch_path(spark, "shared-anchors")
     texts.mapInArrow(
         _find_anchors(length), "text_key binary, start long, strings long, anchor long, surroundings long"
-    ).write.parquet(path)
-    path, found = scratch_path(spark, "shared-anchors"), spark.read.parquet(path)
+    ).write.parquet(all_path)
+    found = spark.read.parquet(all_path)
     sieve = spark.sparkContext.broadcast(_shared_anchors(found))
     found.mapInArrow(_pass_shared(sieve), found.schema).write.parquet(path)
+    drop_folder(spark, all_path)
     places = spark.read.parquet(path)
     path = scratch_path(spark, "surroundings")
     own = places.groupBy("anchor", "surroundings").agg(
@@ -341,8 +335,11 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     by_text = wanted.groupBy("text_key").agg(
         F.collect_list(F.struct("start", "strings", "anchor", "surroundings", "common")).alias("wanted")
     )
-    path = scratch_path(spark, "pieces")
-    texts.join(by_text, "text_key").select("text", "wanted").mapInArrow(
+    path = scratch_path(spark, "wanted-pieces")
+    by_text.write.parquet(path)
+    by_text, path = spark.read.parquet(path), scratch_path(spark, "pieces")
+    named = key_sieve(by_text.select("text_key"))
+    texts.where(named("text_key")).join(by_text, "text_key").select("text", "wanted").mapInArrow(
         _cut_pieces(length), "anchor long, surroundings long, common boolean, piece binary"
     ).write.parquet(path)
     pieces = spark.read.parquet(path).dropDuplicates(["anchor", "surroundings"])
@@ -388,17 +385,17 @@ def _merge_runs(length: int):
     return run
 
 
-def _remove(column: str):
+def _remove(column: str, starts_name: str, stops_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans, kept = [], [], []
-            for text, starts, stops in zip(batch[column], batch["span_starts"], batch["span_stops"]):
+            for text, starts, stops in zip(batch[column], batch[starts_name], batch[stops_name]):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 starts, stops = starts.as_py() or [], stops.as_py() or []
                 removed.append(sum(stops) - sum(starts))
                 spans.append(len(starts))
                 kept.append(b"".join(data[a:b] for a, b in zip([0, *stops], [*starts, len(data)])))
-            columns = [name for name in batch.schema.names if name not in ("span_starts", "span_stops")]
+            columns = [name for name in batch.schema.names if name not in (starts_name, stops_name)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[x] for x in columns), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
                  pa.array(kept, pa.binary())],
@@ -414,24 +411,31 @@ def remove_repeats(df: DataFrame, column: str = "text", length: int = LENGTH) ->
     A byte goes if a string of ``length`` bytes that covers it starts anywhere else too, in this
     text or another one. Strings never run across texts, and all are judged on the input.
     ``n_spans`` counts the maximal removed runs. Null texts count as empty; repeated rows are
-    repeats of each other. Every other column passes through, except ones named like the new.
+    repeats of each other. An empty table gives no rows. Every other column passes through, except
+    ones named like the new.
     """
-    new = ("text_key", "span_starts", "span_stops", "n_removed", "n_spans", "kept_bytes")
-    rows = df.select(*(c for c in df.columns if c.lower() not in new)).withColumn(
-        "text_key", F.unhex(F.md5(F.coalesce(F.col(column).cast("binary"), F.lit(b""))))
+    # Names that no input column has.
+    key, starts, stops = (f"{name}-{uuid.uuid4().hex}" for name in ("key", "starts", "stops"))
+    rows = df.drop(*(c for c in df.columns if c.lower() in ("n_removed", "n_spans", "kept_bytes"))).withColumn(
+        key, F.unhex(F.md5(F.coalesce(F.col(column).cast("binary"), F.lit(b""))))
     )
-    texts = rows.select("text_key", F.col(column).cast("binary").alias("text")).where(F.octet_length("text") >= length)
+    texts = rows.select(F.col(key).alias("text_key"), F.col(column).cast("binary").alias("text")).where(F.octet_length("text") >= length)
     runs = find_repeats(texts, length).groupBy("text_key").agg(
         F.collect_list(F.struct("first", "last")).alias("runs")
     )
-    spans = runs.mapInArrow(
+    path = scratch_path(df.sparkSession, "spans")
+    runs.mapInArrow(
         _merge_runs(length), "text_key binary, span_starts array<long>, span_stops array<long>"
-    )
-    joined = rows.join(spans, "text_key", "left").drop("text_key")
-    schema = joined.drop("span_starts", "span_stops").schema
+    ).write.parquet(path)
+    spans = df.sparkSession.read.parquet(path).toDF(key, starts, stops)
+    # Texts without a span stay where they are; only the others are shuffled to meet theirs.
+    cut = key_sieve(spans.select(key))(key)
+    whole = rows.where(~cut).withColumns({name: F.lit(None).cast("array<long>") for name in (starts, stops)})
+    joined = rows.where(cut).join(spans, key, "left").unionByName(whole).drop(key)
+    schema = joined.drop(starts, stops).schema
     for name, kind in (("n_removed", LongType()), ("n_spans", LongType()), ("kept_bytes", BinaryType())):
         schema = schema.add(StructField(name, kind))
-    return joined.mapInArrow(_remove(column), schema)
+    return joined.mapInArrow(_remove(column, starts, stops), schema)
 
 
 def document_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ tiles cover enough of it, in whatever order the document repeats the passages.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 
 import numpy as np
@@ -81,14 +82,14 @@ def _by_item(leak: tuple[int | None, float, int]) -> tuple[bool, int, float]:
 class TileIndex:
     """Benchmark items as word ids, with the window hashes that tiles can start from."""
 
-    def __init__(self, items: list[tuple[int, str | None]], shortest: int = MIN_TILE):
+    def __init__(self, items: list[tuple[int, str | None]], shortest: int = MIN_TILE, short_items: bool = True):
         self.shortest, self.vocabulary = shortest, {}
         self.items, self.starts = [], defaultdict(list)
         self.short: dict[tuple[str, ...], list[int]] = defaultdict(list)
         for key, text in items:
             words = WORD.findall((text or "").lower())
             if len(words) < shortest:
-                if words:
+                if words and short_items:
                     self.short[tuple(words)].append(key)
                 continue
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint64)
@@ -137,14 +138,15 @@ LEAK = StructType([
 
 def find_leaks(
     df: DataFrame, benchmark: DataFrame, column: str = "text",
-    min_coverage: float = MIN_COVERAGE, block_bytes: int = BLOCK_BYTES,
+    min_coverage: float = MIN_COVERAGE, block_bytes: int = BLOCK_BYTES, short_items: bool = True,
 ) -> DataFrame:
     """Add ``leaks``: the benchmark items each text repeats, with covered share and tile count.
 
     ``benchmark`` has ``item_id`` and ``text``. It is compared in blocks of about
     ``block_bytes``, so a large one takes more passes but no more memory. Null and empty texts
     leak nothing, and items of fewer than ``MIN_TILE`` words leak where a text has all of them in
-    a row. An existing ``leaks`` column is replaced.
+    a row, unless ``short_items`` is false: a word like "Yes" is no sign of a leak by itself. Repeated items count
+    once and repeated rows leak alike. An empty table gives no rows. An existing ``leaks`` column is replaced.
     """
     spark = df.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
@@ -156,13 +158,13 @@ def find_leaks(
         shared = spark.sparkContext.broadcast([tuple(row) for row in part.distinct().collect()])
 
         def make(shared=shared):
-            index = TileIndex(shared.value)
+            index = TileIndex(shared.value, short_items=short_items)
             return lambda texts: [[index.matches(text, min_coverage) for text in texts]]
 
-        name = "leaks" if block == 0 else "more_leaks"
+        name = "leaks" if block == 0 else f"leaks-{uuid.uuid4().hex}"
         df = map_texts(df, column, [StructField(name, ArrayType(LEAK))], make)
         if block:
-            df = df.select(*names, F.concat("leaks", "more_leaks").alias("leaks"))
+            df = df.select(*names, F.concat("leaks", name).alias("leaks"))
     return df
 
 
