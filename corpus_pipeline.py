@@ -26,23 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
-
-    Rows that repeat an id, or have none, are not told apart by it: of those with equal texts
-    one stays, with an id if any has one. Null and blank texts all stay.
-    """
-    groups = minhash_forest.near_duplicates(docs)
-    gone = groups.where("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(
-        *docs.columns, F.when(F.col("text").rlike(r"\S"), F.sha2("text", 256)).alias("_same")
-    )
-    path = scratch_path(spark, "equal-texts")
-    left.where("_same is not null").groupBy("_same").count().where("count > 1").select("_same").write.parquet(path)
-    equal = spark.read.parquet(path)
-    one = left.join(equal, "_same", "left_semi").groupBy("_same").agg(
-        F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row")
-    )
-    return left.join(equal, "_same", "left_anti").select(*docs.columns).unionByName(one.select("row.*"))
+    """The document with the smallest id of each near-duplicate group."""
+    return minhash_forest.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +49,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    leaks = tiling.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that repeat no benchmark item; items of a few words are no reason to drop one."""
+    leaks = tiling.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), short_items=False)
     return leaks.where(F.size("leaks") == 0).select(*docs.columns)
 
 
