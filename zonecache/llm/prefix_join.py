@@ -19,6 +19,8 @@ from zonecache.sources.storage import scratch_path
 
 #: Slots in which shingles are counted; a shared slot changes the order, not the result.
 SLOTS = 1 << 20
+#: Bytes of packed sets that one task counts.
+COUNTED_BYTES = 64 << 20
 #: 64-bit words of a set's bitmap.
 BITMAP_WORDS = 8
 
@@ -38,7 +40,10 @@ def _count_slots(sets: DataFrame, unpack: Callable[[pa.Buffer], np.ndarray]) ->
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
 
-    found = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    # Every task passes on a row per slot that it meets, so small inputs are counted by few tasks.
+    size = sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
+    packed = sets.select("shingles").coalesce(1 + size // COUNTED_BYTES)
+    found = packed.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     table, total = found.toArrow(), np.zeros(SLOTS, np.int64)
     total[table["slot"].to_numpy()] = table["n"].to_numpy()
     return total
