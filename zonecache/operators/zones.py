@@ -47,10 +47,11 @@ def with_zone_area(zones: DataFrame) -> DataFrame:
 
 def _level_boxes(zones: DataFrame) -> list[Row]:
     """Each grid level that zones use with the bounding box of its zones; a few dozen rows at most."""
-    return zones.groupBy(_level().alias("level")).agg(
+    found = zones.groupBy(_level().alias("level")).agg(
         F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
         F.min("lon_min").alias("lon_min"), F.max("lon_max").alias("lon_max"),
-    ).orderBy("level").collect()
+    )
+    return sorted(found.collect())
 
 
 def _level() -> Column:

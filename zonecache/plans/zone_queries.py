@@ -1,7 +1,7 @@
 """Zone query jobs over a data folder holding the ``buildings`` and ``zones`` tables.
 
 Each function takes ``(spark, data_dir)`` plus optional parameters and returns a lazy
-DataFrame. Jobs that answer many thresholds or bucket counts first store a small profile.
+DataFrame. Histogram jobs first store a small profile, since they read it twice.
 """
 
 from __future__ import annotations
@@ -71,17 +71,17 @@ def histogram_bin_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    profile, zones = load_profile(spark, data_dir)
-    return zq.threshold_curve(profile, zones)
+    zoned, zones = load_zoned(spark, data_dir)
+    return zq.threshold_curve(zq.confidence_profile(zoned), zones)
 
 
 def density_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q4 for every distinct ordered zone pair and threshold the ``requests`` table asks for."""
-    profile, zones = load_profile(spark, data_dir)
+    zoned, zones = load_zoned(spark, data_dir)
     requests = read_table(spark, data_dir, "requests")
     triples = requests.where(F.col("query") == "q4").select(
         "zone_a", "zone_b", F.coalesce(F.col("confidence_min").cast("double"), F.lit(0.0)).alias("confidence_min"))
-    return zq.density_comparison(profile, zones, triples)
+    return zq.density_comparison(zq.confidence_profile(zoned), zones, triples)
 
 
 def pair_density_matrix(spark: SparkSession, data_dir: str, confidence_min: float = 0.0) -> DataFrame:
