@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -95,6 +96,44 @@ def test_short_and_unspaced_benchmark_items_leak():
     assert tiling.TileIndex([(1, "Yes")], short_items=False).matches("yes and no", 0.8) == []
 
 
+def longest_runs_one_by_one(item, text, shortest):
+    """Tiles as the definition has them: every start compared with every other, one tile at a time."""
+    item, text, tiles = list(item), list(text), []
+    while True:
+        best = (shortest - 1, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                size = 0
+                while a + size < len(item) and b + size < len(text) and item[a + size] == text[b + size] != 0:
+                    size += 1
+                if size > best[0]:
+                    best = (size, a, b)
+        size, a, b = best
+        if size < shortest:
+            return tiles
+        tiles.append((a, b, size))
+        item[a : a + size] = text[b : b + size] = [0] * size
+
+
+def test_tiles_equal_brute_force():
+    draw = np.random.default_rng(5)
+    for _ in range(150):
+        words = int(draw.integers(1, 5))
+        item = draw.integers(1, words + 1, draw.integers(1, 30)).astype(np.uint64)
+        text = draw.integers(0, words + 1, draw.integers(1, 40)).astype(np.uint64)
+        shortest = int(draw.integers(1, 5))
+        assert tiling.greedy_tiles(item, text, shortest) == longest_runs_one_by_one(item, text, shortest)
+
+
+def test_a_million_equal_words_against_a_repetitive_item():
+    index = tiling.TileIndex([(1, "la " * 60), (2, "la " * 4000), (3, "la " * 30 + "end " * 30)])
+    tracemalloc.start()
+    found = index.matches("la " * 1_000_000, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(1, 1.0, 1), (2, 1.0, 1)] and peak < 500 << 20
+
+
 def test_suffix_order_and_prefixes():
     for alphabet in (1, 2, 4, 200):
         text = np.random.default_rng(alphabet).integers(0, alphabet, 400).astype(np.uint8)

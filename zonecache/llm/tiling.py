@@ -41,40 +41,71 @@ def rolling(ids: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
-def greedy_tiles(item: np.ndarray, text: np.ndarray, seeds: list[tuple[int, int]], shortest: int) -> list[tuple[int, int, int]]:
+def known(values: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which ``values`` are among the sorted ``hashes``."""
+    if not len(hashes):
+        return np.zeros(len(values), bool)
+    return hashes[np.minimum(np.searchsorted(hashes, values), len(hashes) - 1)] == values
+
+
+def greedy_tiles(item: np.ndarray, text: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """(item position, text position, length) of tiles, longest first, earliest among equals.
 
-    ``seeds`` are the positions where the two share ``shortest`` words. Tiles never overlap in
-    either sequence.
+    Word id 0 matches nothing. Tiles never overlap in either sequence. The longest run that both
+    still share is found by halving: where they share a run, they share every part of it. Memory
+    grows with the sum of the lengths, however often the same words repeat.
     """
-    free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
+    both = np.concatenate([item, np.zeros(1, np.uint64), text])
+    free = both > 0
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(both), BASE)))
+    sums = np.append(np.uint64(0), np.cumsum(both * powers[:-1]))
+
+    def windows(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and hashes of the item's free windows, then of the text's that equal one of them."""
+        taken = np.append(0, np.cumsum(~free))
+        starts = np.flatnonzero(taken[size:] == taken[:-size])
+        hashes = (sums[starts + size] - sums[starts]) * powers[len(both) - starts]
+        split = np.searchsorted(starts, len(item))
+        equal = split + np.flatnonzero(known(hashes[split:], np.sort(hashes[:split])))
+        return starts[:split], hashes[:split], starts[equal], hashes[equal]
+
     tiles = []
-    while seeds:
-        found, live, ends = [], [], {}
-        for a, b in sorted(seeds):
-            if not (free_item[a : a + shortest].all() and free_text[b : b + shortest].all()):
+    limit = min(len(item), len(text))
+    while limit >= shortest:
+        low = shortest - 1
+        while low < limit:
+            middle = (low + limit + 1) // 2
+            low, limit = (middle, limit) if len(windows(middle)[2]) else (low, middle - 1)
+        if limit < shortest:
+            break
+        item_starts, item_hashes, text_starts, text_hashes = windows(limit)
+        order = np.argsort(text_hashes, kind="stable")
+        ordered = text_hashes[order]
+        # A place that is taken once stays taken, so each list of places is walked once.
+        places = {
+            value: iter(text_starts[order[np.searchsorted(ordered, value) : np.searchsorted(ordered, value, "right")]])
+            for value in np.unique(text_hashes)
+        }
+        for a, value in zip(item_starts.tolist(), item_hashes):
+            if not free[a : a + limit].all():
                 continue
-            live.append((a, b))
-            if ends.get(a - b, -1) >= a + shortest:
-                continue  # inside a run that an earlier seed has measured
-            end = shortest
-            while (a + end < len(item) and b + end < len(text) and item[a + end] == text[b + end]
-                   and free_item[a + end] and free_text[b + end]):
-                end += 1
-            ends[a - b] = a + end
-            found.append((-end, a, b))
-        marked = 0
-        for size, a, b in sorted(found):
-            if marked and -size < marked:
-                break
-            if free_item[a : a - size].all() and free_text[b : b - size].all():
-                free_item[a : a - size] = free_text[b : b - size] = False
-                tiles.append((a, b, -size))
-                marked = -size
-        seeds = live if marked else []
+            for b in places.get(value, ()):
+                if free[b : b + limit].all() and (both[a : a + limit] == both[b : b + limit]).all():
+                    free[a : a + limit] = free[b : b + limit] = False
+                    tiles.append((a, int(b) - len(item) - 1, limit))
+                    break
+        limit -= 1
     return tiles
 
 
+def covered(starts: np.ndarray, width: int, total: int) -> np.ndarray:
+    """Which of ``total`` positions lie in a window of ``width`` that begins at one of ``starts``."""
+    change = np.zeros(total + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + width, -1)
+    return np.cumsum(change)[:total] > 0
+
+
 def _by_item(leak: tuple[int | None, float, int]) -> tuple[bool, int, float]:
     return leak[0] is None, leak[0] or 0, leak[1]
 
@@ -111,20 +142,20 @@ class TileIndex:
         values = rolling(ids, self.shortest)
         if not len(values) or not len(self.hashes):
             return sorted(out, key=_by_item)
-        known = self.hashes[np.minimum(np.searchsorted(self.hashes, values), len(self.hashes) - 1)] == values
-        seeds = defaultdict(list)
-        for at in np.flatnonzero(known).tolist():
-            for item, start in self.starts[int(values[at])]:
-                if (self.items[item][1][start : start + self.shortest] == ids[at : at + self.shortest]).all():
-                    seeds[item].append((start, at))
-        for item, found in seeds.items():
+        hits = np.flatnonzero(known(values, self.hashes))
+        shared = defaultdict(set)
+        for value in np.unique(values[hits]).tolist():
+            for item, start in self.starts[value]:
+                shared[item].add(start)
+        for item, starts in shared.items():
             key, words = self.items[item]
-            reach = np.zeros(len(words) + 1, np.int64)
-            for start in {a for a, _ in found}:
-                reach[start : start + self.shortest] = 1
-            if reach.sum() < least * len(words):
+            if covered(np.array(list(starts)), self.shortest, len(words)).sum() < least * len(words):
                 continue  # no tiling can cover more than the shared runs do
-            tiles = greedy_tiles(words, ids, found, self.shortest)
+            own = hits[known(values[hits], np.sort(rolling(words, self.shortest)))]
+            near = covered(own, self.shortest, len(ids))
+            # Only the shared runs take part, each with one word that matches nothing after it.
+            kept = near | np.append(False, near[:-1])
+            tiles = greedy_tiles(words, np.where(near, ids, np.uint64(0))[kept], self.shortest)
             share = sum(size for _, _, size in tiles) / len(words)
             if share >= least:
                 out.append((key, share, len(tiles)))
