@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
@@ -85,6 +86,24 @@ def test_expiry_hot_key_long_chain(spark):
     assert got == expected
 
 
+def test_expiry_of_keys_with_gaps_ties_and_missing_times(spark):
+    draw = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    keys = ["a", "b", None, ""]
+    rows = []
+    for i in range(600):
+        # Bursts with repeated seconds, gaps of exactly one lifetime, and long silences.
+        second = draw.choice([0, 60, 120, 5000, 5060]) + draw.choice([0, 0, 1, 30, 59])
+        rows.append((i, draw.choice(keys), base + dt.timedelta(seconds=second), draw.random() < 0.1))
+    schema = "id long, key string, ts timestamp, failed boolean"
+    df = spark.createDataFrame([*rows, (900, "a", None, False), (901, "a", None, False), (902, "new", None, True)], schema)
+    out = label_expiry(df, ["key"], F.unix_micros("ts"), F.col("id"), row_id="id", error=F.col("failed"))
+    expected = brute_force_labels([
+        {"id": i, "group": k, "t": int(t.timestamp() * 1_000_000), "error": f} for i, k, t, f in rows])
+    assert {r["id"]: r["outcome"] for r in out.collect()} == {**expected, 900: "miss", 901: "miss", 902: "error"}
+    assert label_expiry(df.limit(0), ["key"], F.unix_micros("ts"), F.col("id"), row_id="id").count() == 0
+
+
 def test_ttl_hit_rate_counts_match_labels(spark, mid_dir):
     rates = {r["run_id"]: r for r in rj.ttl_hit_rate(spark, mid_dir).collect()}
     labels, _ = duck(mid_dir, "SELECT run_id, count(*) FROM requests GROUP BY run_id")

@@ -12,18 +12,17 @@ Instead:
 1. Rows and one probe per row at ``ts + ttl`` are sorted together once, globally, with
    range partitioning that splits hot keys. The first row at or after each probe is the
    row's successor: the miss that follows if this row is a miss.
-2. The misses of a key are the successor chain from its first row. The chain is followed
-   by pointer jumping: tables of the 2^k-th successor are built by self-joins on unique
-   positions, and the chain is expanded level by level from the top. A key's chain is at
-   most ``span / ttl + 1`` long, so log2 of that many rounds suffice.
+2. A row that comes ``ttl`` or more after the row before it, or is the first of its key, is a
+   miss whatever came before. Such heads cut the requests into runs.
+3. The other misses of a run are the successor chain from its head. The chain is followed by
+   pointer jumping: tables of the 2^k-th successor are built by self-joins on unique positions
+   until no chain is that long, and the chain is expanded level by level from the top.
 
 Every join is on a unique position, so no shuffle is skewed whatever the key distribution.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,55 +32,38 @@ from zonecache.sources.storage import freeze
 DEFAULT_TTL_SECONDS = 60
 
 
-def _same_group(left: str, right: str, group_cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in group_cols:
-        cond = cond & F.col(f"{left}{c}").eqNullSafe(F.col(f"{right}{c}"))
-    return cond
-
-
 def miss_ranks(rows: DataFrame, group_cols: list[str], ttl_seconds: float = DEFAULT_TTL_SECONDS) -> DataFrame:
     """Given ``rows`` with ``_rid`` (unique), group columns, ``_t`` (micros) and ``_ord``
-    (tie-break), return ``_rid`` of every row that is a miss."""
+    (tie-break), return ``_rid`` of every row that is a miss. ``_t`` is never null."""
     ttl_us = int(round(ttl_seconds * 1_000_000))
+    if ttl_us < 1:
+        raise ValueError(f"ttl_seconds must be positive, got {ttl_seconds}")
     data = rows.select("_rid", *group_cols, "_t", "_ord", F.lit(1).alias("_kind"))
-    probes = rows.select("_rid", *group_cols, (F.col("_t") + F.lit(ttl_us)).alias("_t"),
-                         F.lit(None).cast(rows.schema["_ord"].dataType).alias("_ord"), F.lit(0).alias("_kind"))
+    probes = data.withColumns({"_t": F.col("_t") + F.lit(ttl_us), "_kind": F.lit(0)})
     order = [F.col(c) for c in group_cols] + [F.col("_t"), F.col("_kind"), F.col("_ord"), F.col("_rid")]
     placed = global_positions(data.unionByName(probes), order, weight="_kind")
 
-    # Data rows are numbered 0.. in order by the count of data rows before them.
-    nodes = placed.where(F.col("_kind") == 1).select(F.col("_before").alias("_rank"), "_rid", *group_cols, "_t")
-    targets = placed.where(F.col("_kind") == 0).select(F.col("_rid").alias("_src"), F.col("_before").alias("_target"))
-
-    src = nodes.select(F.col("_rid").alias("_src"), F.col("_rank").alias("_from"),
-                       *[F.col(c).alias(f"a_{c}") for c in group_cols])
-    dst = nodes.select(F.col("_rank").alias("_target"), *[F.col(c).alias(f"b_{c}") for c in group_cols])
-    jump = freeze(
-        targets.join(src, "_src").join(dst, "_target", "left")
-        .select(F.col("_from").alias("_rank"),
-                F.when(_same_group("a_", "b_", group_cols), F.col("_target")).alias("_next"))
-    )
-
-    heads = nodes.groupBy(*group_cols).agg(
-        F.min("_rank").alias("_rank"),
-        F.least(F.count(F.lit(1)), F.floor((F.max("_t") - F.min("_t")) / F.lit(ttl_us)) + 1).alias("_chain"),
-    )
-    longest = heads.agg(F.max("_chain")).first()[0] or 0
-    levels = max(0, math.ceil(math.log2(longest))) if longest > 1 else 0
-
-    tables = [jump]
-    for _ in range(1, levels):
-        prev = tables[-1]
-        a = prev.select("_rank", F.col("_next").alias("_mid"))
-        b = prev.select(F.col("_rank").alias("_mid"), F.col("_next").alias("_far"))
-        tables.append(freeze(a.join(b, "_mid", "left").select("_rank", F.col("_far").alias("_next"))))
+    # Rows are numbered by the rows before them. Probes stand in the order of their rows, so a
+    # probe's number among probes is its row's. Before a head stand as many probes as rows:
+    # every earlier entry has expired, and every earlier key has ended.
+    probes_before = F.col("_pos") - F.col("_before")
+    nodes = placed.where(F.col("_kind") == 1).select(
+        F.col("_before").alias("_rank"), "_rid", (probes_before == F.col("_before")).alias("_head"))
+    jumps = placed.where(F.col("_kind") == 0).select(probes_before.alias("_rank"), F.col("_before").alias("_next"))
+    inside = nodes.where(~F.col("_head")).select(F.col("_rank").alias("_next"))
+
+    tables = []
+    table = freeze(jumps.join(inside, "_next").select("_rank", "_next"))
+    while not table.isEmpty():
+        tables.append(table)
+        onward = table.select(F.col("_rank").alias("_next"), F.col("_next").alias("_far"))
+        table = freeze(table.join(onward, "_next").select("_rank", F.col("_far").alias("_next")))
 
     # Each level adds every chain node's 2^k-th successor. One join and an explode per level
     # keeps the plan linear in the number of levels, so only the result is checkpointed.
-    chain = heads.select("_rank")
-    for k in reversed(range(levels)):
-        chain = (chain.join(tables[k], "_rank", "left")
+    chain = nodes.where("_head").select("_rank")
+    for table in reversed(tables):
+        chain = (chain.join(table, "_rank", "left")
                  .select(F.explode(F.array("_rank", "_next")).alias("_rank"))
                  .where(F.col("_rank").isNotNull()))
     return freeze(chain.join(nodes.select("_rank", "_rid"), "_rank").select("_rid"))
@@ -95,7 +77,8 @@ def label_expiry(df: DataFrame, group_cols: list[str], time_micros: Column, orde
     ``group_cols`` name the key (rows of different keys never share entries),
     ``time_micros`` is the request time in microseconds, ``order`` breaks ties between
     equal times, ``row_id`` names a unique column (one is generated when absent) and
-    ``error`` marks failed requests, which store nothing.
+    ``error`` marks failed requests, which store nothing. A request without a time finds no
+    entry and stores none, so it is a miss.
     """
     if row_id is None:
         df = freeze(df.withColumn("_rid", F.monotonically_increasing_id()))
@@ -103,13 +86,13 @@ def label_expiry(df: DataFrame, group_cols: list[str], time_micros: Column, orde
     else:
         rid = row_id
     failed = error if error is not None else F.lit(False)
-    marked = df.withColumn("_failed", F.coalesce(failed, F.lit(False)))
-    rows = marked.where(~F.col("_failed")).select(
+    marked = df.withColumns({"_failed": F.coalesce(failed, F.lit(False)), "_timeless": time_micros.isNull()})
+    rows = marked.where(~F.col("_failed") & ~F.col("_timeless")).select(
         F.col(rid).alias("_rid"), *group_cols, time_micros.alias("_t"), order.alias("_ord"))
     misses = miss_ranks(rows, group_cols, ttl_seconds).withColumn("_miss", F.lit(True))
     labelled = marked.join(misses.withColumnRenamed("_rid", rid), rid, "left").withColumn(
         out,
-        F.when(F.col("_failed"), F.lit("error")).when(F.col("_miss"), F.lit("miss")).otherwise(F.lit("hit")),
+        F.when(F.col("_failed"), F.lit("error")).when(F.col("_miss") | F.col("_timeless"), F.lit("miss")).otherwise(F.lit("hit")),
     )
-    drop = ["_failed", "_miss"] + (["_rid"] if row_id is None else [])
+    drop = ["_failed", "_timeless", "_miss"] + (["_rid"] if row_id is None else [])
     return labelled.drop(*drop)
