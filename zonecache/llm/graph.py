@@ -23,6 +23,14 @@ def _point(edges: DataFrame, keep_larger: bool) -> DataFrame:
     ).where("u != v")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has a single smaller neighbour or none, and no node has both kinds."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("n")).where("n > 1").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edge list ``(a, b)``.
 
@@ -33,17 +41,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     pairs = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    now, before = pairs.where("a is not null and b is not null and a != b").distinct(), None
+    now = pairs.where("a is not null and b is not null and a != b").distinct()
     while True:
         path = scratch_path(spark, "components")
         now.write.parquet(path)
         stars = spark.read.parquet(path)
-        mark = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if mark == before or mark[0] == 0:
+        if _all_stars(stars):
             break
-        before = mark
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _point(both, keep_larger=True).distinct()
-        now = _point(large, keep_larger=False).distinct()
+        now = _point(_point(both, keep_larger=True), keep_larger=False).distinct()
     roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def merge_components(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """``groups``, as ``connected_components`` returns them, after more ``edges`` have joined some.
+
+    Only edges between different groups are followed, with one node for each group. A node
+    without a row in ``groups`` is a group of its own.
+    """
+    spark = groups.sparkSession
+    between = edges.select("a", "b")
+    for end in ("a", "b"):
+        known = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+        between = between.join(known, end, "left")
+    path = scratch_path(spark, "group-links")
+    between.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).where(
+        "a != b").distinct().write.parquet(path)
+    between = spark.read.parquet(path)
+    if between.isEmpty():
+        return groups
+    joined = connected_components(between)
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("target"))
+    merged = groups.join(moved, "component", "left").select("node", F.coalesce("target", "component").alias("component"))
+    path = scratch_path(spark, "groups")
+    merged.unionByName(joined).distinct().write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from zonecache.llm.graph import connected_components
+from zonecache.llm.graph import connected_components, merge_components
 from zonecache.llm.prefix_join import close_pairs
 from zonecache.llm.sieve import key_sieve
 from zonecache.llm.texts import map_texts, read_documents
@@ -248,26 +248,20 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
-def _link_groups(links: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``links`` and those of ``pairs`` that are similar enough, as far as they join groups.
+def _join_groups(groups: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``groups`` after those of ``pairs`` that are similar enough have joined them.
 
     One link per text joins most groups; only pairs that it leaves apart need a look after that.
     """
-    spark = links.sparkSession
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    path = scratch_path(spark, "links")
-    links.unionByName(_confirm(first, sets, percent)).write.parquet(path)
-    links = spark.read.parquet(path)
-    groups = connected_components(links)
+    groups = merge_components(groups, _confirm(first, sets, percent))
     apart = (
         pairs.join(groups.select(F.col("node").alias("a"), F.col("component").alias("x")), "a", "left")
         .join(groups.select(F.col("node").alias("b"), F.col("component").alias("y")), "b", "left")
         .where("coalesce(x, a) != coalesce(y, b)")
         .select("a", "b")
     )
-    path = scratch_path(spark, "more-links")
-    _confirm(apart, sets, percent).write.parquet(path)
-    return links.unionByName(spark.read.parquet(path))
+    return merge_components(groups, _confirm(apart, sets, percent))
 
 
 def near_duplicates(
@@ -315,13 +309,12 @@ def near_duplicates(
     sets = spark.read.parquet(path)
 
     copies = copies.select(F.col("first").alias("a"), F.col("node").alias("b"))
-    links = _link_groups(copies, pairs, sets, percent)
-    groups = connected_components(links)
+    groups = _join_groups(connected_components(copies), pairs, sets, percent)
     path = scratch_path(spark, "crowded-pairs")
     close_pairs(sets.join(crowded, "node", "left_semi"), groups, percent, unpack_set).write.parquet(path)
     missed = spark.read.parquet(path)
     if not missed.isEmpty():
-        groups = connected_components(_link_groups(links, missed, sets, percent))
+        groups = _join_groups(groups, missed, sets, percent)
     out = signed.select("node", "n_shingles").join(groups, "node", "left")
     component = F.coalesce("component", "node")
     return out.select(
