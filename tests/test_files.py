@@ -107,6 +107,24 @@ def test_log_values_keep_line_breaks(spark, scratch):
         ("2024-01-01T00:00:00", "hit", key, "0.1")]
 
 
+def test_large_logs_are_read_by_several_tasks(spark, scratch):
+    # Made-up rows with quoted commas and quotes; one small log also has a line break in a key.
+    lines = "".join(f'2024-01-01T00:00:00,hit,"density:""Z1"",{i}",0.{i}\n' for i in range(20_000))
+    write(f"{scratch}/logs/a_b_c.csv", "timestamp,evento,key,t_res\n" + lines)
+    write(f"{scratch}/logs/d_e_f.csv", 'timestamp,evento,key,t_res\nt,hit,"one\ntwo",1\n\nt,miss,,\n   \n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        rows = ml.read_metric_logs(spark, f"{scratch}/logs").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    large = [r for r in rows if r["experiment"] == "a_b_c"]
+    assert len({r["task"] for r in large}) > 2
+    assert sorted((r["key"], r["t_res"]) for r in large) == sorted((f'density:"Z1",{i}', f"0.{i}") for i in range(20_000))
+    assert [tuple(r)[1:5] for r in rows if r["experiment"] == "d_e_f"] == [
+        ("t", "hit", "one\ntwo", "1"), ("t", "miss", "", ""), ("   ", "", "", "")]
+
+
 def test_snapshot_of_an_empty_live_log_replaces_the_old_copy(spark, scratch):
     store = f"{scratch}/store"
     spark.createDataFrame(

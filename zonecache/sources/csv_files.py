@@ -3,7 +3,7 @@
 Spark's CSV reader takes one header for all files and then binds columns by position,
 which silently misreads a file whose columns come in another order. Here every file's own
 first line is read, files are grouped by their trimmed header, and each group is read with
-its own column order. All values stay text; empty fields stay empty.
+its own column order. Large files are read by several tasks unless quoted values hold line breaks. All values stay text; empty fields stay empty.
 """
 
 from __future__ import annotations
@@ -17,32 +17,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Quote and escape as Python's csv module writes them: '"' doubled inside quoted fields, which may
-# hold line breaks. Such a file is read by one task, so written files are kept to a bounded size.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+# hold line breaks. A file with such breaks is read by one task, so written files are kept to a
+# bounded size; any other file is split among tasks.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 # Writing keeps values byte for byte (Spark's writer trims them unless told not to).
 CSV_WRITE_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                      "ignoreTrailingWhiteSpace": "false", "header": "true", "maxRecordsPerFile": "1000000"}
 
 
-def file_headers(spark: SparkSession, paths: str | list[str]) -> dict[str, str]:
-    """First line of every file under ``paths``: one small row per file.
+def file_layouts(spark: SparkSession, paths: str | list[str]) -> dict[str, tuple[str, bool]]:
+    """First line of every file under ``paths``, and whether each of its lines is a record.
 
-    Rows of one input split arrive in file order, so the first line of a file is the row
-    with the smallest generated id among rows of its first split.
+    A line that leaves a quoted field open holds an odd number of quotes. Lines of white space are
+    records that only the reader of whole files keeps. Every split gives one partial row per file.
+    Rows of one split arrive in file order, so the first line of a file is the row with the
+    smallest generated id in its first split.
     """
-    text = spark.read.text(paths)
-    first = (
-        text.select(
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))
+    in_first = F.col("_metadata.file_block_start") == 0
+    found = (
+        spark.read.text(paths)
+        .select(
             F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value"),
-            F.monotonically_increasing_id().alias("seq"),
+            F.when(in_first, F.monotonically_increasing_id()).alias("seq"),
+            value,
+            ((quotes % 2 == 0) & ~value.rlike(r"^\s+$")).alias("whole"),
         )
-        .where(F.col("block_start") == 0)
         .groupBy("file_path")
-        .agg(F.min_by("value", "seq").alias("header"))
+        .agg(F.min_by("value", "seq").alias("header"), F.min("whole").alias("whole"))
     )
-    return {r["file_path"]: r["header"] for r in first.collect()}
+    return {r["file_path"]: (r["header"], r["whole"]) for r in found.collect()}
 
 
 def split_header(line: str) -> list[str]:
@@ -66,20 +71,20 @@ def read_csv_by_header(
     None when no file is kept.
     """
     required = required or []
-    headers = file_headers(spark, paths)
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path, line in sorted(headers.items()):
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
+    for path, (line, whole) in sorted(file_layouts(spark, paths).items()):
         if keep_file is not None and not keep_file(path):
             continue
         names = tuple(split_header(line or ""))
         if all(r in names for r in required):
-            groups[names].append(path)
+            groups[names, whole].append(path)
 
     parts = []
-    for names, files in sorted(groups.items()):
+    for (names, whole), files in sorted(groups.items()):
         schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
         raw = (
             spark.read.options(**CSV_OPTIONS)
+            .option("multiLine", not whole)
             .option("header", "true")
             .option("enforceSchema", "true")
             .schema(schema)
