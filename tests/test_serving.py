@@ -140,3 +140,37 @@ def test_stored_answer_audit_covers_every_distinct_entry(spark, small_dir):
     audit = sv.stored_answer_audit(spark, small_dir).collect()
     assert len(audit) == store.count()
     assert all(r["matches"] is not None for r in audit)
+
+
+def test_lookup_finds_the_latest_live_entry_whatever_the_lifetimes(spark):
+    rng = np.random.default_rng(5)
+    start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+
+    def at(micros):
+        return start + dt.timedelta(microseconds=int(micros))
+
+    # A made-up store: short and long lives within each other, ends that meet requests exactly, equal write times.
+    entries = [(k, f"{i % 7}", s, s + life) for i, (k, s, life) in enumerate(zip(
+        rng.choice(["a", "b"], 300), rng.integers(0, 400, 300), rng.choice([0, 1, 2, 3, 8, 60, 64, 200], 300)))]
+    asked = [(i, k, t) for i, (k, t) in enumerate(zip(rng.choice(["a", "b", "c"], 500), rng.integers(-5, 700, 500)))]
+    store = spark.createDataFrame([("r", "q1", str(k), body, at(s), at(e)) for k, body, s, e in entries * 2],
+                                  "run_id string, query string, request_key string, response string, stored_at timestamp, expires_at timestamp")
+    requests = spark.createDataFrame([(i, "r", "q1", str(k), at(t)) for i, k, t in asked],
+                                     "request_id long, run_id string, query string, request_key string, ts timestamp")
+    live = {i: max(((s, body) for key, body, s, e in entries if key == k and s <= t < e), default=None) for i, k, t in asked}
+    expected = {i: (best is not None, best and best[1], best and at(best[0]).replace(tzinfo=None)) for i, best in live.items()}
+    got = {r["request_id"]: (r["hit"], r["response"], r["stored_at"]) for r in rs.lookup_results(requests, store).collect()}
+    assert got == expected
+    assert 0 < sum(hit for hit, *_ in expected.values()) < len(asked)
+    assert {r["hit"] for r in rs.lookup_results(requests, store.limit(0)).collect()} == {False}
+
+
+def test_lookup_never_pairs_requests_with_entries(spark):
+    # Made-up traffic: one key asked for and stored 3,000 times within a minute.
+    requests = spark.range(3000).selectExpr(
+        "id AS request_id", "'r' AS run_id", "'q1' AS query", "'k' AS request_key", "timestamp_millis(id) AS ts")
+    store = requests.selectExpr("run_id", "query", "request_key", "'body' AS response", "ts AS stored_at",
+                                "ts + INTERVAL 60 SECONDS AS expires_at")
+    found = rs.lookup_results(requests, store)
+    assert found.where("hit").count() == 3000
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

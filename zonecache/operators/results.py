@@ -1,22 +1,19 @@
 """The result store as a table: ``run_id, query, request_key, response, stored_at, expires_at``.
 
-An entry is live at instant x when ``stored_at <= x < expires_at``. Lookups join requests to
-entries on the key and on the minute buckets the entry's life overlaps, so a key with many
-entries over a long run only meets the one or two entries near each request, and the hot
-key's requests are spread over many (key, minute) join keys.
+An entry is live at instant x when ``stored_at <= x < expires_at``. Lookups sort requests and
+entries together by key and short span of time, so the hot key's requests are spread over many
+tasks, and each request takes the latest live entry from a running maximum.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecache.operators.ordering import global_positions
 
 STORE_COLUMNS = ["run_id", "query", "request_key", "response", "stored_at", "expires_at"]
 KEY = ["run_id", "query", "request_key"]
-# Width of the time buckets used to match requests with entries, in microseconds.
-BUCKET_US = 60_000_000
 
 
 def live_at(store: DataFrame, as_of) -> DataFrame:
@@ -33,28 +30,54 @@ def _latest(prefix: str = "") -> F.Column:
 
 def lookup_results(keyed_requests: DataFrame, store: DataFrame) -> DataFrame:
     """Per request: ``hit`` when an entry of its run and key is live at its ``ts``, with the
-    ``response`` and ``stored_at`` of the latest such entry (ties: greatest response)."""
-    entries = (
-        store.select(*STORE_COLUMNS).where(F.col("expires_at") > F.col("stored_at")).distinct()
-        .withColumn("_bucket", F.explode(F.sequence(
-            F.floor(F.unix_micros("stored_at") / BUCKET_US),
-            F.floor((F.unix_micros("expires_at") - 1) / BUCKET_US))))
-    )
-    reqs = keyed_requests.select("request_id", *KEY, "ts").withColumn(
-        "_bucket", F.floor(F.unix_micros("ts") / BUCKET_US))
-    e = entries.select(*[F.col(c).alias(f"e_{c}") for c in entries.columns])
-    matched = reqs.join(
-        e,
-        (reqs["run_id"] == e["e_run_id"]) & (reqs["query"] == e["e_query"])
-        & (reqs["request_key"] == e["e_request_key"]) & (reqs["_bucket"] == e["e__bucket"])
-        & (e["e_stored_at"] <= reqs["ts"]) & (reqs["ts"] < e["e_expires_at"]),
-    )
-    best = matched.groupBy("request_id").agg(F.max(_latest("e_")).alias("_best"))
-    return keyed_requests.select("request_id", "request_key").join(best, "request_id", "left").select(
+    ``response`` and ``stored_at`` of the latest such entry (ties: greatest response).
+
+    Entries are looked up by lifetime, in one pass for each power of two (in microseconds) that
+    occurs. A store with a fixed lifetime takes one pass.
+    """
+    entries = store.select(*STORE_COLUMNS).where(F.col("expires_at") > F.col("stored_at")).dropna(subset=KEY)
+    bits = F.length(F.bin(F.unix_micros("expires_at") - F.unix_micros("stored_at"))) - 1
+    found = keyed_requests.select("request_id", *KEY, F.unix_micros("ts").alias("_at"),
+                                  F.lit(None).cast(_found_type(entries)).alias("_best"))
+    for (width,) in sorted(entries.select(bits).distinct().collect()):
+        found = _latest_live(found, entries.where(bits == width), width)
+    return found.select(
         "request_id", "request_key", F.col("_best").isNotNull().alias("hit"),
         F.col("_best.response").alias("response"), F.col("_best.stored_at").alias("stored_at"))
 
 
+def _found() -> F.Column:
+    return F.struct("stored_at", "response")
+
+
+def _found_type(entries: DataFrame):
+    return entries.select(_found().alias("found")).schema["found"].dataType
+
+
+def _latest_live(requests: DataFrame, entries: DataFrame, width: int) -> DataFrame:
+    """``requests`` with ``_best`` replaced by a later entry that is live at ``_at``.
+
+    Time is cut into spans of ``2**width`` microseconds, and every entry lives for one to two
+    spans. So within a span it either lasts to the end or has lived from the start. The latest of
+    the first kind is a running maximum forwards in time, that of the second one backwards:
+    requests never meet entries pair by pair, however many share a key.
+    """
+    first, last = F.unix_micros("stored_at"), F.unix_micros("expires_at") - 1
+    pieces = entries.withColumn("_span", F.explode(F.sequence(F.shiftright(first, width), F.shiftright(last, width))))
+    ends = (F.shiftright(first, width) < F.col("_span")) & (F.shiftright(last, width) == F.col("_span"))
+    pieces = pieces.select(*KEY, "_span", F.when(ends, last).otherwise(first).alias("_at"),
+                           F.when(~ends, _found()).alias("_lasting"), F.when(ends, _found()).alias("_ending"))
+    rows = requests.withColumns({"_span": F.shiftright("_at", width), "_asked": F.lit(True)}).unionByName(
+        pieces, allowMissingColumns=True)
+    span = Window.partitionBy(*KEY, "_span")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("_lasting", F.max("_lasting").over(span.orderBy("_at").rangeBetween(*so_far)))
+        .withColumn("_ending", F.max("_ending").over(span.orderBy(F.desc("_at")).rangeBetween(*so_far)))
+        .where("_asked").withColumn("_best", F.greatest("_best", "_lasting", "_ending")).select(*requests.columns)
+    )
+
+
 def purge(store: DataFrame, as_of) -> DataFrame:
     """Distinct entries that have not expired at ``as_of`` (later entries included)."""
     return store.select(*STORE_COLUMNS).where(F.col("expires_at") > F.lit(as_of)).distinct()
