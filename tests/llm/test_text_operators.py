@@ -258,3 +258,19 @@ def test_columns_with_clashing_names_pass_through(spark):
     assert [tuple(r)[2:] for r in minhash_forest.drop_near_duplicates(docs).collect()] == [tuple(names)]
     for made in (repeated_passages.remove_repeats, minhash_forest.drop_near_duplicates):
         assert made(docs.limit(0)).count() == 0
+
+
+def test_word_ids_equal_those_of_whole_texts():
+    tokenizer = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    # Made-up words: letters that the tokenizer takes apart, punctuation before and behind, other white space.
+    texts = ["İ. İstanbul,", "क़. क़a!", "it's 'r we're.", "Ends&&& &&&starts a-b. 12. x1!", "a\tb c\r\n\n d", "", None]
+    assert tokenizer.encode(texts) == tokenizer.pack([text or "" for text in texts])
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    tokenizer = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    pack, given = tokenizer.pack, []
+    monkeypatch.setattr(tokenizer, "pack", lambda texts: given.extend(texts) or pack(texts))
+    letters = "abcdefghijklmnopqrst"
+    tokenizer.encode([" ".join(a + b + c for b in letters for c in letters) for a in letters])
+    assert len(given) < 20

@@ -13,11 +13,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +36,9 @@ BLOCK_BYTES = 4 << 20
 #: Documents that the dictionary is trained on, at most about, and its size.
 SAMPLE_DOCUMENTS = 2000
 DICTIONARY_BYTES = 64 << 10
-#: Words whose ids a task remembers.
-CACHED_WORDS = 1_500_000
+#: Words that are encoded as one text, and bytes of text whose distinct words are encoded together.
+JOINED_WORDS = 1000
+ENCODED_BYTES = 16 << 20
 BLOCKS = (
     "part int, block int, first_id long, last_id long, dictionary string, start long, "
     "doc_ids array<long>, counts array<int>, ends array<long>, payload binary"
@@ -43,8 +48,9 @@ BLOCKS = (
 class WordTokenizer:
     """Encodes texts with a tokenizer that treats words separately and ignores case.
 
-    Ids of words are remembered. A tokenizer that keeps white space or case, or joins words,
-    would give other ids that way; it is recognised on a probe and encodes whole texts.
+    The distinct words of many texts are encoded together, each once. A tokenizer that keeps white
+    space or case, or joins words, would give other ids that way; it is recognised on a probe and
+    encodes whole texts.
     """
 
     def __init__(self, path: str):
@@ -53,9 +59,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
-        probe = self.pack(["One two.\nthree", "one", "two", ".", "three"])
-        self.by_word = probe[0] == b"".join(probe[1:])
+        probe = self.pack(["One two.\nthree!?", "one", "two", ".", "three", "!?"])
+        self.stop = probe[3]
+        self.by_word = probe[0] == b"".join(probe[1:]) and len(self.stop) == self.width
 
     def pack(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -65,26 +71,54 @@ class WordTokenizer:
         """Packed ids of each text, ``width`` bytes each; none for a null text."""
         if not self.by_word:
             return self.pack([text or "" for text in texts])
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = {word: _stem(word) for word in {word for words in split for word in words} - self.known.keys()}
-        stems = list({part for parts in new.values() for part in parts} - self.known.keys())
-        self.known.update(zip(stems, self.pack(stems)))
-        self.known.update({word: self.known[stem] + self.known[end] for word, (stem, end) in new.items()})
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-def _stem(word: str) -> tuple[str, str]:
-    """A word in lower case and the full stop or comma behind it, which is a token of its own."""
-    end = word[-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
-    stem = word[:-1] if end else word
-    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), end
+        lines = pa.array([text or "" for text in texts], pa.string())
+        words = pc.split_pattern(pc.replace_substring(lines, "\n", " "), " ")
+        distinct = words.flatten().dictionary_encode()
+        packed = self._pack_words(distinct.dictionary).take(distinct.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(packed).to_numpy(), dtype=np.int64))[words.offsets.to_numpy()]
+        data = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed), b"")[0].as_py()
+        return [data[start:end] for start, end in pairwise(ends.tolist())]
+
+    def _pack_words(self, words: pa.Array) -> pa.Array:
+        """Punctuation behind a word of letters has tokens of its own, so both are encoded apart."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        split = _of_letters(stems)
+        stems = pc.ascii_lower(pc.if_else(split, stems, words)).dictionary_encode()
+        ends = pc.if_else(split, pc.replace_substring_regex(words, f"^.*?([{re.escape(string.punctuation)}]*)$", r"\1"), "")
+        ends = ends.dictionary_encode()
+        distinct = stems.dictionary
+        letters = _of_letters(distinct)
+        joined = self._pack_joined(distinct.filter(letters))
+        others = pa.array(self.pack(distinct.filter(pc.invert(letters)).to_pylist()), pa.binary())
+        return pc.binary_join_element_wise(
+            pc.replace_with_mask(pc.replace_with_mask(pa.nulls(len(distinct), pa.binary()), letters, joined),
+                                 pc.invert(letters), others).take(stems.indices),
+            pa.array(self.pack(ends.dictionary.to_pylist()), pa.binary()).take(ends.indices), b"",
+        )
+
+    def _pack_joined(self, words: pa.Array) -> pa.Array:
+        """Like ``pack``, for words of letters: encoded as texts with full stops between, in half the time."""
+        bounds = np.append(np.arange(0, len(words), JOINED_WORDS), len(words)).astype(np.int32)
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, words), ".").to_pylist()
+        ids = np.frombuffer(b"".join(x + self.stop for x in self.pack(texts)), f"<u{self.width}")
+        stop = ids == np.frombuffer(self.stop, ids.dtype)
+        if stop.sum() != len(words):
+            return pa.array(self.pack(words.to_pylist()), pa.binary())
+        ends = np.cumsum(~stop)[stop] * self.width
+        offsets = np.append(0, ends).astype(np.int32)
+        return pa.Array.from_buffers(
+            pa.binary(), len(words), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(ids[~stop].tobytes())]
+        )
+
+
+def _of_letters(words: pa.Array) -> pa.Array:
+    """Whether a word has only letters, also after the tokenizer has normalised it and lowered its case."""
+    return pc.and_not(pc.utf8_is_alpha(pc.utf8_normalize(words, "NFC")), pc.match_substring(words, "\u0130"))
 
 
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker process, so that its tasks share the remembered words."""
+    """One tokenizer per worker process."""
     return WordTokenizer(path)
 
 
@@ -146,7 +180,7 @@ def write_token_files(
             )
 
         for batch in batches:
-            for offset, length in slices(batch["text"]):
+            for offset, length in slices(batch["text"], ENCODED_BYTES):
                 piece = batch.slice(offset, length)
                 for doc_id, packed in zip(piece["doc_id"].to_pylist(), tokenizer.encode(piece["text"].to_pylist())):
                     frame = compressor.compress(packed + end)
