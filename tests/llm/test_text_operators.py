@@ -274,3 +274,17 @@ def test_new_words_are_encoded_together(monkeypatch):
     letters = "abcdefghijklmnopqrst"
     tokenizer.encode([" ".join(a + b + c for b in letters for c in letters) for a in letters])
     assert len(given) < 20
+
+
+def test_repeats_are_found_without_joining_places_back(spark):
+    # Made-up texts: two share a passage of 300 bytes between different ones.
+    rng = np.random.default_rng(3)
+    a, b, c, d, shared = (rng.integers(97, 123, 300, np.uint8).tobytes() for _ in range(5))
+    texts = spark.createDataFrame([(b"1", a + shared + b), (b"2", c + shared + d)], "text_key binary, text binary")
+    found = repeated_passages.find_repeats(texts)
+    covered = {bytes(k): set() for k in (b"1", b"2")}
+    for row in found.collect():
+        covered[bytes(row["text_key"])] |= set(range(row["first"], row["last"] + 1))
+    assert covered == {b"1": set(range(300, 401)), b"2": set(range(300, 401))}
+    # One join for places that repeat as a whole, one for very common anchors.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2

@@ -241,14 +241,19 @@ def _pass_shared(sieve: Broadcast):
 
 
 def _cut_pieces(length: int):
-    """The surroundings that other tables name by text, start and number of strings."""
+    """The surroundings that other tables name by text, start and number of strings.
+
+    ``text_key`` is null for those that occur twice, whose places are known to repeat as a whole.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, pieces, size = [], [], 0
             for row in range(len(batch)):
                 data = batch["text"][row].as_buffer().to_pybytes()
+                key = batch["text_key"][row].as_py()
                 for place in batch["wanted"][row].as_py():
+                    place["text_key"] = key if place["once"] else None
                     pieces.append(data[place["start"] : place["start"] + place["strings"] + length - 1])
                     places.append(place)
                     size += len(pieces[-1])
@@ -262,7 +267,9 @@ def _cut_pieces(length: int):
 
 
 def _piece_rows(places: list[dict], pieces: list[bytes]) -> pa.RecordBatch:
-    kinds = {"anchor": pa.int64(), "surroundings": pa.int64(), "common": pa.bool_()}
+    kinds = {
+        "text_key": pa.binary(), "start": pa.int64(), "anchor": pa.int64(), "surroundings": pa.int64(), "common": pa.bool_(),
+    }
     return pa.RecordBatch.from_arrays(
         [*(pa.array([x[name] for x in places], kind) for name, kind in kinds.items()), pa.array(pieces, pa.binary())],
         names=[*kinds, "piece"],
@@ -272,13 +279,10 @@ def _piece_rows(places: list[dict], pieces: list[bytes]) -> pa.RecordBatch:
 def _search_arrays(length: int):
     def run(table: pa.Table) -> pa.Table:
         found = repeated_strings(table["piece"].to_pylist(), length)
-        runs = [_runs(x) for x in found]
+        runs = [_runs(x) + start for x, start in zip(found, table["start"].to_pylist())]
         owner = pa.array(np.repeat(np.arange(len(runs)), [len(x) for x in runs]))
         both = np.concatenate(runs)
-        return pa.table({
-            "anchor": table["anchor"].take(owner), "surroundings": table["surroundings"].take(owner),
-            "first": both[:, 0], "last": both[:, 1],
-        })
+        return pa.table({"text_key": table["text_key"].take(owner), "first": both[:, 0], "last": both[:, 1]})
 
     return run
 
@@ -286,13 +290,13 @@ def _search_arrays(length: int):
 def _hash_pieces(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, own, piece in zip(batch["anchor"], batch["surroundings"], batch["piece"]):
+            for key, start, anchor, piece in zip(*(batch[x] for x in ("text_key", "start", "anchor", "piece"))):
                 (hashes,) = string_hashes(np.frombuffer(piece.as_buffer(), np.uint8), (length,))
                 n = len(hashes)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, anchor.as_py())), pa.array(np.full(n, own.as_py())),
-                     pa.array(np.arange(n)), pa.array(hashes.view(np.int64))],
-                    names=["anchor", "surroundings", "first", "hash"],
+                    [pa.array([key.as_py()] * n, pa.binary()), pa.array(np.arange(n) + start.as_py()),
+                     pa.array(np.full(n, anchor.as_py())), pa.array(hashes.view(np.int64))],
+                    names=["text_key", "first", "anchor", "hash"],
                 )
 
     return run
@@ -319,48 +323,45 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     own.write.parquet(path)
     own = spark.read.parquet(path)
-    shared = own.groupBy("anchor").agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds")).where("all_times > 1")
-    known = own.join(shared, "anchor")
 
     # Surroundings that occur twice repeat as a whole.
-    twice = known.where("times > 1").select("anchor", "surroundings")
+    twice = own.where("times > 1").select("anchor", "surroundings")
     whole = places.join(twice, ["anchor", "surroundings"]).select(
         "text_key", F.col("start").alias("first"), (F.col("start") + F.col("strings") - 1).alias("last")
     )
 
-    # The others are compared with all different surroundings of their anchor.
-    wanted = known.where("kinds > 1").select(
-        "place.*", "anchor", "surroundings", (F.col("kinds") > COMMON).alias("common")
+    # Where an anchor has different surroundings, they are compared with each other.
+    path = scratch_path(spark, "mixed-anchors")
+    own.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").write.parquet(path)
+    mixed = spark.read.parquet(path)
+    wanted = own.where(key_sieve(mixed.select("anchor"))("anchor")).join(mixed, "anchor").select(
+        "place.*", "anchor", "surroundings", (F.col("kinds") > COMMON).alias("common"), (F.col("times") == 1).alias("once")
     )
     by_text = wanted.groupBy("text_key").agg(
-        F.collect_list(F.struct("start", "strings", "anchor", "surroundings", "common")).alias("wanted")
+        F.collect_list(F.struct("start", "strings", "anchor", "surroundings", "common", "once")).alias("wanted")
     )
     path = scratch_path(spark, "wanted-pieces")
     by_text.write.parquet(path)
     by_text, path = spark.read.parquet(path), scratch_path(spark, "pieces")
     named = key_sieve(by_text.select("text_key"))
-    texts.where(named("text_key")).join(by_text, "text_key").select("text", "wanted").mapInArrow(
-        _cut_pieces(length), "anchor long, surroundings long, common boolean, piece binary"
+    texts.where(named("text_key")).join(by_text, "text_key").select("text_key", "text", "wanted").mapInArrow(
+        _cut_pieces(length), "text_key binary, start long, anchor long, surroundings long, common boolean, piece binary"
     ).write.parquet(path)
     pieces = spark.read.parquet(path).dropDuplicates(["anchor", "surroundings"])
     size = spark.read.parquet(path).agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     arrays = max(1, -(-size // ARRAY_BYTES))
     partial = (
         pieces.where("not common").withColumn("array", F.pmod(F.xxhash64("anchor"), F.lit(arrays)))
-        .groupBy("array").applyInArrow(_search_arrays(length), "anchor long, surroundings long, first long, last long")
+        .groupBy("array").applyInArrow(_search_arrays(length), "text_key binary, first long, last long")
     )
     hashed = pieces.where("common").mapInArrow(
-        _hash_pieces(length), "anchor long, surroundings long, first long, hash long"
+        _hash_pieces(length), "text_key binary, first long, anchor long, hash long"
     )
     often = hashed.groupBy("anchor", "hash").count().where("count > 1").drop("count")
     partial = partial.unionByName(
-        hashed.join(often, ["anchor", "hash"]).select("anchor", "surroundings", "first", F.col("first").alias("last"))
-    )
-    once = own.where("times = 1").select("anchor", "surroundings", "place.text_key", "place.start")
-    partly = partial.join(once, ["anchor", "surroundings"]).select(
-        "text_key", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
+        hashed.join(often, ["anchor", "hash"]).select("text_key", "first", F.col("first").alias("last"))
     )
-    return whole.unionByName(partly)
+    return whole.unionByName(partial.where("text_key IS NOT NULL"))
 
 
 def _merge_runs(length: int):
