@@ -5,6 +5,7 @@ import random
 import pytest
 
 from zonecache.llm.graph import connected_components, merge_components
+from zonecache.sources import storage
 
 EDGES = "a long, b long"
 
@@ -45,3 +46,28 @@ def test_merged_components_equal_those_of_all_edges(spark, more):
     known = connected_components(spark.createDataFrame(CHAIN + STAR, EDGES))
     merged = merge_components(known, spark.createDataFrame(more, EDGES))
     assert as_dict(merged) == plain_components(CHAIN + STAR + more)
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    """Shuffles that keep all their partitions, however small."""
+    new = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in new}
+    for name, value in new.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in old.items():
+        spark.conf.set(name, value)
+
+
+def test_small_steps_are_stored_in_one_file(spark, many_partitions):
+    groups = connected_components(spark.createDataFrame(CHAIN + STAR, EDGES))
+    assert len(groups.inputFiles()) == 1
+    assert as_dict(groups) == plain_components(CHAIN + STAR)
+
+
+def test_stored_files_grow_with_the_rows(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(storage, "FILE_ROWS", 25)
+    stored = storage.store(spark.range(100).distinct(), "numbers", 100)
+    assert len(stored.inputFiles()) == 4
+    assert sorted(row.id for row in stored.collect()) == list(range(100))

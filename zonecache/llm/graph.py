@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecache.sources.storage import scratch_path
+from zonecache.sources.storage import store
 
 
 def _point(edges: DataFrame, keep_larger: bool) -> DataFrame:
@@ -31,25 +31,23 @@ def _all_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("n")).where("n > 1").count() == 0
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, most_edges: int | None = None) -> DataFrame:
     """``(node, component)`` for every node of the edge list ``(a, b)``.
 
     The component is the smallest node that links reach. Large-star and small-star steps
     alternate until each node points at its component; every step is written to the shared
     checkpoint folder, so a lost executor costs one step at most. Edges with a null end and
-    loops are ignored.
+    loops are ignored. ``most_edges`` is a bound on the edges, where one is known.
     """
-    spark = edges.sparkSession
     pairs = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     now = pairs.where("a is not null and b is not null and a != b").distinct()
     while True:
-        path = scratch_path(spark, "components")
-        now.write.parquet(path)
-        stars = spark.read.parquet(path)
+        stars = store(now, "components", most_edges)
         if _all_stars(stars):
             break
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         now = _point(_point(both, keep_larger=True), keep_larger=False).distinct()
+        most_edges = 2 * stars.count()  # one for every edge and one for every node with a smaller neighbour
     roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
@@ -60,20 +58,16 @@ def merge_components(groups: DataFrame, edges: DataFrame) -> DataFrame:
     Only edges between different groups are followed, with one node for each group. A node
     without a row in ``groups`` is a group of its own.
     """
-    spark = groups.sparkSession
     between = edges.select("a", "b")
     for end in ("a", "b"):
         known = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
         between = between.join(known, end, "left")
-    path = scratch_path(spark, "group-links")
-    between.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).where(
-        "a != b").distinct().write.parquet(path)
-    between = spark.read.parquet(path)
-    if between.isEmpty():
+    between = between.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
+    between = store(between.where("a != b").distinct(), "group-links")
+    links = between.count()
+    if not links:
         return groups
-    joined = connected_components(between)
+    joined = connected_components(between, links)
     moved = joined.select(F.col("node").alias("component"), F.col("component").alias("target"))
     merged = groups.join(moved, "component", "left").select("node", F.coalesce("target", "component").alias("component"))
-    path = scratch_path(spark, "groups")
-    merged.unionByName(joined).distinct().write.parquet(path)
-    return spark.read.parquet(path)
+    return store(merged.unionByName(joined).distinct(), "groups", groups.count() + 2 * links)

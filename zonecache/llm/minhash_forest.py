@@ -26,7 +26,7 @@ from zonecache.llm.graph import connected_components, merge_components
 from zonecache.llm.prefix_join import close_pairs
 from zonecache.llm.sieve import key_sieve
 from zonecache.llm.texts import map_texts, read_documents
-from zonecache.sources.storage import scratch_path
+from zonecache.sources.storage import scratch_path, store
 
 TREES = 20
 #: Hashes that two texts must share from the start of an order, and those that it sorts by. The
@@ -290,10 +290,8 @@ def near_duplicates(
         lambda batches: _orders(batches, percent), "place binary, node long, n_shingles long"
     )
     ordered = orders.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
-    path = scratch_path(spark, "candidates")
     found = ordered.mapInArrow(lambda batches: _candidates(batches, percent), "a long, b long")
-    found.where("b is null or a != b").distinct().write.parquet(path)
-    found = spark.read.parquet(path)
+    found = store(found.where("b is null or a != b").distinct(), "candidates")
     pairs, crowded = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("node"))
 
     # Only texts with a candidate are needed again. They are hashed where they are read.
@@ -309,10 +307,8 @@ def near_duplicates(
     sets = spark.read.parquet(path)
 
     copies = copies.select(F.col("first").alias("a"), F.col("node").alias("b"))
-    groups = _join_groups(connected_components(copies), pairs, sets, percent)
-    path = scratch_path(spark, "crowded-pairs")
-    close_pairs(sets.join(crowded, "node", "left_semi"), groups, percent, unpack_set).write.parquet(path)
-    missed = spark.read.parquet(path)
+    groups = _join_groups(connected_components(copies, signed.count()), pairs, sets, percent)
+    missed = store(close_pairs(sets.join(crowded, "node", "left_semi"), groups, percent, unpack_set), "crowded-pairs")
     if not missed.isEmpty():
         groups = _join_groups(groups, missed, sets, percent)
     out = signed.select("node", "n_shingles").join(groups, "node", "left")
@@ -330,18 +326,14 @@ def drop_near_duplicates(df: DataFrame, key: str = "doc_id", column: str = "text
     stays, with a key if any has one. Null and blank texts all stay. What goes is decided on keys and
     hashes; then only rows that may go are shuffled.
     """
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, "gone")
-    near_duplicates(df, key, column).where("not kept").select(key).distinct().write.parquet(path)
-    gone = spark.read.parquet(path)
+    gone = store(near_duplicates(df, key, column).where("not kept").select(key).distinct(), "gone")
     may_go = key_sieve(gone)(key)
     left = df.where(~may_go).unionByName(df.where(may_go).join(gone, key, "left_anti").select(*df.columns))
 
     same = f"same-{uuid.uuid4().hex}"
     digest = F.when(F.col(column).rlike(r"\S"), F.sha2(column, 256)).alias(same)
-    path = scratch_path(spark, "equal-texts")
-    df.select(key, digest).join(gone, key, "left_anti").where(F.col(same).isNotNull()).groupBy(same).count().where(
-        "count > 1").select(same).write.parquet(path)
-    equal = spark.read.parquet(path)
+    digests = df.select(key, digest).join(gone, key, "left_anti").where(F.col(same).isNotNull())
+    equal = store(digests.groupBy(same).count().where("count > 1").select(same), "equal-texts")
     if equal.isEmpty():
         return left
     left = left.select("*", digest)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecache.sources.storage import scratch_path
+from zonecache.sources.storage import store
 
 #: Slots in which shingles are counted; a shared slot changes the order, not the result.
 SLOTS = 1 << 20
@@ -63,7 +63,8 @@ def close_pairs(
     ``sets`` has ``node`` and the packed ``shingles``, ``groups`` has ``node`` and ``component``;
     a node without a row there is a group of its own. No pair that does share as much is missing.
     """
-    counts = sets.sparkSession.sparkContext.broadcast(_count_slots(sets, unpack))
+    slots = _count_slots(sets, unpack)
+    counts = sets.sparkSession.sparkContext.broadcast(slots)
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,9 +84,7 @@ def close_pairs(
     names = ["shingle", "node", "size", "rest", *words]
     found = sets.select("node", "shingles").mapInArrow(starts, ", ".join(f"{name} long" for name in names))
     found = found.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    path = scratch_path(sets.sparkSession, "set-starts")
-    found.write.parquet(path)
-    found = sets.sparkSession.read.parquet(path)
+    found = store(found, "set-starts", most_rows=int(slots.sum()))
 
     # Pairs inside the largest group of a shingle are left out before anything is paired.
     largest = (

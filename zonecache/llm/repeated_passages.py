@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 
 from zonecache.llm.sieve import MOST_BITS, bit_table, is_marked, key_sieve
 from zonecache.llm.texts import SLICE_BYTES, read_documents, slices
-from zonecache.sources.storage import drop_folder, scratch_path
+from zonecache.sources.storage import drop_folder, scratch_path, store
 
 LENGTH = 200
 #: Different surroundings of one anchor that a suffix array takes in; the strings of more common
@@ -33,6 +33,8 @@ LENGTH = 200
 COMMON = 4096
 #: Bytes of surroundings in one suffix array, on average.
 ARRAY_BYTES = 2 << 20
+#: Neighbours in a suffix array that are compared at once.
+COMPARED = 1 << 16
 #: Bytes of a text hashed at once; short texts are hashed together, in groups that fit a core's cache.
 CHUNK, GROUP_BYTES = 4 << 20, 64 << 10
 BYTE_VALUES = np.random.default_rng(2).integers(1, 2**63, 256).astype(np.uint64)
@@ -95,9 +97,9 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     n = len(text)
     change = np.append(np.flatnonzero(np.diff(text)), n - 1)
     after = np.repeat(change, np.diff(change, prepend=-1)) + 1  # where the run of equal bytes ends
-    rises = (after < n) & (text[np.minimum(after, n - 1)] > text)
+    order = np.flatnonzero((after < n) & (text[np.minimum(after, n - 1)] > text))
+    del change, after
     ranks = _ranks(_words(text))
-    order = np.flatnonzero(rises)
     order = order[np.argsort(ranks[order])]
     group = np.cumsum(np.diff(ranks[order], prepend=ranks[order][:1]) != 0)
     bits, offset, tied = max(1, int(ranks.max()).bit_length()), 8, _tied(group)
@@ -111,7 +113,8 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         order[tied], key = part[sort], key[sort]
         group[tied] = new = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
         tied = tied[_tied(new)]
-    bounds = np.searchsorted(text[order].astype(np.int64), np.arange(257))
+    del ranks, group, tied
+    bounds = np.searchsorted(text[order], np.arange(256, dtype=np.uint8)).tolist() + [len(order)]
     falls: list[list[np.ndarray]] = [[] for _ in range(256)]
     falls[text[-1]].append(np.array([n - 1]))
     out = []
@@ -137,17 +140,22 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
 def _words(text: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as one number, and zero past the end."""
-    padded = np.concatenate([text, np.zeros(9, np.uint8)]).astype(np.uint64)
-    pairs = padded[:-1] << np.uint64(8) | padded[1:]
-    fours = pairs[:-2] << np.uint64(16) | pairs[2:]
-    return fours[:-4] << np.uint64(32) | fours[4:]
+    words = np.concatenate([text, np.zeros(9, np.uint8)]).astype(np.uint64)
+    for size in (1, 2, 4):
+        longer = words[:-size] << np.uint64(8 * size)
+        longer |= words[size:]
+        words = longer
+    return words
 
 
 def _ranks(values: np.ndarray) -> np.ndarray:
     """The place of each value among the distinct ones."""
     sort = np.argsort(values)
-    ranks = np.empty(len(values), np.int64)
-    ranks[sort] = np.cumsum(np.diff(values[sort], prepend=values[sort][:1]) != 0)
+    values = values[sort]
+    new = np.append(False, values[1:] != values[:-1])
+    del values
+    ranks = np.empty(len(sort), np.int64)
+    ranks[sort] = np.cumsum(new)
     return ranks
 
 
@@ -159,19 +167,20 @@ def _tied(group: np.ndarray) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the next one, counted up to ``most``."""
-    shared, live = np.zeros(max(0, len(order) - 1), np.int64), np.arange(max(0, len(order) - 1))
-    padded = np.concatenate([text, np.zeros(most + 8, np.uint8)])
-    words = _words(padded)
-    for offset in range(0, most, 8):
-        same = words[order[live] + offset] ^ words[order[live + 1] + offset]
-        equal = same == 0
-        ended, rest = live[~equal], same[~equal]
-        shared[ended] = offset
-        for byte in range(1, 8):
-            shared[ended] += rest < np.uint64(1) << np.uint64(8 * (8 - byte))
-        live = live[equal]
-    shared[live] = most
-    return np.minimum(shared, most)
+    shared = np.zeros(max(0, len(order) - 1), np.int64)
+    words = _words(np.concatenate([text, np.zeros(most + 8, np.uint8)]))
+    for start in range(0, len(shared), COMPARED):
+        live = np.arange(start, min(start + COMPARED, len(shared)))
+        for offset in range(0, most, 8):
+            same = words[order[live] + offset] ^ words[order[live + 1] + offset]
+            equal = same == 0
+            ended, rest = live[~equal], same[~equal]
+            shared[ended] = offset
+            for byte in range(1, 8):
+                shared[ended] += rest < np.uint64(1) << np.uint64(8 * (8 - byte))
+            live = live[equal]
+        shared[live] = most
+    return np.minimum(shared, most, out=shared)
 
 
 def repeated_strings(pieces: list[bytes], length: int) -> list[np.ndarray]:
@@ -317,12 +326,11 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     found.mapInArrow(_pass_shared(sieve), found.schema).write.parquet(path)
     drop_folder(spark, all_path)
     places = spark.read.parquet(path)
-    path = scratch_path(spark, "surroundings")
     own = places.groupBy("anchor", "surroundings").agg(
         F.count("*").alias("times"), F.min(F.struct("text_key", "start", "strings")).alias("place")
     )
-    own.write.parquet(path)
-    own = spark.read.parquet(path)
+    own = store(own, "surroundings", most_rows=places.count())
+    n_own = own.count()
 
     # Surroundings that occur twice repeat as a whole.
     twice = own.where("times > 1").select("anchor", "surroundings")
@@ -331,18 +339,15 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
     # Where an anchor has different surroundings, they are compared with each other.
-    path = scratch_path(spark, "mixed-anchors")
-    own.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").write.parquet(path)
-    mixed = spark.read.parquet(path)
+    mixed = own.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = store(mixed, "mixed-anchors", most_rows=n_own)
     wanted = own.where(key_sieve(mixed.select("anchor"))("anchor")).join(mixed, "anchor").select(
         "place.*", "anchor", "surroundings", (F.col("kinds") > COMMON).alias("common"), (F.col("times") == 1).alias("once")
     )
     by_text = wanted.groupBy("text_key").agg(
         F.collect_list(F.struct("start", "strings", "anchor", "surroundings", "common", "once")).alias("wanted")
     )
-    path = scratch_path(spark, "wanted-pieces")
-    by_text.write.parquet(path)
-    by_text, path = spark.read.parquet(path), scratch_path(spark, "pieces")
+    by_text, path = store(by_text, "wanted-pieces", most_rows=n_own), scratch_path(spark, "pieces")
     named = key_sieve(by_text.select("text_key"))
     texts.where(named("text_key")).join(by_text, "text_key").select("text_key", "text", "wanted").mapInArrow(
         _cut_pieces(length), "text_key binary, start long, anchor long, surroundings long, common boolean, piece binary"
@@ -424,11 +429,9 @@ def remove_repeats(df: DataFrame, column: str = "text", length: int = LENGTH) ->
     runs = find_repeats(texts, length).groupBy("text_key").agg(
         F.collect_list(F.struct("first", "last")).alias("runs")
     )
-    path = scratch_path(df.sparkSession, "spans")
-    runs.mapInArrow(
-        _merge_runs(length), "text_key binary, span_starts array<long>, span_stops array<long>"
-    ).write.parquet(path)
-    spans = df.sparkSession.read.parquet(path).toDF(key, starts, stops)
+    spans = store(
+        runs.mapInArrow(_merge_runs(length), "text_key binary, span_starts array<long>, span_stops array<long>"), "spans"
+    ).toDF(key, starts, stops)
     # Texts without a span stay where they are; only the others are shuffled to meet theirs.
     cut = key_sieve(spans.select(key))(key)
     whole = rows.where(~cut).withColumns({name: F.lit(None).cast("array<long>") for name in (starts, stops)})
